@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railyard.operators.quality import key_tests
-from railyard.plans import calendar, network, services, trips
+from railyard.plans import (calendar, geography, network, occupancy, realtime, services,
+                            surveys, topology, trips)
+from railyard.session import run_folder
 from railyard.sources.tables import Tables
+from railyard.streaming import realtime as streams
+from railyard.streaming import versioned
 
 
 # --- timetable -------------------------------------------------------------
@@ -127,3 +131,176 @@ def warehouse_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return (key_tests(network.dim_line(t.feed_lines), "line_id", "dim_line")
             .unionByName(key_tests(network.dim_stop(_hierarchy(t)), "stop_id", "dim_stop")))
+
+
+# --- live polls and occupancy ------------------------------------------------
+
+
+def _predictions(t: Tables) -> DataFrame:
+    return realtime.ingest_realtime(t.stoptime_responses)
+
+
+def ingest_realtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _predictions(Tables(spark, data_dir))
+
+
+def realtime_fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return realtime.realtime_fetch_errors(Tables(spark, data_dir).stoptime_responses)
+
+
+def realtime_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return realtime.realtime_current_state(_predictions(Tables(spark, data_dir)))
+
+
+def delay_by_pattern_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return realtime.delay_by_pattern_hour(_predictions(Tables(spark, data_dir)))
+
+
+def on_time_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return realtime.on_time_share(_predictions(Tables(spark, data_dir)))
+
+
+def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return realtime.approx_delay_quantiles(_predictions(Tables(spark, data_dir)))
+
+
+def approx_trips_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+    return realtime.approx_trips_per_cluster(_predictions(Tables(spark, data_dir)))
+
+
+def relanded_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return realtime.relanded_responses(Tables(spark, data_dir).stoptime_responses)
+
+
+def realtime_unmatched_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return realtime.realtime_unmatched_trips(_predictions(t), t.trips)
+
+
+def poll_cluster_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return realtime.poll_cluster_keys(Tables(spark, data_dir).line_clusters)
+
+
+def stop_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return occupancy.stop_occupancy(Tables(spark, data_dir).occupancy_responses)
+
+
+def occupancy_peak_slot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return occupancy.occupancy_peak_slot(Tables(spark, data_dir).occupancy_responses)
+
+
+# --- distances and topology ----------------------------------------------------
+
+def calculate_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    from railyard.functions.distance import register_distance_function
+    register_distance_function(spark)
+    return geography.calculate_distance(Tables(spark, data_dir).line_stops)
+
+
+def line_length_km(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geography.line_length_km(Tables(spark, data_dir).line_stops)
+
+
+def trip_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return geography.trip_distance(t.stop_times, t.gtfs_stops)
+
+
+def route_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return geography.route_speed(t.stop_times, t.gtfs_stops, t.trips)
+
+
+def stop_cluster_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return geography.stop_cluster_distance(t.line_stops, t.line_clusters)
+
+
+def transfer_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geography.transfer_candidates(Tables(spark, data_dir).gtfs_stops)
+
+
+def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topology.network_components(Tables(spark, data_dir).line_clusters)
+
+
+def min_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topology.min_transfers(Tables(spark, data_dir).line_clusters)
+
+
+# --- surveys -------------------------------------------------------------------
+
+def survey_sheet_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return surveys.survey_sheet_index(Tables(spark, data_dir).survey_cells)
+
+
+def survey_od(spark: SparkSession, data_dir: str) -> DataFrame:
+    return surveys.survey_od(Tables(spark, data_dir).survey_cells)
+
+
+def survey_line_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return surveys.survey_line_transfers(Tables(spark, data_dir).survey_cells)
+
+
+def survey_mode_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return surveys.survey_mode_transfers(Tables(spark, data_dir).survey_cells)
+
+
+def fact_stop_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return surveys.fact_stop_flow(surveys.survey_od(Tables(spark, data_dir).survey_cells))
+
+
+def survey_cluster_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return surveys.survey_cluster_load(surveys.survey_od(Tables(spark, data_dir).survey_cells))
+
+
+def survey_margin_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return surveys.survey_margin_check(Tables(spark, data_dir).survey_cells)
+
+
+def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return surveys.dim_time(surveys.survey_mode_transfers(Tables(spark, data_dir).survey_cells))
+
+
+def od_by_hour_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    cells = Tables(spark, data_dir).survey_cells
+    index = surveys.survey_sheet_index(cells)
+    return surveys.od_by_hour_class(surveys.survey_od(cells, index),
+                                    surveys.dim_time(surveys.survey_mode_transfers(cells, index)))
+
+
+# --- streams -------------------------------------------------------------------
+
+
+def _responses_path(data_dir: str) -> str:
+    # A glob, because a file stream source reads folders or patterns, not single files.
+    return f"{data_dir.rstrip('/')}/stoptime_responses.parque[t]"
+
+
+def realtime_poll_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the poll stream over every landed response, then read the history it appended."""
+    out = run_folder(spark, "realtime_poll_stream")
+    query = streams.start_poll_stream(
+        streams.read_responses(spark, _responses_path(data_dir)), f"{out}/history",
+        f"{out}/errors", f"{out}/checkpoint")
+    query.awaitTermination()
+    return streams.read_batches(spark, f"{out}/history", streams.PREDICTIONS_SCHEMA).drop("batch_id")
+
+
+def realtime_current_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_folder(spark, "realtime_current_state_stream")
+    query = streams.start_current_state_stream(
+        streams.read_responses(spark, _responses_path(data_dir)), f"{out}/state",
+        f"{out}/checkpoint")
+    query.awaitTermination()
+    return versioned.read_latest(spark, f"{out}/state", streams.CURRENT_STATE_SCHEMA)
+
+
+def realtime_delay_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_folder(spark, "realtime_delay_windows_stream")
+    query = streams.start_delay_windows_stream(
+        streams.read_responses(spark, _responses_path(data_dir)), f"{out}/windows",
+        f"{out}/checkpoint")
+    query.awaitTermination()
+    return streams.delay_windows(
+        versioned.read_latest(spark, f"{out}/windows", streams.WINDOW_PARTIALS))

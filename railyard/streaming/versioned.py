@@ -1,0 +1,51 @@
+"""A table rewritten once per micro-batch, kept as numbered versions.
+
+Batch ``n`` writes version ``n`` by merging its rows into the newest version
+below ``n``.  A replayed batch rewrites the same version from the same input,
+so a restart after a failure neither loses nor double-applies rows.  Readers
+take the newest complete version.  Versions live on the shared filesystem
+through Spark's Hadoop file system API.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+_PREFIX = "v="
+_WIDTH = 12
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+
+
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """Complete versions (those with a success marker), ascending."""
+    fs, root, jvm = _fs(spark, path)
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith(_PREFIX) and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(name[len(_PREFIX):]))
+    return sorted(found)
+
+
+def version_path(path: str, version: int) -> str:
+    return f"{path.rstrip('/')}/{_PREFIX}{version:0{_WIDTH}d}"
+
+
+def read_latest(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame:
+    """The newest complete version (below ``before`` if given), or an empty table."""
+    found = [v for v in versions(spark, path) if before is None or v < before]
+    if not found:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(version_path(path, found[-1]))
+
+
+def write_version(df: DataFrame, path: str, version: int) -> None:
+    df.write.mode("overwrite").parquet(version_path(path, version))
