@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railyard.operators.quality import key_tests
 from railyard.plans import (calendar, geography, network, occupancy, realtime, services,
-                            surveys, topology, trips)
+                            surveys, topology, trips, warehouse)
 from railyard.session import run_folder
 from railyard.sources.tables import Tables
 from railyard.streaming import realtime as streams
@@ -304,3 +304,16 @@ def realtime_delay_windows_stream(spark: SparkSession, data_dir: str) -> DataFra
     query.awaitTermination()
     return streams.delay_windows(
         versioned.read_latest(spark, f"{out}/windows", streams.WINDOW_PARTIALS))
+
+
+# --- whole jobs ----------------------------------------------------------------
+
+
+def survey_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the landed survey cells of every workbook into the three passenger tables."""
+    return warehouse.survey_ingest(spark, Tables(spark, data_dir).survey_cells,
+                                   run_folder(spark, "survey_ingest"))
+
+
+def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.warehouse_build(spark, data_dir, run_folder(spark, "warehouse_build"))

@@ -116,12 +116,13 @@ def scheduled_headways(stop_times: DataFrame, trips: DataFrame,
         .cast("int").alias("headway_seconds"))
 
 
-def fact_services(stop_times: DataFrame, trips: DataFrame, calendar_dates: DataFrame,
-                  feed_lines: DataFrame, line_stops: DataFrame, dim_stop: DataFrame,
-                  dim_line: DataFrame, dim_calendar: DataFrame,
-                  running_only: bool = False) -> DataFrame:
+def fact_services_from_indic(indic: DataFrame, trips: DataFrame, calendar_dates: DataFrame,
+                             feed_lines: DataFrame, line_stops: DataFrame, dim_stop: DataFrame,
+                             dim_line: DataFrame, dim_calendar: DataFrame,
+                             running_only: bool = False) -> DataFrame:
     """Each trip on each service date, with its endpoint stops, line and measures.
 
+    ``indic`` holds the per-visit measures (:func:`railyard.plans.trips.stg_trip_indic`).
     Endpoints: network stops whose code is the padded timetable stop id of the
     trip's visit at sequence 1 (departure) and at its highest sequence
     (arrival); trips without sequence 1 drop out.  Lines resolve by short name.
@@ -131,24 +132,26 @@ def fact_services(stop_times: DataFrame, trips: DataFrame, calendar_dates: DataF
 
     Every input of the final expansion is reduced to a set first (distinct
     endpoints, distinct line ids, distinct dates), so the result is distinct
-    without a final whole-row shuffle.  Visits, rollup and endpoints share the
-    ``trip_id`` partitioning of the visit window.
+    without a final whole-row shuffle.  When ``indic`` comes straight from the
+    visit window, rollup, endpoints and joins all reuse its ``trip_id``
+    partitioning; the date expansion comes last.
     """
-    visits = _with_visit_measures(by_trip(stop_times))
-    rollup = _rollup(visits)
+    rollup = _rollup(indic)
+    last = rollup.select("trip_id", F.col("arrival_seq").alias("_last_sequence"))
 
     codes = line_stops.select("code", F.col("id").alias("stop_ref")).distinct()
     known_stops = dim_stop.select(F.col("stop_id").alias("stop_ref")).distinct()
     stop_codes = codes.join(known_stops, "stop_ref", "left_semi")
 
-    def endpoint(condition, name):
+    def endpoint(visits, condition, name):
         ends = (visits.filter(condition)
                 .select("trip_id", pad_stop_code(F.col("stop_id")).alias("code")).distinct())
         return (ends.join(stop_codes, "code")
                 .select("trip_id", F.col("stop_ref").alias(name)).distinct())
 
-    departures = endpoint(F.col("stop_sequence") == 1, "departure_stop_id")
-    arrivals = endpoint(F.col("stop_sequence") == F.col("_last_sequence"), "arrival_stop_id")
+    departures = endpoint(indic, F.col("stop_sequence") == 1, "departure_stop_id")
+    arrivals = endpoint(indic.join(last, "trip_id"),
+                        F.col("stop_sequence") == F.col("_last_sequence"), "arrival_stop_id")
 
     lines = (feed_lines.select(F.col("shortname").alias("route_id"), F.col("id").alias("line_id"))
              .join(dim_line.select("line_id").distinct(), "line_id", "left_semi")
@@ -158,6 +161,7 @@ def fact_services(stop_times: DataFrame, trips: DataFrame, calendar_dates: DataF
                   .join(lines, "route_id"))
 
     dates = running_dates(calendar_dates) if running_only else listed_dates(calendar_dates)
+    # The date dimension is generated from a fixed span (29,220 rows), a proven bound.
     calendar = F.broadcast(dim_calendar.select(F.col("id").alias("service_date_id"),
                                                F.col("date_actual").alias("service_date")))
     dates = dates.join(calendar, "service_date").select("service_id", "service_date_id")
@@ -170,6 +174,16 @@ def fact_services(stop_times: DataFrame, trips: DataFrame, calendar_dates: DataF
         "trip_duration", "avg_duration_between_two_stops", "top_bikes_allowed")
 
 
+def fact_services(stop_times: DataFrame, trips: DataFrame, calendar_dates: DataFrame,
+                  feed_lines: DataFrame, line_stops: DataFrame, dim_stop: DataFrame,
+                  dim_line: DataFrame, dim_calendar: DataFrame,
+                  running_only: bool = False) -> DataFrame:
+    """The services fact straight from the timetable visits; see :func:`fact_services_from_indic`."""
+    indic = _with_visit_measures(by_trip(stop_times)).drop("_last_sequence")
+    return fact_services_from_indic(indic, trips, calendar_dates, feed_lines, line_stops,
+                                    dim_stop, dim_line, dim_calendar, running_only)
+
+
 # Reference SQL (DuckDB dialect) used by the tests.
 
 _RUNNING = """
