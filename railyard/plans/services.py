@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from railyard.functions.clocks import clock_seconds
 from railyard.functions.ids import pad_stop_code
-from railyard.plans.trips import _rollup, _with_visit_measures, by_trip
+from railyard.plans.trips import _rollup_measures, _with_visit_measures, by_trip
 
 
 def service_date(date_number) -> F.Column:
@@ -136,22 +136,40 @@ def fact_services_from_indic(indic: DataFrame, trips: DataFrame, calendar_dates:
     visit window, rollup, endpoints and joins all reuse its ``trip_id``
     partitioning; the date expansion comes last.
     """
-    rollup = _rollup(indic)
-    last = rollup.select("trip_id", F.col("arrival_seq").alias("_last_sequence"))
+    if "_last_sequence" not in indic.columns:
+        whole = Window.partitionBy("trip_id")
+        indic = indic.withColumn("_last_sequence", F.max("stop_sequence").over(whole))
+    code = pad_stop_code(F.col("stop_id"))
+    # One aggregate gives the rollup and the (tiny) sets of endpoint codes, so
+    # the visits are scanned and shuffled once; no self-join on the visits.
+    rollup = indic.groupBy("trip_id").agg(
+        *_rollup_measures(),
+        F.collect_set(F.when(F.col("stop_sequence") == 1, code)).alias("_dep_codes"),
+        F.collect_set(F.when(F.col("stop_sequence") == F.col("_last_sequence"), code))
+        .alias("_arr_codes"))
 
     codes = line_stops.select("code", F.col("id").alias("stop_ref")).distinct()
     known_stops = dim_stop.select(F.col("stop_id").alias("stop_ref")).distinct()
     stop_codes = codes.join(known_stops, "stop_ref", "left_semi")
 
-    def endpoint(visits, condition, name):
-        ends = (visits.filter(condition)
-                .select("trip_id", pad_stop_code(F.col("stop_id")).alias("code")).distinct())
-        return (ends.join(stop_codes, "code")
-                .select("trip_id", F.col("stop_ref").alias(name)).distinct())
-
-    departures = endpoint(indic, F.col("stop_sequence") == 1, "departure_stop_id")
-    arrivals = endpoint(indic.join(last, "trip_id"),
-                        F.col("stop_sequence") == F.col("_last_sequence"), "arrival_stop_id")
+    # Endpoint codes become tagged rows that carry the trip's measures, meet the
+    # stop codes once, and regroup per trip into sets of departure and arrival
+    # stops.  Everything stays one chain from the single rollup.
+    measures = ["departure_time", "arrival_time", "nb_stops", "cum_break_duration",
+                "trip_duration", "avg_duration_between_two_stops"]
+    tagged = F.array_union(
+        F.transform("_dep_codes", lambda c: F.struct(F.lit("d").alias("end"), c.alias("code"))),
+        F.transform("_arr_codes", lambda c: F.struct(F.lit("a").alias("end"), c.alias("code"))))
+    ends = (rollup.select("trip_id", *measures, F.explode(tagged).alias("e"))
+            .select("trip_id", *measures, "e.end", "e.code")
+            .join(stop_codes, "code"))
+    per_trip_ends = ends.groupBy("trip_id", *measures).agg(
+        F.collect_set(F.when(F.col("end") == "d", F.col("stop_ref"))).alias("_deps"),
+        F.collect_set(F.when(F.col("end") == "a", F.col("stop_ref"))).alias("_arrs"))
+    endpoints = (per_trip_ends
+                 .select("trip_id", *measures, F.explode("_deps").alias("departure_stop_id"), "_arrs")
+                 .select("trip_id", *measures, "departure_stop_id",
+                         F.explode("_arrs").alias("arrival_stop_id")))
 
     lines = (feed_lines.select(F.col("shortname").alias("route_id"), F.col("id").alias("line_id"))
              .join(dim_line.select("line_id").distinct(), "line_id", "left_semi")
@@ -166,8 +184,7 @@ def fact_services_from_indic(indic: DataFrame, trips: DataFrame, calendar_dates:
                                                F.col("date_actual").alias("service_date")))
     dates = dates.join(calendar, "service_date").select("service_id", "service_date_id")
 
-    per_trip = (rollup.join(departures, "trip_id").join(arrivals, "trip_id")
-                .join(trip_lines, "trip_id"))
+    per_trip = endpoints.join(trip_lines, "trip_id")
     return per_trip.join(dates, "service_id").select(
         "service_date_id", "departure_stop_id", "arrival_stop_id", "line_id", "trip_id",
         "service_id", "departure_time", "arrival_time", "nb_stops", "cum_break_duration",
@@ -179,7 +196,7 @@ def fact_services(stop_times: DataFrame, trips: DataFrame, calendar_dates: DataF
                   dim_line: DataFrame, dim_calendar: DataFrame,
                   running_only: bool = False) -> DataFrame:
     """The services fact straight from the timetable visits; see :func:`fact_services_from_indic`."""
-    indic = _with_visit_measures(by_trip(stop_times)).drop("_last_sequence")
+    indic = _with_visit_measures(by_trip(stop_times))
     return fact_services_from_indic(indic, trips, calendar_dates, feed_lines, line_stops,
                                     dim_stop, dim_line, dim_calendar, running_only)
 
