@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from railyard.functions.distance import distance, km_fixed
 from railyard.operators.spatial import pairs_within
-from railyard.plans.trips import VISIT_COLUMNS, by_trip, trip_durations_seconds
+from railyard.functions.clocks import clock_seconds
+from railyard.plans.trips import VISIT_COLUMNS, by_trip
 
 
 def _line_hops(line_stops: DataFrame) -> DataFrame:
@@ -50,8 +51,8 @@ def line_length_km(line_stops: DataFrame) -> DataFrame:
         .otherwise(F.coalesce(F.sum("km"), F.lit(0.0))).alias("km"))
 
 
-def trip_distance(stop_times: DataFrame, gtfs_stops: DataFrame) -> DataFrame:
-    """Travelled distance of each trip through its visited stops, exact repeats once.
+def _trip_travel(stop_times: DataFrame, gtfs_stops: DataFrame) -> DataFrame:
+    """Per trip: hops, travelled km and scheduled seconds, from one pass over the visits.
 
     Visits stay partitioned by trip; the stop coordinates are a referential
     table that the planner broadcasts when its measured size allows.
@@ -63,19 +64,28 @@ def trip_distance(stop_times: DataFrame, gtfs_stops: DataFrame) -> DataFrame:
     w = Window.partitionBy("trip_id").orderBy("stop_sequence", "arrival_time",
                                               "departure_time", "stop_id")
     hop = km_fixed(F.lag("lat").over(w), F.lag("lon").over(w), F.col("lat"), F.col("lon"))
-    steps = located.select("trip_id", "lat", "lon", hop.alias("_km"))
+    steps = located.select("trip_id", "lat", "lon", hop.alias("_km"),
+                           clock_seconds(F.col("arrival_time")).alias("_arr"),
+                           clock_seconds(F.col("departure_time")).alias("_dep"))
     return steps.groupBy("trip_id").agg(
         (F.count("*") - 1).alias("hops"),
         F.when(F.count(F.when(F.col("lat").isNull() | F.col("lon").isNull(), True)) > 0,
                F.lit(None).cast("double"))
-        .otherwise(F.coalesce(F.sum("_km"), F.lit(0.0))).alias("km"))
+        .otherwise(F.coalesce(F.sum("_km"), F.lit(0.0))).alias("km"),
+        (F.max("_arr") - F.min("_dep")).alias("trip_seconds"))
+
+
+def trip_distance(stop_times: DataFrame, gtfs_stops: DataFrame) -> DataFrame:
+    """Travelled distance of each trip through its visited stops, exact repeats once."""
+    return _trip_travel(stop_times, gtfs_stops).select("trip_id", "hops", "km")
 
 
 def route_speed(stop_times: DataFrame, gtfs_stops: DataFrame, trips: DataFrame) -> DataFrame:
-    """Scheduled commercial speed per route from trip distance and trip time."""
-    per_trip = (trip_distance(stop_times, gtfs_stops)
-                .join(trip_durations_seconds(stop_times).select("trip_id", "trip_seconds"),
-                      "trip_id")
+    """Scheduled commercial speed per route from trip distance and trip time.
+
+    Distance and time come from the same single pass over each trip's visits.
+    """
+    per_trip = (_trip_travel(stop_times, gtfs_stops)
                 .filter(F.col("km").isNotNull() & (F.col("trip_seconds") > 0)))
     return (trips.select("trip_id", "route_id").join(per_trip, "trip_id")
             .groupBy("route_id")

@@ -92,27 +92,32 @@ def scheduled_headways(stop_times: DataFrame, trips: DataFrame,
     day.  Gaps inside a slice come from a window over the slice; the first
     departure of each slice looks back to the last departure of the nearest
     earlier slice through a small per-slice summary.  No task ever holds a
-    whole group.
+    whole group.  A null direction is its own group: it is keyed by a null
+    flag plus a filled value so that every join stays a plain equi-join on
+    the window's partitioning.
     """
-    keys = ["route_id", "direction_id", "stop_id", "service_id"]
+    keys = ["route_id", "_dir_null", "_dir", "stop_id", "service_id"]
     visits = (stop_times.filter(F.col("departure_time").isNotNull())
               .select("trip_id", "arrival_time", "departure_time", "stop_id", "stop_sequence")
               .distinct()
               .join(trips.select("trip_id", "route_id", "direction_id", "service_id"), "trip_id")
-              .select(*keys, "trip_id",
+              .select("route_id", "direction_id",
+                      F.col("direction_id").isNull().alias("_dir_null"),
+                      F.coalesce(F.col("direction_id"), F.lit(0)).alias("_dir"),
+                      "stop_id", "service_id", "trip_id",
                       clock_seconds(F.col("departure_time")).alias("departure_seconds"))
               .withColumn("_slice", F.floor(F.col("departure_seconds") / bucket_seconds)))
     ordered = Window.partitionBy(*keys, "_slice").orderBy("departure_seconds", "trip_id")
     within = visits.withColumn("_prev", F.lag("departure_seconds").over(ordered))
-    # Last departure of every slice, then the previous non-empty slice's last one.
+    # Last departure of every slice, then the previous non-empty slice's last
+    # one over the small per-slice summary (the deduplicated visits are shared).
     last = visits.groupBy(*keys, "_slice").agg(F.max("departure_seconds").alias("_last"))
     slices = Window.partitionBy(*keys).orderBy("_slice")
     carry = last.select(*keys, "_slice", F.lag("_last").over(slices).alias("_carry"))
-    joined = within.join(carry, [within[k].eqNullSafe(carry[k]) for k in keys]
-                         + [within["_slice"] == carry["_slice"]], "left")
+    joined = within.join(carry, [*keys, "_slice"], "left")
     return joined.select(
-        *[within[k] for k in keys], within["trip_id"], within["departure_seconds"],
-        (within["departure_seconds"] - F.coalesce(within["_prev"], carry["_carry"]))
+        "route_id", "direction_id", "stop_id", "service_id", "trip_id", "departure_seconds",
+        (F.col("departure_seconds") - F.coalesce(F.col("_prev"), F.col("_carry")))
         .cast("int").alias("headway_seconds"))
 
 
