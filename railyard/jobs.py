@@ -317,3 +317,18 @@ def survey_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.warehouse_build(spark, data_dir, run_folder(spark, "warehouse_build"))
+
+
+# --- further reports -------------------------------------------------------------
+
+def stop_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return realtime.stop_delay_profile(_predictions(Tables(spark, data_dir)))
+
+
+def line_occupancy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return occupancy.line_occupancy_profile(Tables(spark, data_dir).occupancy_responses)
+
+
+def route_service_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return services.route_service_hours(t.stop_times, t.trips, t.calendar_dates)

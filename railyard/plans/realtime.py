@@ -258,3 +258,24 @@ POLL_CLUSTER_KEYS_SQL = """
 SELECT DISTINCT code AS cluster_code FROM line_clusters
 WHERE code IS NULL OR contains(code, 'SEM:')
 """
+
+
+def stop_delay_profile(predictions: DataFrame, late_seconds: int = 60) -> DataFrame:
+    """Predicted arrival delay per network stop and scheduled hour: where delays build up."""
+    rows = predictions.filter(F.col("stop_id").isNotNull() & F.col("scheduled_arrival").isNotNull())
+    return (rows.withColumn("hour", F.floor(F.col("scheduled_arrival") / 3600).cast("int"))
+            .groupBy("stop_id", "hour")
+            .agg(F.count("*").alias("predictions"),
+                 F.avg("arrival_delay").alias("avg_arrival_delay"),
+                 F.max("arrival_delay").alias("max_arrival_delay"),
+                 F.try_divide(F.count(F.when(F.col("arrival_delay") > late_seconds, True)),
+                              F.count("arrival_delay")).cast("double").alias("late_share")))
+
+
+STOP_DELAY_PROFILE_SQL = f"""
+SELECT stop_id, CAST(floor(scheduled_arrival / 3600) AS INTEGER) AS hour, count(*) AS predictions,
+       avg(arrival_delay) AS avg_arrival_delay, max(arrival_delay) AS max_arrival_delay,
+       count(*) FILTER (WHERE arrival_delay > 60) / nullif(count(arrival_delay), 0) AS late_share
+FROM ({INGEST_REALTIME_SQL}) WHERE stop_id IS NOT NULL AND scheduled_arrival IS NOT NULL
+GROUP BY ALL
+"""

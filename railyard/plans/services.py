@@ -121,6 +121,26 @@ def scheduled_headways(stop_times: DataFrame, trips: DataFrame,
         .cast("int").alias("headway_seconds"))
 
 
+def route_service_hours(stop_times: DataFrame, trips: DataFrame,
+                        calendar_dates: DataFrame) -> DataFrame:
+    """Scheduled vehicle-hours per route and running date, in true seconds.
+
+    Trip spans are summed per (service, route) before meeting the calendar, so
+    the expansion multiplies sums, not trips.
+    """
+    from railyard.plans.trips import trip_durations_seconds
+
+    spans = trip_durations_seconds(stop_times).filter(F.col("trip_seconds").isNotNull())
+    per_service = (trips.select("trip_id", "route_id", "service_id").distinct()
+                   .join(spans.select("trip_id", "trip_seconds"), "trip_id")
+                   .groupBy("service_id", "route_id")
+                   .agg(F.count("*").alias("trips"), F.sum("trip_seconds").alias("seconds")))
+    return (per_service.join(running_dates(calendar_dates), "service_id")
+            .groupBy("service_date", "route_id")
+            .agg(F.sum("trips").cast("bigint").alias("trips"),
+                 (F.sum("seconds") / 3600.0).alias("vehicle_hours")))
+
+
 def fact_services_from_indic(indic: DataFrame, trips: DataFrame, calendar_dates: DataFrame,
                              feed_lines: DataFrame, line_stops: DataFrame, dim_stop: DataFrame,
                              dim_line: DataFrame, dim_calendar: DataFrame,
@@ -299,3 +319,19 @@ JOIN ({DIM_LINE_SQL}) dl ON dl.line_id = s.line_id
 
 FACT_SERVICES_SQL = _fact_services_sql(running_only=False)
 FACT_SERVICES_RUNNING_SQL = _fact_services_sql(running_only=True)
+
+
+def _route_service_hours_sql() -> str:
+    from railyard.plans.trips import TRIP_DURATIONS_SECONDS_SQL
+    return f"""
+WITH {_RUNNING},
+spans AS (SELECT trip_id, trip_seconds FROM ({TRIP_DURATIONS_SECONDS_SQL})
+          WHERE trip_seconds IS NOT NULL)
+SELECT r.service_date, t.route_id, count(*) AS trips, sum(s.trip_seconds) / 3600.0 AS vehicle_hours
+FROM (SELECT DISTINCT trip_id, route_id, service_id FROM trips) t
+JOIN spans s USING (trip_id) JOIN running r USING (service_id)
+GROUP BY r.service_date, t.route_id
+"""
+
+
+ROUTE_SERVICE_HOURS_SQL = _route_service_hours_sql()

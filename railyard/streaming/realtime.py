@@ -162,7 +162,8 @@ def delay_windows(partials: DataFrame) -> DataFrame:
         "cluster_id", "window_start",
         (F.col("window_start") + F.expr("INTERVAL 30 MINUTES")).alias("window_end"),
         "predictions", "delayed",
-        (F.col("delay_sum") / F.col("delay_count")).alias("avg_arrival_delay"),
+        F.try_divide(F.col("delay_sum"), F.col("delay_count")).cast("double")
+        .alias("avg_arrival_delay"),
         "max_arrival_delay")
 
 

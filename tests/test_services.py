@@ -49,3 +49,10 @@ def test_fact_services(spark, dataset, running_only):
         network.dim_line(t.feed_lines), calendar.dim_calendar(spark), running_only=running_only)
     sql = services.FACT_SERVICES_RUNNING_SQL if running_only else services.FACT_SERVICES_SQL
     assert_same_rows(fact, con, sql)
+
+
+def test_route_service_hours(spark, dataset):
+    folder, con = dataset
+    t = Tables(spark, folder)
+    assert_same_rows(services.route_service_hours(t.stop_times, t.trips, t.calendar_dates), con,
+                     services.ROUTE_SERVICE_HOURS_SQL)
