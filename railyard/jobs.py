@@ -264,9 +264,9 @@ def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def od_by_hour_class(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = Tables(spark, data_dir).survey_cells
-    index = surveys.survey_sheet_index(cells)
-    return surveys.od_by_hour_class(surveys.survey_od(cells, index),
-                                    surveys.dim_time(surveys.survey_mode_transfers(cells, index)))
+    catalogue = surveys.sheet_catalogue(cells)
+    return surveys.od_by_hour_class(surveys.survey_od(cells, catalogue),
+                                    surveys.dim_time(surveys.survey_mode_transfers(cells, catalogue)))
 
 
 # --- streams -------------------------------------------------------------------

@@ -59,79 +59,112 @@ def decode_sheet_name(name: Column) -> list[Column]:
             pick(bands).alias("timelaps"), pick(purposes).alias("goal")]
 
 
-def survey_sheet_index(cells: DataFrame) -> DataFrame:
-    """Indexed sheets of known typology with their decoded segment.
+def sheet_catalogue(cells: DataFrame) -> DataFrame:
+    """Indexed sheets of known typology, one row per distinct sheet, with ``times_listed``.
 
-    A sheet listed twice gives two rows.  A listed sheet missing from its
-    workbook stops the job with an error when the index is evaluated.
+    One aggregate over the cells both finds the index entries and records
+    which sheets exist (map-side partial aggregation collapses the presence
+    entries), so the cell table is scanned once.  A listed sheet missing from
+    its workbook stops the job with an error when evaluated.
     """
-    toc = (cells.filter((F.col("sheet") == INDEX_SHEET) & (F.col("col") == 0)
-                        & ~_blank(F.col("value")))
-           .select("file", F.col("value").alias("sheet")))
-    decoded = toc.select(file_stem(F.col("file")).alias("line"), "file", "sheet",
-                         *decode_sheet_name(F.col("sheet")))
-    known = decoded.filter(F.col("typology").isin(SURVEY_TYPOLOGIES))
-    present = cells.select("file", "sheet").distinct().withColumn("_present", F.lit(True))
+    listed = (F.col("sheet") == INDEX_SHEET) & (F.col("col") == 0) & ~_blank(F.col("value"))
+    entries = cells.select("file", F.explode(F.array(
+        F.struct(F.col("sheet").alias("name"), F.lit(0).alias("listed")),
+        F.when(listed, F.struct(F.col("value").alias("name"), F.lit(1).alias("listed")))))
+        .alias("e")).filter(F.col("e").isNotNull())
+    sheets = entries.groupBy("file", F.col("e.name").alias("sheet")).agg(
+        F.sum("e.listed").alias("times_listed"),
+        (F.min("e.listed") == 0).alias("_present"))
+    decoded = (sheets.filter(F.col("times_listed") > 0)
+               .select(file_stem(F.col("file")).alias("line"), "file", "sheet",
+                       *decode_sheet_name(F.col("sheet")), "times_listed", "_present"))
     missing = F.raise_error(F.concat(F.lit("listed survey sheet missing from workbook: "),
                                      F.col("file"), F.lit(" / "), F.col("sheet")))
-    return (known.join(present, ["file", "sheet"], "left")
-            .filter(F.coalesce(F.col("_present"), missing.cast("boolean")))
+    return (decoded.filter(F.col("typology").isin(SURVEY_TYPOLOGIES))
+            .filter(F.when(F.col("_present"), F.lit(True)).otherwise(missing.cast("boolean")))
+            .drop("_present"))
+
+
+def survey_sheet_index(cells: DataFrame) -> DataFrame:
+    """Indexed sheets of known typology with their decoded segment; a sheet listed twice gives two rows."""
+    return (sheet_catalogue(cells)
+            .select("*", F.explode(F.array_repeat(F.lit(1), F.col("times_listed").cast("int"))))
             .select("line", "file", "sheet", "typology", "way", "timelaps", "goal"))
 
 
-def _segment_tags(index: DataFrame) -> list[Column]:
+def _segment_tags() -> list[Column]:
     return [F.coalesce(F.col("way"), F.lit(ALL)).alias("line_direction"),
             F.coalesce(band_label(F.col("timelaps")), F.lit(ALL)).alias("timelaps"),
             F.coalesce(purpose_label(F.col("goal")), F.lit(ALL)).alias("goal")]
 
 
-def _sheets(index: DataFrame, typologies: list[str]) -> DataFrame:
-    """Distinct sheets of the given typologies with their header row and margins."""
+def _sheets(catalogue: DataFrame, typologies: list[str]) -> DataFrame:
+    """Sheets of the given typologies with header row, margin names and segment tags."""
     md = F.col("typology") == "MD"
     margins = (F.when(md & F.col("way").isNull(), F.array(*[F.lit(m) for m in MD_MARGIN_NO_WAY]))
                .when(md, F.array(*[F.lit(m) for m in MD_MARGIN_WITH_WAY]))
                .otherwise(F.array(*[F.lit(m) for m in TRANSFER_MARGIN])))
-    return (index.filter(F.col("typology").isin(typologies))
-            .select("file", "sheet", "typology", "way").distinct()
-            .select("file", "sheet", "typology",
+    return (catalogue.filter(F.col("typology").isin(typologies))
+            .select("file", "sheet", "line", "typology", *_segment_tags(), "times_listed",
                     F.when(md, F.lit(MD_HEADER_ROW)).otherwise(F.lit(OTHER_HEADER_ROW))
                     .alias("header_row"), margins.alias("margins")))
 
 
+_TAGS = ["line", "typology", "line_direction", "timelaps", "goal", "times_listed"]
+
+
+def _grid_rows(cells: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Data rows of the sheets with their value columns, one row per sheet row.
+
+    Cells are grouped per sheet row into a ``col -> value`` map (bounded by
+    the sheet's width); the header row is read from the same aggregate, so a
+    row meets its sheet's headers by a join on the sheet, and blank cells
+    are found by map lookups inside the row.  Returns the sheet tags plus
+    ``file, sheet, row, label, headers, total_col, values``.
+    """
+    located = cells.join(sheets, ["file", "sheet"])
+    per_row = located.filter(F.col("row") >= F.col("header_row")).groupBy(
+        "file", "sheet", "row", "header_row", "margins", *_TAGS).agg(
+        F.max(F.when(F.col("col") == 0, F.col("value"))).alias("label"),
+        F.map_from_entries(F.collect_list(F.when(
+            (F.col("col") >= 1) & ~_blank(F.col("value")),
+            F.struct(F.col("col"), F.col("value"))))).alias("values"))
+    header_rows = per_row.filter(F.col("row") == F.col("header_row")).select(
+        "file", "sheet",
+        F.sort_array(F.filter(
+            F.transform(F.map_entries("values"),
+                        lambda e: F.struct(e["key"].alias("col"), e["value"].alias("header"))),
+            lambda h: ~F.array_contains(F.col("margins"), h["header"]))).alias("headers"),
+        F.array_min(F.transform(
+            F.filter(F.map_entries("values"), lambda e: e["value"].isin(TOTAL_HEADERS)),
+            lambda e: e["key"])).alias("total_col"))
+    data_rows = per_row.filter((F.col("row") > F.col("header_row")) & ~_blank(F.col("label"))
+                               & ~F.col("label").contains("Total"))
+    return data_rows.join(header_rows, ["file", "sheet"])
+
+
+def _number(text: Column) -> Column:
+    return F.coalesce(F.when(~_blank(text), text.cast("double")), F.lit(0.0))
+
+
 def _grid(cells: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Dense (data row x value column) grid of the given sheets with numeric values.
+    """Dense (data row x value column) grid with tags; blank cells are 0.
 
-    Returns ``file, sheet, row, label, col, header, number`` where ``number``
-    is the cell as a double, 0 when the cell is blank.
+    A sheet listed twice in its index yields its rows twice.
     """
-    located = cells.join(sheets.select("file", "sheet", "header_row", "margins"),
-                         ["file", "sheet"])
-    headers = (located.filter((F.col("row") == F.col("header_row")) & (F.col("col") >= 1)
-                              & ~_blank(F.col("value"))
-                              & ~F.array_contains(F.col("margins"), F.col("value")))
-               .select("file", "sheet", "col", F.col("value").alias("header")))
-    labels = (located.filter((F.col("row") > F.col("header_row")) & (F.col("col") == 0)
-                             & ~_blank(F.col("value")) & ~F.col("value").contains("Total"))
-              .select("file", "sheet", "row", F.col("value").alias("label")))
-    values = (located.filter((F.col("row") > F.col("header_row")) & (F.col("col") >= 1))
-              .select("file", "sheet", "row", "col", F.col("value").alias("_v")))
-    grid = labels.join(headers, ["file", "sheet"])
-    return (grid.join(values, ["file", "sheet", "row", "col"], "left")
-            .select("file", "sheet", "row", "label", "col", "header",
-                    F.coalesce(F.when(~_blank(F.col("_v")), F.col("_v").cast("double")),
-                               F.lit(0.0)).alias("number")))
-
-
-def _tagged(grid: DataFrame, index: DataFrame) -> DataFrame:
-    """Attach each index row's tags (a sheet listed twice yields its rows twice)."""
-    tags = index.select("file", "sheet", "line", "typology", *_segment_tags(index))
-    return grid.join(tags, ["file", "sheet"])
-
-
-def survey_od(cells: DataFrame, index: DataFrame | None = None) -> DataFrame:
+    rows = _grid_rows(cells, sheets)
+    cell = rows.select("*", F.explode("headers").alias("h"))
+    return cell.select(
+        *_TAGS, "file", "sheet", "row", "label", F.col("h.col").alias("col"),
+        F.col("h.header").alias("header"),
+        _number(F.try_element_at(F.col("values"), F.col("h.col"))).alias("number"),
+        F.explode(F.array_repeat(F.lit(1), F.col("times_listed").cast("int"))).alias("_copy"))
+
+
+def survey_od(cells: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Boarding-by-alighting passengers per line and segment, without totals or diagonal."""
-    index = survey_sheet_index(cells) if index is None else index
-    rows = _tagged(_grid(cells, _sheets(index, ["MD"])), index.filter(F.col("typology") == "MD"))
+    catalogue = sheet_catalogue(cells) if catalogue is None else catalogue
+    rows = _grid(cells, _sheets(catalogue, ["MD"]))
     return (rows.filter(F.col("label") != F.col("header"))
             .select(F.col("label").alias("up_cluster_name"),
                     F.col("header").alias("down_cluster_name"),
@@ -139,33 +172,32 @@ def survey_od(cells: DataFrame, index: DataFrame | None = None) -> DataFrame:
                     "line_direction", "timelaps", "goal", "line"))
 
 
-def _transfers(cells: DataFrame, index: DataFrame, typologies: list[str], target: str,
+def _transfers(cells: DataFrame, catalogue: DataFrame, typologies: list[str], target: str,
                up_down: Column) -> DataFrame:
-    rows = _tagged(_grid(cells, _sheets(index, typologies)),
-                   index.filter(F.col("typology").isin(typologies)))
+    rows = _grid(cells, _sheets(catalogue, typologies))
     return rows.select(F.col("label").alias("cluster_name"), F.col("header").alias(target),
                        F.col("number").alias("passengers_count"), up_down.alias("up_down"),
                        "line_direction", "timelaps", "goal", "line")
 
 
-def survey_line_transfers(cells: DataFrame, index: DataFrame | None = None) -> DataFrame:
+def survey_line_transfers(cells: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Passengers per cluster by connecting line; ``MLIG`` boardings are up, ``DLIG`` down."""
-    index = survey_sheet_index(cells) if index is None else index
+    catalogue = sheet_catalogue(cells) if catalogue is None else catalogue
     up_down = F.when(F.col("typology") == "MLIG", F.lit("up")).otherwise(F.lit("down"))
-    return _transfers(cells, index, ["MLIG", "DLIG"], "target_line", up_down)
+    return _transfers(cells, catalogue, ["MLIG", "DLIG"], "target_line", up_down)
 
 
-def survey_mode_transfers(cells: DataFrame, index: DataFrame | None = None,
+def survey_mode_transfers(cells: DataFrame, catalogue: DataFrame | None = None,
                           fixed: bool = False) -> DataFrame:
     """Passengers per cluster by connecting mode.
 
     As published, every row is ``down``, mode boardings included;
     ``fixed=True`` marks ``MMOD`` rows ``up``.
     """
-    index = survey_sheet_index(cells) if index is None else index
+    catalogue = sheet_catalogue(cells) if catalogue is None else catalogue
     up_down = (F.when(F.col("typology") == "MMOD", F.lit("up")).otherwise(F.lit("down"))
                if fixed else F.lit("down"))
-    return _transfers(cells, index, ["MMOD", "DMOD"], "target_mode", up_down)
+    return _transfers(cells, catalogue, ["MMOD", "DMOD"], "target_mode", up_down)
 
 
 def fact_stop_flow(od: DataFrame) -> DataFrame:
@@ -185,26 +217,23 @@ def survey_cluster_load(od: DataFrame) -> DataFrame:
             .agg(F.sum("boardings").alias("boardings"), F.sum("alightings").alias("alightings")))
 
 
-def survey_margin_check(cells: DataFrame, index: DataFrame | None = None,
+def survey_margin_check(cells: DataFrame, catalogue: DataFrame | None = None,
                         tolerance: float = 0.005) -> DataFrame:
-    """Data rows whose printed total differs from the sum of their cells."""
-    index = survey_sheet_index(cells) if index is None else index
-    sheets = _sheets(index, SURVEY_TYPOLOGIES)
-    sums = (_grid(cells, sheets).groupBy("file", "sheet", "row", "label")
-            .agg(F.sum("number").alias("cells_sum")))
-    located = cells.join(sheets.select("file", "sheet", "header_row"), ["file", "sheet"])
-    total_col = (located.filter((F.col("row") == F.col("header_row")) & (F.col("col") >= 1)
-                                & F.col("value").isin(TOTAL_HEADERS))
-                 .groupBy("file", "sheet").agg(F.min("col").alias("col")))
-    margins = (located.join(total_col, ["file", "sheet", "col"])
-               .select("file", "sheet", "row", F.col("value").alias("_m")))
-    checked = (sums.join(total_col.select("file", "sheet"), ["file", "sheet"])
-               .join(margins, ["file", "sheet", "row"], "left")
-               .withColumn("margin", F.coalesce(F.when(~_blank(F.col("_m")),
-                                                       F.col("_m").cast("double")), F.lit(0.0))))
-    return (checked.filter(F.abs(F.col("margin") - F.col("cells_sum")) > tolerance)
-            .select(file_stem(F.col("file")).alias("line"), "sheet", "row",
-                    F.col("label").alias("row_label"), "margin", "cells_sum"))
+    """Data rows whose printed total differs from the sum of their cells.
+
+    The row sum is computed inside each row from its value map; no
+    row-by-column grid is formed.  A sheet listed twice is checked once.
+    """
+    catalogue = sheet_catalogue(cells) if catalogue is None else catalogue
+    rows = _grid_rows(cells, _sheets(catalogue, SURVEY_TYPOLOGIES)).filter(
+        F.col("total_col").isNotNull())
+    numbers = F.transform("headers", lambda h: _number(F.try_element_at(F.col("values"), h["col"])))
+    cells_sum = F.aggregate(numbers, F.lit(0.0), lambda acc, x: acc + x)
+    margin = _number(F.try_element_at(F.col("values"), F.col("total_col")))
+    return (rows.select(file_stem(F.col("file")).alias("line"), "sheet", "row",
+                        F.col("label").alias("row_label"), margin.alias("margin"),
+                        cells_sum.alias("cells_sum"))
+            .filter(F.abs(F.col("margin") - F.col("cells_sum")) > tolerance))
 
 
 def _band_bound(label: Column, part: int) -> Column:

@@ -36,10 +36,10 @@ def survey_ingest(spark: SparkSession, cells: DataFrame, out_dir: str) -> DataFr
     line's workbook again replaces only that line's rows.  A listed sheet
     missing from its workbook raises.
     """
-    index = surveys.survey_sheet_index(cells)
-    tables = {"od": surveys.survey_od(cells, index),
-              "line_transfers": surveys.survey_line_transfers(cells, index),
-              "mode_transfers": surveys.survey_mode_transfers(cells, index)}
+    catalogue = surveys.sheet_catalogue(cells)
+    tables = {"od": surveys.survey_od(cells, catalogue),
+              "line_transfers": surveys.survey_line_transfers(cells, catalogue),
+              "mode_transfers": surveys.survey_mode_transfers(cells, catalogue)}
     out = out_dir.rstrip("/")
     for kind, df in tables.items():
         write_partitioned(df, f"{out}/{kind}", "line")
@@ -83,15 +83,15 @@ def warehouse_build(spark: SparkSession, data_dir: str, out_dir: str,
     save(network.dim_cluster(hierarchy, as_of), "core", "dim_cluster")
     lines = save(network.dim_line(t.feed_lines, as_of), "core", "dim_line")
     cells = t.survey_cells
-    index = surveys.survey_sheet_index(cells)
-    save(surveys.dim_time(surveys.survey_mode_transfers(cells, index)), "core", "dim_time")
+    catalogue = surveys.sheet_catalogue(cells)
+    save(surveys.dim_time(surveys.survey_mode_transfers(cells, catalogue)), "core", "dim_time")
     dates = save(calendar.dim_calendar(spark), "core", "dim_calendar")
     save(network.fact_relation_stop_line(t.line_stops, lines, stops), "core",
          "fact_relation_stop_line")
     save(services.fact_services_from_indic(indic, t.trips, t.calendar_dates, t.feed_lines,
                                            t.line_stops, stops, lines, dates),
          "core", "fact_services")
-    save(surveys.fact_stop_flow(surveys.survey_od(cells, index)), "core", "fact_stop_flow")
+    save(surveys.fact_stop_flow(surveys.survey_od(cells, catalogue)), "core", "fact_stop_flow")
     (key_tests(lines, "line_id", "dim_line").unionByName(key_tests(stops, "stop_id", "dim_stop"))
      .write.mode("overwrite").parquet(f"{out}/tests/warehouse_tests"))
     register_distance_function(spark)
