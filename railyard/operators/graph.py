@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railyard.session import ensure_checkpoint_dir
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Label every node with the smallest node id of its component.
@@ -19,6 +21,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     jumps each label to its own label (pointer jumping), which roughly halves
     the remaining distance on long chains such as transit lines.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     links = (edges.select(F.col("src").alias("node"), F.col("dst").alias("nbr"))
              .unionByName(edges.select(F.col("dst").alias("node"), F.col("src").alias("nbr")))
              .filter(F.col("node") != F.col("nbr")).distinct().checkpoint())
@@ -46,6 +49,7 @@ def hops_from(origin: str, membership: DataFrame, max_rounds: int = 1000) -> Dat
     breadth-first search over the bipartite member-group graph; it returns
     ``member, hops`` with 0 for the origin, for members reachable only.
     """
+    ensure_checkpoint_dir(membership.sparkSession)
     pairs = membership.select("group", "member").distinct().checkpoint()
     reached = (pairs.filter(F.col("member") == origin).select("member").distinct()
                .withColumn("hops", F.lit(0))).checkpoint()

@@ -56,3 +56,88 @@ def test_route_service_hours(spark, dataset):
     t = Tables(spark, folder)
     assert_same_rows(services.route_service_hours(t.stop_times, t.trips, t.calendar_dates), con,
                      services.ROUTE_SERVICE_HOURS_SQL)
+
+
+def test_headways_with_one_hot_group(spark):
+    """One (route, stop, service) group holds a third of all visits; slices keep it exact."""
+    import random
+
+    from pyspark.sql import Row
+
+    from railyard.sources.schemas import STOP_TIMES, TRIPS
+
+    rng = random.Random(3)
+    visits, trips_rows = [], []
+    for i in range(900):
+        hot = i % 3 == 0
+        trip = f"T{i}"
+        trips_rows.append(Row(trip_id=trip, route_id="A" if hot else f"R{i % 7}",
+                              service_id="S", trip_headsign=None,
+                              direction_id=None if i % 5 == 0 else 1, bikes_allowed=None))
+        secs = rng.randrange(4 * 3600, 26 * 3600)
+        clock = f"{secs // 3600}:{secs % 3600 // 60:02d}:{secs % 60:02d}"
+        visits.append(Row(trip_id=trip, arrival_time=clock, departure_time=clock,
+                          stop_id="1" if hot else str(i % 11), stop_sequence=1))
+    st = spark.createDataFrame(visits, STOP_TIMES)
+    tr = spark.createDataFrame(trips_rows, TRIPS)
+    got = {(r.trip_id, r.stop_id): r.headway_seconds
+           for r in services.scheduled_headways(st, tr, bucket_seconds=300).collect()}
+    groups: dict = {}
+    for v, t in zip(visits, trips_rows):
+        h, m, s_ = (int(x) for x in v.departure_time.split(":"))
+        key = (t.route_id, t.direction_id, v.stop_id, t.service_id)
+        groups.setdefault(key, []).append((h * 3600 + m * 60 + s_, v.trip_id, v.stop_id))
+    expected = {}
+    for rows in groups.values():
+        rows.sort()
+        for k, (secs, trip, stop) in enumerate(rows):
+            expected[(trip, stop)] = None if k == 0 else secs - rows[k - 1][0]
+    assert got == expected
+
+
+def test_worked_services_fact(spark):
+    """Hand-built network and timetable (made up for the test)."""
+    from railyard.sources import schemas as sc
+
+    def df(schema, rows):
+        return spark.createDataFrame([tuple(r) for r in rows], schema)
+
+    def stop(i, code, city, line, order):
+        return (i, code, i, 45.0, 5.0, "SEM:C", city, "SEM:C", line, order)
+
+    line_stops = df(sc.LINE_STOPS, [stop("SEM:0007", "0007", "Ville", "SEM:A", 0),
+                                    stop("SEM:1234", "1234", "Ville", "SEM:A", 1),
+                                    stop("C38:0007", "0007", "ville", "C38:X", 0),
+                                    stop("SEM:0099", "0099", "Nowhere", "SEM:A", 2)])
+    cities = df(sc.CITIES, [("38000", "VILLE", None, None, None)])
+    gtfs = df(sc.GTFS_STOPS, [("7", "0007", "Sept", 45.0, 5.0, 1)])
+    clusters = df(sc.LINE_CLUSTERS, [("c", "SEM:C", "Ville", "C", True, 45.0, 5.0, "SEM:A", 0)])
+    lines = df(sc.FEED_LINES, [("SEM:A", "SEM:A", "A", None, None, None, "TRAM", "TRAM"),
+                               ("C38:X", "C38:OTHER", "A", None, None, None, "BUS", "SCOL")])
+    trips_df = df(sc.TRIPS, [("T1", "A", "S1", None, 0, 1), ("T2", "A", "S1", None, 0, 1),
+                             ("T3", "A", "S1", None, 0, 2)])
+    visits = df(sc.STOP_TIMES, [("T1", "08:00:00", "08:00:30", "7", 1),
+                                ("T1", "08:10:00", "08:10:00", "12345", 2),
+                                ("T2", "09:00:00", "09:00:00", "7", 2),
+                                ("T2", "09:05:00", "09:05:00", "12345", 3),
+                                ("T3", "10:00:00", "10:00:20", "7", 1)])
+    dates = df(sc.CALENDAR_DATES, [("S1", 20261102, 1), ("S1", 20261102, 1), ("S1", 20261103, 2)])
+    hierarchy = network.stg_stop_hierarchy(line_stops, gtfs, clusters, cities)
+    assert {r.stop_id for r in hierarchy.collect()} == {"SEM:0007", "SEM:1234", "C38:0007"}
+
+    def fact(running_only):
+        return services.fact_services(visits, trips_df, dates, lines, line_stops, hierarchy,
+                                      network.dim_line(lines), calendar.dim_calendar(spark),
+                                      running_only=running_only).collect()
+
+    rows = fact(False)
+    got = sorted((r.trip_id, r.departure_stop_id, r.arrival_stop_id, r.line_id, r.service_date_id)
+                 for r in rows)
+    expected = sorted([(t, d, a, "SEM:A", day) for day in (20261102, 20261103)
+                       for t, d, a in [("T1", "SEM:0007", "SEM:1234"), ("T1", "C38:0007", "SEM:1234"),
+                                       ("T3", "SEM:0007", "SEM:0007"), ("T3", "SEM:0007", "C38:0007"),
+                                       ("T3", "C38:0007", "SEM:0007"), ("T3", "C38:0007", "C38:0007")]])
+    assert got == expected
+    t3 = next(r for r in rows if r.trip_id == "T3")
+    assert (t3.nb_stops, t3.cum_break_duration, t3.trip_duration, t3.top_bikes_allowed) == (1, 20, -20, 2)
+    assert {r.service_date_id for r in fact(True)} == {20261102}
