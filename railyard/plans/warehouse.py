@@ -11,7 +11,7 @@ from railyard.functions.distance import register_distance_function
 from railyard.operators.quality import key_tests
 from railyard.plans import calendar, network, services, surveys, trips
 from railyard.sources.csv_io import write_partitioned
-from railyard.sources.tables import Tables
+from railyard.sources.tables import Tables, union_all_by_name
 
 
 def _count(spark: SparkSession, path: str, label_col: str, label: str) -> DataFrame:
@@ -20,10 +20,7 @@ def _count(spark: SparkSession, path: str, label_col: str, label: str) -> DataFr
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
-    result = frames[0]
-    for df in frames[1:]:
-        result = result.unionByName(df)
-    return result
+    return union_all_by_name(frames)
 
 
 SURVEY_KINDS = ["od", "line_transfers", "mode_transfers"]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railyard.sources.schemas import TABLES
-from railyard.sources.tables import lower_names
+from railyard.sources.tables import lower_names, union_all_by_name
 
 # Raw tables the warehouse loads from CSV exports.
 SEED_TABLES = ["feed_lines", "line_stops", "line_clusters", "cities", "gtfs_stops",
@@ -58,7 +58,4 @@ def seed_load(spark: SparkSession, folder: str, out_dir: str,
         counts.append(spark.read.parquet(target).groupBy()
                       .agg(F.count("*").alias("rows"))
                       .select(F.lit(name).alias("table_name"), "rows"))
-    result = counts[0]
-    for df in counts[1:]:
-        result = result.unionByName(df)
-    return result
+    return union_all_by_name(counts)

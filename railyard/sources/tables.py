@@ -36,3 +36,43 @@ class Tables:
         if name not in TABLES:
             raise AttributeError(name)
         return read_table(self.spark, self.folder, name)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a completely written table (its success marker exists)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
+
+
+def read_or_fetch(spark: SparkSession, path: str, fetch) -> DataFrame:
+    """Reuse the table saved at ``path``; otherwise build it with ``fetch()``, save it, read it."""
+    if not table_exists(spark, path):
+        fetch().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def materialize(df: DataFrame, name: str, kind: str = "table", path: str | None = None) -> DataFrame:
+    """Publish a model as a catalog table (full refresh) or as a temporary view."""
+    spark = df.sparkSession
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+    elif kind == "table":
+        writer = df.write.mode("overwrite").format("parquet")
+        if path:
+            writer = writer.option("path", path)
+        writer.saveAsTable(name)
+    else:
+        raise ValueError(f"unknown materialization {kind!r}")
+    return spark.table(name)
+
+
+def union_all_by_name(frames: list[DataFrame]) -> DataFrame:
+    """Stack frames by column name, keeping duplicates and null-filling missing columns."""
+    if not frames:
+        raise ValueError("nothing to union")
+    result = frames[0]
+    for df in frames[1:]:
+        result = result.unionByName(df, allowMissingColumns=True)
+    return result

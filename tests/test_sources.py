@@ -147,3 +147,30 @@ def test_survey_ingest_rerun_replaces_one_line(spark, scratch_dir):
     first = {(r.line, r.kind): r.rows for r in survey_ingest(spark, cells, scratch_dir).collect()}
     again = {(r.line, r.kind): r.rows for r in survey_ingest(spark, cells, scratch_dir).collect()}
     assert first == again and first
+
+
+def test_read_or_fetch_reuses_saved_table(spark, scratch_dir):
+    from railyard.sources.tables import read_or_fetch
+    calls = []
+
+    def fetch():
+        calls.append(1)
+        return spark.createDataFrame([("SEM:A",)], "id string")
+
+    path = f"{scratch_dir}/lines"
+    assert read_or_fetch(spark, path, fetch).count() == 1
+    assert read_or_fetch(spark, path, fetch).count() == 1
+    assert len(calls) == 1
+
+
+def test_materialize_and_union(spark, scratch_dir):
+    from railyard.sources.tables import materialize, union_all_by_name
+    a = spark.createDataFrame([("x", 1)], "k string, v int")
+    b = spark.createDataFrame([("y",)], "k string")
+    both = union_all_by_name([a, b, a])
+    assert sorted((r.k, r.v) for r in both.collect()) == [("x", 1), ("x", 1), ("y", None)]
+    view = materialize(both, "stacked_rows", kind="view")
+    assert view.count() == 3
+    table = materialize(both, "stacked_table", path=f"{scratch_dir}/stacked")
+    assert table.count() == 3
+    assert materialize(a, "stacked_table", path=f"{scratch_dir}/stacked").count() == 1
