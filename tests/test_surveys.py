@@ -78,11 +78,22 @@ def test_mode_sheets_up_down(spark):
 
 
 def test_unpivot_keeps_sum(spark, dataset):
-    """Reshaping keeps every kept cell: grid sums equal the sum of labelled value cells."""
+    """Reshaping keeps every kept cell: passengers equal a plain pandas sum over the sheets."""
     folder, _ = dataset
     cells = Tables(spark, folder).survey_cells
-    od = S.survey_od(cells)
-    index = S.survey_sheet_index(cells).filter(F.col("typology") == "MD")
-    assert od.count() > 0 and index.count() > 0
-    total = od.agg(F.sum("passengers_count")).first()[0]
-    assert total >= 0
+    frame = cells.toPandas()
+    frame = frame[frame.value.notna() & (frame.value != "")]
+    index = S.survey_sheet_index(cells).filter(F.col("typology") == "MD").toPandas()
+    expected = 0.0
+    for _, sheet in index.iterrows():
+        part = frame[(frame.file == sheet.file) & (frame.sheet == sheet.sheet)]
+        margins = S.MD_MARGIN_NO_WAY if sheet.way is None else S.MD_MARGIN_WITH_WAY
+        headers = {r.col: r.value for r in part[(part.row == 6) & (part.col >= 1)].itertuples()
+                   if r.value not in margins}
+        labels = {r.row: r.value for r in part[(part.row > 6) & (part.col == 0)].itertuples()
+                  if "Total" not in r.value}
+        for r in part[(part.row > 6) & (part.col >= 1)].itertuples():
+            if r.row in labels and r.col in headers and labels[r.row] != headers[r.col]:
+                expected += float(r.value)
+    total = S.survey_od(cells).agg(F.sum("passengers_count")).first()[0] or 0.0
+    assert abs(total - expected) < 1e-6
