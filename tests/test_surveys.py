@@ -97,3 +97,13 @@ def test_unpivot_keeps_sum(spark, dataset):
                 expected += float(r.value)
     total = S.survey_od(cells).agg(F.sum("passengers_count")).first()[0] or 0.0
     assert abs(total - expected) < 1e-6
+
+
+def test_worked_margin_check(spark):
+    # Made-up transfer sheet: one row whose printed total is wrong, one that agrees.
+    grid = [[None]] * 4 + [["Montée par ligne amont", "1", "2", "Total général"],
+                           ["A", "3", None, "3"], ["B", "1", "1", "5"], ["Total général", "4", "1", "8"]]
+    cells = _cells(spark, {"MLIG": grid}, ["MLIG"])
+    rows = [(r.line, r.sheet, r.row, r.row_label, r.margin, r.cells_sum)
+            for r in S.survey_margin_check(cells).collect()]
+    assert rows == [("X", "MLIG", 6, "B", 5.0, 2.0)]
