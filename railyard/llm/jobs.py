@@ -6,16 +6,24 @@ digests in place of long texts, so that runs can be compared cheaply.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.llm import quality_rules
+from railyard.llm import pieces, quality_rules, secret_scan
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def tokenizer_model(folder: str | None = None) -> bytes:
+    """The SentencePiece model in ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        return f.read()
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures, failed-rule bits and the production policy's verdict for every document."""
     ledger = quality_rules.rule_ledger(read(spark, data_dir, "documents"))
@@ -23,3 +31,31 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~quality_rules.passes(quality_rules.BASE)).alias("base_failed"),
         quality_rules.passes(quality_rules.PRODUCTION).alias("kept"), "failed")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts, span digests, and how many look live or copied.
+
+    A document stands for a repository and its source for the owner.
+    """
+    found = secret_scan.scan_secrets(read(spark, data_dir, "documents"))
+    count = lambda test: F.size(F.filter("found", test)).cast("long")
+    of_kind = lambda kind: count(lambda x: x["kind"] == kind)
+    base = F.filter("found", lambda x: x["kind"].isin("assign", "access", "hex"))
+    listed = lambda spans: F.array_join(F.transform(
+        spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
+    return found.select(
+        "doc_id",
+        *[of_kind(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"),
+        count(lambda x: x["live"]).alias("n_live"), count(lambda x: ~x["live"]).alias("n_copied"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded to SentencePiece ids and decoded again, as digests."""
+    model = tokenizer_model()
+    tokens = pieces.encode(read(spark, data_dir, "documents").select("doc_id", "text"), model)
+    return pieces.decode(tokens.drop("text"), model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
