@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -67,9 +66,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one job run, inside the shared checkpoint folder."""
+    """Path of a fresh folder for one job run, inside the shared checkpoint folder; writers create it."""
     base = ensure_checkpoint_dir(spark)
-    path = f"{base.rstrip('/')}/railyard/{job}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{base.rstrip('/')}/railyard/{job}-{uuid.uuid4().hex[:12]}"
