@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.llm import pieces, quality_rules, secret_scan
+from railyard.llm import near_duplicates, pieces, quality_rules, secret_scan
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -59,3 +59,9 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-identical documents that each document belongs to."""
+    return near_duplicates.near_duplicates(read(spark, data_dir, "documents")).select(
+        "doc_id", "n_shingles", "component_id", "kept")
