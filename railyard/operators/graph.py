@@ -7,13 +7,15 @@ stays short, and only a count of changed labels reaches the driver.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railyard.session import ensure_checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has column ``node``; ``edges`` has ``src, dst`` (undirected).
@@ -26,7 +28,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
              .unionByName(edges.select(F.col("dst").alias("node"), F.col("src").alias("nbr")))
              .filter(F.col("node") != F.col("nbr")).distinct().checkpoint())
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:  # ends: labels only fall
         offered = links.join(labels.withColumnRenamed("node", "nbr"), "nbr").select("node", "label")
         best = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
         jumps = best.select(F.col("node").alias("label"), F.col("label").alias("_next"))
@@ -38,10 +40,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = new
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
-def hops_from(origin: str, membership: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def hops_from(origin: str, membership: DataFrame) -> DataFrame:
     """Fewest groups needed to chain from ``origin`` to each member.
 
     ``membership`` has ``group, member`` rows (a line and a cluster it
@@ -55,7 +56,7 @@ def hops_from(origin: str, membership: DataFrame, max_rounds: int = 1000) -> Dat
                .withColumn("hops", F.lit(0))).checkpoint()
     frontier = reached
     used = pairs.filter(F.lit(False)).select("group")
-    for level in range(1, max_rounds + 1):
+    for level in count(1):  # ends: the reached set only grows
         groups = (pairs.join(frontier.select("member"), "member").select("group").distinct()
                   .join(used, "group", "left_anti")).checkpoint()
         if groups.limit(1).count() == 0:
@@ -68,4 +69,3 @@ def hops_from(origin: str, membership: DataFrame, max_rounds: int = 1000) -> Dat
             return reached
         reached = reached.unionByName(fresh).checkpoint()
         frontier = fresh
-    raise RuntimeError(f"search did not finish within {max_rounds} rounds")
