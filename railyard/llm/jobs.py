@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.llm import near_duplicates, pieces, quality_rules, secret_scan
+from railyard.llm import near_duplicates, pieces, quality_rules, secret_scan, site_lines
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -65,3 +65,9 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-identical documents that each document belongs to."""
     return near_duplicates.near_duplicates(read(spark, data_dir, "documents")).select(
         "doc_id", "n_shingles", "component_id", "kept")
+
+
+def document_site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that most pages of its source carry."""
+    pages = read(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return site_lines.drop_site_lines(pages).select("doc_id", "source", "site_lines.*", "text")
