@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.llm import near_duplicates, pieces, quality_rules, secret_scan, site_lines
+from railyard.llm import near_duplicates, phrase_index, pieces, quality_rules, secret_scan, site_lines
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -71,3 +71,12 @@ def document_site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that most pages of its source carry."""
     pages = read(spark, data_dir, "documents").select("doc_id", "source", "text")
     return site_lines.drop_site_lines(pages).select("doc_id", "source", "site_lines.*", "text")
+
+
+def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark passages in every document."""
+    found = phrase_index.contamination(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near_items"))
