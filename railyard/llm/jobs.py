@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.llm import near_duplicates, phrase_index, pieces, quality_rules, secret_scan, site_lines
+from railyard.llm import language_filters, near_duplicates, phrase_index, pieces, quality_rules, secret_scan, site_lines
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -80,3 +80,15 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
         F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def fitted_languages(docs: DataFrame) -> language_filters.Filters:
+    """Filters learned from the documents that are not held out."""
+    return language_filters.fit(docs.where("doc_id is not null").where(~language_filters.held_out()))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; held-out ones show how good the filters are."""
+    docs = read(spark, data_dir, "documents")
+    return language_filters.predict(docs.select("doc_id", "text"), fitted_languages(docs)).select(
+        "doc_id", language_filters.held_out().alias("held_out"), "lang_pred", "score")
