@@ -37,7 +37,9 @@ BUCKETS = 128
 MANTISSA_BITS = 10
 #: 25 bands of 5 registers: texts at a similarity of 0.85 share no band once in two million pairs.
 BANDS, BAND_SIZE = 25, 5
-BLOCK = 96
+#: Classes per block. A task holds two blocks, some 5 MB of shingles; a class of a group
+#: with more blocks is sent to a task for each other block, so larger blocks copy less.
+BLOCK = 400
 
 _ODD = np.random.default_rng(7).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 # For each bucket, the order in which it borrows from others when it is empty.
@@ -239,9 +241,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     pivots = (keyed.groupBy("band").agg(F.min("class").alias("pivot"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
     members = stored(keyed.join(pivots, "band").select("pivot", "class").distinct(), "members")
-    blocks = members.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    # Only groups of several blocks are listed: at most one row per BLOCK members.
+    large = stored(members.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+                   .where("blocks > 1"), "large-groups")
     own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
-    spread = (members.join(blocks, "pivot")
+    spread = (members.join(large, "pivot", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
               .withColumn("own", own)
               .withColumn("other", F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
                   F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: b != F.col("own")))))
