@@ -7,11 +7,12 @@ digests in place of long texts, so that runs can be compared cheaply.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.llm import language_filters, near_duplicates, phrase_index, pieces, quality_rules, secret_scan, site_lines
+from railyard.llm import language_filters, near_duplicates, phrase_index, pieces, quality_rules, secret_scan, site_lines, surrogates
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -92,3 +93,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents")
     return language_filters.predict(docs.select("doc_id", "text"), fitted_languages(docs)).select(
         "doc_id", language_filters.held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_surrogates(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced.
+
+    Runs with the same ``key`` give the same surrogates; without one, a key that is
+    forgotten with the run is drawn, so nothing can be traced back.
+    """
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, key or secrets.token_hex(32)).select("doc_id", "replaced.*", "text")
