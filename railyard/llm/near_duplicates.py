@@ -277,3 +277,22 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
         "text_key",
         (F.col("chosen").isNull() | (F.col("id").eqNullSafe(F.col("chosen.id"))
                                      & (F.col("text_key") == F.col("chosen.text_key")))).alias("chosen"))
+
+
+def deduplicate(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of near-identical texts: that with the smallest id.
+
+    Rows that repeat an id and its text count as copies. Texts without words all stay.
+    """
+    found = stored(near_duplicates(docs, percent, id_col, text_col), "near-duplicates").withColumnRenamed(id_col, "id")
+    dropped = found.where(~F.col("chosen")).select("id", "text_key").distinct()
+    repeated = stored(found.where("chosen and n_shingles > 0").groupBy("id", "text_key").agg(F.count("*").alias("n"))
+                      .where("n > 1").drop("n"), "repeated-rows")
+
+    def among(keys: DataFrame, how: str) -> DataFrame:
+        return docs.join(keys, docs[id_col].eqNullSafe(keys["id"]) & (F.xxhash64(docs[text_col]) == keys["text_key"]), how)
+
+    if repeated.isEmpty():
+        return among(stored(dropped, "dropped"), "left_anti")
+    return among(stored(dropped.union(repeated), "dropped"), "left_anti").union(
+        among(repeated, "left_semi").dropDuplicates([id_col, text_col]))

@@ -226,3 +226,13 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
         F.col("place.id").alias(id_col), F.col("place.n_words").alias("n_words"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", none).alias("items"), F.coalesce("near_items", none).alias("near_items"))
+
+
+def decontaminate(docs: DataFrame, items: DataFrame, text_col: str = "text", item_col: str = "item_id",
+                  item_text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows whose text holds a phrase of ``items``."""
+    index = build_index(docs.select(F.xxhash64(text_col).alias("key"), text_col), "key", text_col)
+    found = find_passages(index, items, item_col, item_text_col).where("kind = 'phrase'").select("segment", "doc").distinct()
+    places = index.select("segment", F.posexplode("ids").alias("doc", "text_key"))
+    held = stored(places.join(found, ["segment", "doc"]).select("text_key").distinct(), "contaminated")
+    return docs.join(held, F.xxhash64(docs[text_col]) == held["text_key"], "left_anti")
