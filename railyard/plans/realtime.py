@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railyard.functions.payloads import is_complete_json_array
+from railyard.functions.payloads import array_items, is_complete_json_array
 from railyard.operators.latest import latest_per_key, merge_latest
-from railyard.sources.schemas import STOPTIME_PAYLOAD
+from railyard.sources.schemas import STOPTIME_RECORD, STOPTIME_TIME
 
 PREDICTION_COLUMNS = [
     "call_timestamp", "cluster_id", "pattern_id", "pattern_desc", "pattern_dir",
@@ -35,37 +35,49 @@ def usable(responses: DataFrame) -> Column:
     return (F.col("status") == 200) & is_complete_json_array(F.col("body"))
 
 
-def flatten_predictions(responses: DataFrame) -> DataFrame:
-    """One row per (response, pattern, predicted call) of usable responses, no dedup."""
+def flatten_predictions(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (response, pattern, predicted call) of usable responses, no dedup.
+
+    ``keep`` names response columns to carry along in front.
+    """
+    keep = (*keep, "call_timestamp", "cluster_id")
     patterns = (responses.filter(usable(responses))
-                .select("call_timestamp", "cluster_id",
-                        F.explode(F.from_json("body", STOPTIME_PAYLOAD)).alias("p")))
+                .select(*keep, F.explode(array_items(F.col("body"))).alias("item"))
+                .select(*keep, F.from_json("item", STOPTIME_RECORD).alias("p")))
     calls = patterns.select(
-        "call_timestamp", "cluster_id",
+        *keep,
         F.col("p.pattern.id").alias("pattern_id"),
         F.col("p.pattern.desc").alias("pattern_desc"),
         F.col("p.pattern.dir").alias("pattern_dir"),
         F.col("p.pattern.lastStop").alias("pattern_last_stop"),
-        F.explode(F.col("p.times")).alias("t"))
-    return calls.select(
-        *[c for c in PREDICTION_COLUMNS[:6]],
-        *[F.col(f"t.{src}").alias(dst) for src, dst in _TIME_FIELDS])
+        F.explode(F.col("p.times")).alias("call"))
+    named = ("pattern_id", "pattern_desc", "pattern_dir", "pattern_last_stop")
+    return calls.select(*keep, *named, F.from_json("call", STOPTIME_TIME).alias("t")).select(
+        *keep, *named, *[F.col(f"t.{src}").alias(dst) for src, dst in _TIME_FIELDS])
+
+
+def landed_once(responses: DataFrame, *columns: str) -> DataFrame:
+    """Usable responses, copies counted once; only their rows are shuffled."""
+    return (responses.filter(usable(responses))
+            .select("response_id", "call_timestamp", "cluster_id", "status", "body", *columns)
+            .dropDuplicates(["response_id"]))
 
 
 def ingest_realtime(responses: DataFrame) -> DataFrame:
     """Predictions history: landed responses flattened, each response counted once."""
-    landed = (responses.filter(usable(responses))
-              .select("response_id", "call_timestamp", "cluster_id", "status", "body")
-              .dropDuplicates(["response_id"]))
-    return flatten_predictions(landed)
+    return flatten_predictions(landed_once(responses))
+
+
+def fetch_error() -> Column:
+    """What is wrong with a response: its status, or a body that is not one JSON array; else null."""
+    return (F.when(F.col("status") != 200, F.lit("http_status"))
+            .when(~is_complete_json_array(F.col("body")), F.lit("bad_body")))
 
 
 def realtime_fetch_errors(responses: DataFrame) -> DataFrame:
     """Failed requests: a non-200 status, or a 200 whose body is not one JSON array."""
-    error = (F.when(F.col("status") != 200, F.lit("http_status"))
-             .when(~is_complete_json_array(F.col("body")), F.lit("bad_body")))
     return (responses.select("response_id", "call_timestamp", "cluster_id", "status",
-                             error.alias("error"))
+                             fetch_error().alias("error"))
             .filter(F.col("error").isNotNull())
             .dropDuplicates(["response_id"]))
 

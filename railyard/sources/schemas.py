@@ -36,6 +36,8 @@ STOP_TIMES = _struct(("trip_id", S), ("arrival_time", S), ("departure_time", S),
 CALENDAR_DATES = _struct(("service_id", S), ("date", I), ("exception_type", I))
 STOPTIME_RESPONSES = _struct(("response_id", L), ("call_timestamp", TS_NTZ),
                              ("cluster_id", S), ("status", I), ("body", S))
+POLL_RESPONSES = _struct(("response_id", L), ("poll_id", L), ("call_timestamp", TS_NTZ),
+                         ("cluster_id", S), ("status", I), ("body", S))
 SURVEY_CELLS = _struct(("file", S), ("sheet", S), ("row", I), ("col", I), ("value", S))
 
 TABLES: dict[str, T.StructType] = {
@@ -49,6 +51,7 @@ TABLES: dict[str, T.StructType] = {
     "stop_times": STOP_TIMES,
     "calendar_dates": CALENDAR_DATES,
     "stoptime_responses": STOPTIME_RESPONSES,
+    "poll_responses": POLL_RESPONSES,
     "survey_cells": SURVEY_CELLS,
 }
 
@@ -68,10 +71,11 @@ STOPTIME_TIME = _struct(
     ("departureDelay", I), ("timepoint", B), ("realtime", B), ("realtimeState", S),
     ("serviceDay", L), ("tripId", S), ("headsign", S))
 STOPTIME_PATTERN = _struct(("id", S), ("desc", S), ("dir", I), ("lastStop", S))
-STOPTIME_PAYLOAD = T.ArrayType(T.StructType([
+# Calls stay text here and are read one by one.
+STOPTIME_RECORD = T.StructType([
     T.StructField("pattern", STOPTIME_PATTERN),
-    T.StructField("times", T.ArrayType(STOPTIME_TIME)),
-]))
+    T.StructField("times", T.ArrayType(S)),
+])
 
 # Records of the referential feeds, as the routes, clusters, stops and cities
 # endpoints spell them.
