@@ -1,17 +1,14 @@
 """Structured Streaming jobs over landed live stop-time responses.
 
-Landed responses are read as a file stream with their declared schema.  A
-response landed twice carries the same ``response_id``; copies are dropped by
-Spark's streaming deduplication, whose state lives in the query checkpoint.
-By default that state keeps every id seen (eight bytes a response, held in
-the RocksDB state store), so the result never depends on how late a copy
-lands or how rows are cut into micro-batches.  ``late_tolerance`` (for
-example ``"2 days"``) bounds the state instead: ids then expire once the poll
-time falls behind the watermark, and rows later than that are dropped.
-
-Every sink is written per micro-batch under that batch's id, so a batch
-replayed after a restart overwrites its own output: no row is lost or
-applied twice.
+Landed responses are read as a file stream with their declared schema. A response can
+land twice, in different batches; copies are equal, so they share a poll date. The ids
+landed so far are kept in a table by poll date, and a batch looks up only the dates it
+holds. So each response counts once however late its copy lands, and nothing that the
+stream holds in memory grows with its age.
+
+Every sink is written per micro-batch under that batch's id, so a batch replayed after
+a restart overwrites its own output: no row is lost or applied twice. Output belongs to
+the checkpoint that wrote it; another checkpoint over it is refused.
 """
 
 from __future__ import annotations
@@ -24,9 +21,6 @@ from railyard.plans import realtime
 from railyard.sources.schemas import STOPTIME_RESPONSES
 from railyard.streaming import versioned
 
-DEFAULT_LATE_TOLERANCE: str | None = None
-
-
 def read_responses(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
                    ) -> DataFrame:
     """Landed responses under ``path`` (a folder or file glob) as a stream."""
@@ -36,15 +30,28 @@ def read_responses(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def deduplicated(responses: DataFrame, late_tolerance: str | None = DEFAULT_LATE_TOLERANCE
-                 ) -> DataFrame:
-    """Drop copies of a response across micro-batches (within ``late_tolerance`` if set)."""
-    if late_tolerance is None:
-        return responses.dropDuplicates(["response_id"])
-    return (responses.withColumn("_event_time", F.col("call_timestamp").cast("timestamp"))
-            .withWatermark("_event_time", late_tolerance)
-            .dropDuplicatesWithinWatermark(["response_id"])
-            .drop("_event_time"))
+_IDS = "response_id long, poll_date date, batch_id long"
+
+
+def first_landed(batch: DataFrame, batch_id: int, ids_path: str) -> DataFrame:
+    """Rows of the batch whose response no earlier batch held, each response once.
+
+    The ids are noted under this batch, and only those of earlier batches are looked up,
+    so that a replay gives the same rows.
+    """
+    spark = batch.sparkSession
+    dated = batch.dropDuplicates(["response_id"]).withColumn(
+        "poll_date", F.coalesce(F.to_date("call_timestamp"), F.lit("1970-01-01").cast("date")))
+    folders = [f"{ids_path.rstrip('/')}/poll_date={r.poll_date}" for r in dated.select("poll_date").distinct().collect()]
+    folders = [f for f in folders if versioned.exists(spark, f)]
+    if folders:
+        earlier = (spark.read.schema(_IDS).option("basePath", ids_path).parquet(*folders)
+                   .where(F.col("batch_id") < batch_id).select("response_id"))
+        dated = dated.join(earlier, "response_id", "left_anti")
+    (dated.select("response_id", "poll_date", F.lit(batch_id).cast("long").alias("batch_id"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("poll_date", "batch_id").parquet(ids_path))
+    return dated.select(*batch.columns)
 
 
 def _batch_path(path: str, batch_id: int) -> str:
@@ -59,14 +66,16 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 def start_poll_stream(responses: DataFrame, history_path: str, errors_path: str,
                       checkpoint: str, jdbc_url: str | None = None,
                       jdbc_table: str = "stops_realtime", jdbc_properties: dict | None = None,
-                      late_tolerance: str | None = DEFAULT_LATE_TOLERANCE, trigger: dict | None = None):
+                      trigger: dict | None = None):
     """Flatten landed responses into the predictions history as they arrive.
 
     Side output: failed requests go to ``errors_path``.  When ``jdbc_url`` is
     given, each batch is also appended to a database table.
     """
+    versioned.claim(responses.sparkSession, history_path, checkpoint)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = first_landed(batch, batch_id, f"{history_path.rstrip('/')}-ids").persist()
         realtime.flatten_predictions(batch).write.mode("overwrite").parquet(
             _batch_path(history_path, batch_id))
         realtime.realtime_fetch_errors(batch).write.mode("overwrite").parquet(
@@ -76,7 +85,7 @@ def start_poll_stream(responses: DataFrame, history_path: str, errors_path: str,
              .jdbc(jdbc_url, jdbc_table, mode="append", properties=jdbc_properties or {}))
         batch.unpersist()
 
-    return (deduplicated(responses, late_tolerance).writeStream
+    return (responses.writeStream
             .foreachBatch(write_batch).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
@@ -104,6 +113,23 @@ CURRENT_STATE_SCHEMA = T.StructType(sorted(
     CURRENT_STATE_SCHEMA.fields, key=lambda f: realtime.CURRENT_STATE_COLUMNS.index(f.name)))
 
 
+def _update(rows: DataFrame, part: Column, path: str, version: int, schema: T.StructType, merge) -> None:
+    """Merge ``rows`` into the parts of the table at ``path`` that they touch, as ``version``."""
+    rows = rows.withColumn(versioned.PART, part.cast("string")).persist()
+    touched = [r[0] for r in rows.select(versioned.PART).distinct().collect()]
+    if touched:
+        state = versioned.read_latest(rows.sparkSession, path, schema, before=version, parts=touched)
+        merged = merge(state, rows.drop(versioned.PART)).select(*schema.fieldNames())
+        versioned.write_version(merged.withColumn(versioned.PART, part.cast("string")), path, version)
+    rows.unpersist()
+
+
+def update_current_state(predictions: DataFrame, state_path: str, version: int) -> None:
+    """Upsert predictions into the current-state table, which is kept by service day."""
+    _update(realtime.state_candidates(predictions), F.col("service_day"), state_path, version,
+            CURRENT_STATE_SCHEMA, realtime.merge_current_state)
+
+
 def start_current_state_stream(responses: DataFrame, state_path: str, checkpoint: str,
                                trigger: dict | None = None):
     """Upsert each micro-batch's predictions into the versioned current-state table.
@@ -111,11 +137,13 @@ def start_current_state_stream(responses: DataFrame, state_path: str, checkpoint
     Latest-wins merging is idempotent, so copies of a response need no
     deduplication here and late older predictions never replace newer ones.
     """
+    versioned.claim(responses.sparkSession, state_path, checkpoint)
+    made: set[int] = set()
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        state = versioned.read_latest(spark, state_path, CURRENT_STATE_SCHEMA, before=batch_id)
-        merged = realtime.merge_current_state(state, realtime.flatten_predictions(batch))
-        versioned.write_version(merged.select(*realtime.CURRENT_STATE_COLUMNS), state_path, batch_id)
+        update_current_state(realtime.flatten_predictions(batch), state_path, batch_id)
+        versioned.drop_superseded(batch.sparkSession, state_path, batch_id, made)
+        made.add(batch_id)
 
     return (responses.writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint)
@@ -167,17 +195,24 @@ def delay_windows(partials: DataFrame) -> DataFrame:
         "max_arrival_delay")
 
 
+def update_windows(partials: DataFrame, windows_path: str, version: int) -> None:
+    """Add partial aggregates to the windows table, which is kept by date."""
+    _update(partials, F.to_date("window_start"), windows_path, version, WINDOW_PARTIALS, merge_partials)
+
+
 def start_delay_windows_stream(responses: DataFrame, windows_path: str, checkpoint: str,
-                               late_tolerance: str | None = DEFAULT_LATE_TOLERANCE,
                                trigger: dict | None = None):
     """Half-hour delay summary per cluster, updated as responses land (late ones included)."""
+    versioned.claim(responses.sparkSession, windows_path, checkpoint)
+    made: set[int] = set()
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        state = versioned.read_latest(spark, windows_path, WINDOW_PARTIALS, before=batch_id)
-        merged = merge_partials(state, window_partials(realtime.flatten_predictions(batch)))
-        versioned.write_version(merged, windows_path, batch_id)
+        fresh = first_landed(batch, batch_id, f"{windows_path.rstrip('/')}-ids")
+        update_windows(window_partials(realtime.flatten_predictions(fresh)), windows_path, batch_id)
+        versioned.drop_superseded(batch.sparkSession, windows_path, batch_id, made)
+        made.add(batch_id)
 
-    return (deduplicated(responses, late_tolerance).writeStream.foreachBatch(write_batch)
+    return (responses.writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 

@@ -1,18 +1,19 @@
-"""A table rewritten once per micro-batch, kept as numbered versions.
+"""A keyed table that micro-batches update, kept as numbered versions of its parts.
 
-Batch ``n`` writes version ``n`` by merging its rows into the newest version
-below ``n``.  A replayed batch rewrites the same version from the same input,
-so a restart after a failure neither loses nor double-applies rows.  Readers
-take the newest complete version.  Versions live on the shared filesystem
-through Spark's Hadoop file system API.
+Batch ``n`` rewrites the parts (days) that its rows touch, under version ``n``; other
+parts stay as they are. A part is read from its newest version. A replayed batch reads
+the versions below its own and rewrites the same folder, so a restart neither loses nor
+doubles rows. Files are reached through Spark's Hadoop file system API.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-_PREFIX = "v="
+PART = "part"
+_VERSION = "v="
 _WIDTH = 12
+_OWNER = "_checkpoint"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -21,31 +22,80 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def _children(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    fs, hpath, _ = _fs(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return sorted(n for n in names if n.startswith(prefix) and not n.startswith(("_", ".")))
+
+
+def claim(spark: SparkSession, path: str, checkpoint: str) -> None:
+    """Tie the output at ``path`` to one checkpoint; raise if it belongs to another.
+
+    Batch numbers restart with a new checkpoint. Over existing output they would replace
+    rows of the old run and miss others, so that needs a new output path.
+    """
+    fs, hpath, jvm = _fs(spark, path)
+    marker = jvm.org.apache.hadoop.fs.Path(hpath, _OWNER)
+    owner = None
+    if fs.exists(marker):
+        stream = fs.open(marker)
+        owner = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+    if _children(spark, path) and (owner != checkpoint or not exists(spark, f"{checkpoint}/metadata")):
+        raise ValueError(f"{path} holds the output of another run's checkpoint ({owner}); start {checkpoint} over a new path")
+    stream = fs.create(marker, True)
+    stream.write(bytearray(checkpoint, "utf-8"))
+    stream.close()
+
+
 def versions(spark: SparkSession, path: str) -> list[int]:
     """Complete versions (those with a success marker), ascending."""
-    fs, root, jvm = _fs(spark, path)
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith(_PREFIX) and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name[len(_PREFIX):]))
-    return sorted(found)
+    return [int(n[len(_VERSION):]) for n in _children(spark, path, _VERSION)
+            if exists(spark, f"{path.rstrip('/')}/{n}/_SUCCESS")]
 
 
 def version_path(path: str, version: int) -> str:
-    return f"{path.rstrip('/')}/{_PREFIX}{version:0{_WIDTH}d}"
+    return f"{path.rstrip('/')}/{_VERSION}{version:0{_WIDTH}d}"
+
+
+def _parts(spark: SparkSession, path: str, before: int | None) -> dict[str, list[str]]:
+    """Folders of each part's versions (below ``before`` if given), newest first."""
+    found: dict[str, list[str]] = {}
+    for version in reversed(versions(spark, path)):
+        if before is None or version < before:
+            for name in _children(spark, version_path(path, version), f"{PART}="):
+                found.setdefault(name[len(PART) + 1:], []).append(f"{version_path(path, version)}/{name}")
+    return found
 
 
-def read_latest(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame:
-    """The newest complete version (below ``before`` if given), or an empty table."""
-    found = [v for v in versions(spark, path) if before is None or v < before]
-    if not found:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(path, found[-1]))
+def read_latest(spark: SparkSession, path: str, schema, before: int | None = None,
+                parts: list[str] | None = None) -> DataFrame:
+    """The newest version of each part (of those named in ``parts`` if given), or an empty table."""
+    held = _parts(spark, path, before)
+    folders = [f[0] for part, f in held.items() if parts is None or part in parts]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def write_version(df: DataFrame, path: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(version_path(path, version))
+    """Write the rows of the touched parts; ``df`` names each row's part in ``part``."""
+    # The whole version is replaced, which also leaves the success marker that readers look for.
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PART).parquet(
+        version_path(path, version))
+
+
+def drop_superseded(spark: SparkSession, path: str, before: int, made: set[int]) -> None:
+    """Delete part folders that neither readers nor a replay of batch ``before`` need.
+
+    Only versions in ``made``, those that this run wrote, are touched.
+    """
+    own = {version_path(path, v) for v in made}
+    for folders in _parts(spark, path, before).values():
+        for folder in folders[1:]:
+            if folder.rsplit("/", 1)[0] in own:
+                fs, hpath, _ = _fs(spark, folder)
+                fs.delete(hpath, True)
