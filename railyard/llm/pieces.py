@@ -15,6 +15,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -111,7 +112,11 @@ def decode(tokens: DataFrame, model: bytes, ids_col: str = "ids", text_col: str
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                lists = [x or [] for x in part.column(ids_col).to_pylist()]
-                yield with_columns(part, **{text_col: pa.array([sp.decode(x) if x else "" for x in lists], pa.string())})
+                lists = part.column(ids_col)
+                ids = lists.flatten().to_numpy()
+                ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+                parts = np.split(ids, ends[:-1]) if len(ends) else []
+                yield with_columns(part, **{text_col: pa.array(
+                    [sp.decode(x.tolist()) if len(x) else "" for x in parts], pa.string())})
 
     return tokens.mapInArrow(run, schema_with(tokens.schema, **{text_col: T.StringType()}))
