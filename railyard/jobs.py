@@ -7,12 +7,17 @@ folder inside the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from railyard.operators.quality import key_tests
-from railyard.plans import (calendar, geography, network, occupancy, realtime, services,
+from railyard.plans import (calendar, geography, network, occupancy, publish, realtime, services,
                             surveys, topology, trips, warehouse)
+from railyard.plans.live_poll import live_poll as run_live_poll
 from railyard.session import run_folder
+from railyard.sources import csv_io, feeds
+from railyard.sources.feeds import HttpFeed
 from railyard.sources.tables import Tables
 from railyard.streaming import realtime as streams
 from railyard.streaming import versioned
@@ -41,8 +46,10 @@ def stop_sequence_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stop_times_clock_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visits with malformed, missing or reversed clocks, with the reason."""
-    return trips.stop_times_clock_check(Tables(spark, data_dir).stop_times)
+    """Write valid visits to a clean table and the others, with the reason, to quarantine; return the latter."""
+    out = run_folder(spark, "stop_times_clock_check")
+    publish.write_clock_check(Tables(spark, data_dir).stop_times, f"{out}/clean", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def stop_dwell_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,9 +140,11 @@ def fact_relation_stop_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_stop_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stops the hierarchy drops because their commune is unknown."""
+    """Write the stops that the hierarchy drops because their commune is unknown, and return them."""
     t = Tables(spark, data_dir)
-    return network.unmatched_stop_cities(t.line_stops, t.cities)
+    out = run_folder(spark, "unmatched_stop_cities")
+    publish.write_unmatched_stop_cities(t.line_stops, t.cities, f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def stop_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,6 +377,33 @@ def survey_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
                                    run_folder(spark, "survey_ingest"))
 
 
+def survey_ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest every survey workbook (.xlsx) below a folder into the three passenger tables."""
+    return warehouse.survey_ingest_workbooks(spark, data_dir, run_folder(spark, "survey_ingest"))
+
+
+def seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a folder of CSV exports, <table>.csv each, as raw tables."""
+    return csv_io.seed_load(spark, data_dir, run_folder(spark, "seed_load"))
+
+
+def _feed(spark: SparkSession) -> HttpFeed:
+    return HttpFeed(spark.conf.get("spark.railyard.feedUrl"))
+
+
+def refresh_referentials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch lines, clusters, stops, cities and occupancy from spark.railyard.feedUrl and write them to a folder."""
+    return feeds.refresh_referentials(spark, _feed(spark), data_dir)
+
+
+def live_poll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poll spark.railyard.feedUrl once for every cluster; append to the history below the folder."""
+    now = datetime.now()
+    polls = spark.createDataFrame([(int(now.timestamp()),)], "poll_id long")
+    return run_live_poll(spark, _feed(spark), Tables(spark, data_dir).line_clusters, polls, f"{data_dir}/live_poll",
+                         f"{now:%Y%m%dT%H%M%S}")
+
+
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full warehouse run: staging, dimensions, facts and key tests, written from scratch."""
     return warehouse.warehouse_build(spark, data_dir, run_folder(spark, "warehouse_build"))

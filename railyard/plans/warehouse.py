@@ -6,12 +6,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from railyard.functions.distance import register_distance_function
+from railyard.functions.ids import file_stem
 from railyard.operators.quality import key_tests
 from railyard.plans import calendar, network, services, surveys, trips
 from railyard.sources.csv_io import write_partitioned
-from railyard.sources.tables import Tables, union_all_by_name
+from railyard.sources.schemas import SURVEY_CELLS
+from railyard.sources.tables import Tables, path_exists, union_all_by_name
+from railyard.sources.workbooks import read_workbooks
 
 
 def _count(spark: SparkSession, path: str, label_col: str, label: str) -> DataFrame:
@@ -23,28 +27,56 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return union_all_by_name(frames)
 
 
-SURVEY_KINDS = ["od", "line_transfers", "mode_transfers"]
+def read_survey(spark: SparkSession, out_dir: str, kind: str, schema: StructType) -> DataFrame:
+    """One of the written passenger tables; ``line`` stays text."""
+    return (spark.read.schema(schema).parquet(f"{out_dir.rstrip('/')}/{kind}")
+            .where(F.col("passengers_count").isNotNull()))
+
+
+def _emptied_lines(spark: SparkSession, df: DataFrame, lines: DataFrame, out_dir: str, kind: str) -> DataFrame:
+    """Lines that had rows of this kind and now have none.
+
+    One row of nulls takes the place of a line's old rows; ``read_survey`` leaves it out.
+    """
+    old = read_survey(spark, out_dir, kind, df.schema).select("line").distinct()
+    return lines.join(old, "line", "left_semi").join(df.select("line").distinct(), "line", "left_anti")
 
 
 def survey_ingest(spark: SparkSession, cells: DataFrame, out_dir: str) -> DataFrame:
     """Write the three passenger tables partitioned by line; summarise per line and kind.
 
-    Each table is written with dynamic partition overwrite, so ingesting one
-    line's workbook again replaces only that line's rows.  A listed sheet
-    missing from its workbook raises.
+    Ingesting a line's workbook again replaces that line's rows of every kind and no
+    other line's. A listed sheet missing from its workbook raises.
     """
     catalogue = surveys.sheet_catalogue(cells)
     tables = {"od": surveys.survey_od(cells, catalogue),
               "line_transfers": surveys.survey_line_transfers(cells, catalogue),
               "mode_transfers": surveys.survey_mode_transfers(cells, catalogue)}
-    out = out_dir.rstrip("/")
+    lines = cells.select(file_stem(F.col("file")).alias("line")).distinct()
+    counts = []
     for kind, df in tables.items():
-        write_partitioned(df, f"{out}/{kind}", "line")
-    return _union([
-        spark.read.parquet(f"{out}/{kind}").groupBy("line")
-        .agg(F.count("*").alias("rows"), F.sum("passengers_count").alias("passengers"))
-        .select("line", F.lit(kind).alias("kind"), "rows", "passengers")
-        for kind in SURVEY_KINDS])
+        path = f"{out_dir.rstrip('/')}/{kind}"
+        if path_exists(spark, path):
+            # A few names at most; read before the write replaces what they are found in.
+            emptied = [r.line for r in _emptied_lines(spark, df, lines, out_dir, kind).collect()]
+            df = df.unionByName(spark.createDataFrame([(line,) for line in emptied], "line string"),
+                                allowMissingColumns=True)
+        write_partitioned(df, path, "line")
+        if path_exists(spark, path):
+            counts.append(read_survey(spark, out_dir, kind, df.schema).groupBy("line").agg(
+                F.count("*").alias("rows"), F.sum("passengers_count").alias("passengers"))
+                .select("line", F.lit(kind).alias("kind"), "rows", "passengers"))
+    return _union(counts)
+
+
+def survey_ingest_workbooks(spark: SparkSession, folder: str, out_dir: str, lines: list[str] | None = None) -> DataFrame:
+    """``survey_ingest`` from the workbooks in ``folder``; one that is missing for a line of ``lines`` raises.
+
+    The decoded cells are written once, since every sheet is read several times.
+    """
+    path = f"{out_dir.rstrip('/')}/cells"
+    read_workbooks(spark, folder, lines).write.mode("overwrite").parquet(path)
+    return survey_ingest(spark, spark.read.schema(SURVEY_CELLS).parquet(path), out_dir)
 
 
 WAREHOUSE_MODELS = ["stg_stop_hierarchy", "stg_trip_indic", "dim_stop", "dim_cluster", "dim_line",

@@ -12,7 +12,14 @@ from railyard.sources.tables import lower_names, union_all_by_name
 SEED_TABLES = ["feed_lines", "line_stops", "line_clusters", "cities", "gtfs_stops",
                "stop_times", "trips", "calendar_dates"]
 
-_CSV = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"'}
+#: Tables of ids, clocks and numbers only. No value spans lines, so their files can be read in pieces.
+ONE_LINE_TABLES = {"stop_times", "calendar_dates"}
+
+# Blanks are part of a text. An unquoted empty field is null, a quoted one is empty text.
+_CSV = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Stands for empty text between the CSV reader, which would make it null, and the result.
+_EMPTY = "\ue000"
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -25,11 +32,16 @@ def append_csv(df: DataFrame, path: str) -> None:
     write_csv(df, path, mode="append")
 
 
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read headered CSV with a declared schema; a header that disagrees fails the read."""
-    return (spark.read.options(**_CSV).option("multiLine", "true")
-            .option("enforceSchema", "false").option("mode", "FAILFAST")
-            .schema(schema).csv(path))
+def read_csv(spark: SparkSession, path: str, schema, multi_line: bool = True) -> DataFrame:
+    """Read headered CSV with a declared schema; a header that disagrees fails the read.
+
+    With ``multi_line`` texts may hold line breaks, and each file is one task.
+    """
+    held = (spark.read.options(**_CSV).option("multiLine", str(multi_line).lower()).option("emptyValue", _EMPTY)
+            .option("enforceSchema", "false").option("mode", "FAILFAST").schema(schema).csv(path))
+    return held.select(*[
+        F.when(F.col(c) == _EMPTY, F.lit("")).otherwise(F.col(c)).alias(c) if kind == "string" else F.col(c)
+        for c, kind in held.dtypes])
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
@@ -38,8 +50,12 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = N
 
 
 def write_partitioned(df: DataFrame, path: str, column: str = "line") -> None:
-    """Overwrite only the partitions present in ``df``: a rerun for one line replaces that line."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Overwrite only the partitions present in ``df``: a rerun for one line replaces that line.
+
+    Rows of a partition are brought together first (a very large one is split), so that
+    few files are written.
+    """
+    (df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
 
 
@@ -52,7 +68,8 @@ def seed_load(spark: SparkSession, folder: str, out_dir: str,
     """
     counts = []
     for name in tables or SEED_TABLES:
-        raw = lower_names(read_csv(spark, f"{folder.rstrip('/')}/{name}.csv", TABLES[name]))
+        raw = lower_names(read_csv(spark, f"{folder.rstrip('/')}/{name}.csv", TABLES[name],
+                                   multi_line=name not in ONE_LINE_TABLES))
         target = f"{out_dir.rstrip('/')}/{name}"
         raw.write.mode("overwrite").parquet(target)
         counts.append(spark.read.parquet(target).groupBy()

@@ -38,12 +38,14 @@ class Tables:
         return read_table(self.spark, self.folder, name)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a completely written table (its success marker exists)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
 def read_or_fetch(spark: SparkSession, path: str, fetch) -> DataFrame:

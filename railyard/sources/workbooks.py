@@ -83,23 +83,27 @@ def _decode_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def read_workbooks(spark: SparkSession, folder: str, lines: list[str] | None = None) -> DataFrame:
-    """Cell table of every ``.xlsx`` workbook in ``folder``.
+    """Cell table of every ``.xlsx`` workbook in ``folder`` and the folders below it.
 
-    ``lines`` names workbooks that must be present (``<line>.xlsx``); a missing
-    one, or a folder without workbooks, raises before any work starts.
+    ``file`` is the path relative to ``folder``. ``lines`` names workbooks that must be
+    present (``<line>.xlsx``); a missing one, or a folder without workbooks, raises
+    before any work starts. A workbook that cannot be read fails the job.
     """
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    present = {s.getPath().getName() for s in fs.listStatus(root)} if fs.exists(root) else set()
-    found = {n for n in present if n.endswith(".xlsx")}
+    found = []
+    listing = fs.listFiles(root, True) if fs.exists(root) else None
+    while listing is not None and listing.hasNext():
+        found.append(listing.next().getPath().getName())
+    found = [n for n in found if n.endswith(".xlsx")]
     if not found:
         raise FileNotFoundError(f"no survey workbook in {folder}")
     missing = [line for line in (lines or []) if f"{line}.xlsx" not in found]
     if missing:
         raise FileNotFoundError(f"survey workbook missing for lines {missing} in {folder}")
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
-             .select("path", "content").repartition(max(1, len(found)), "path"))
-    return files.mapInPandas(_decode_files, SURVEY_CELLS).withColumn(
-        "file", F.concat(F.lit(posixpath.basename(folder.rstrip("/")) + "/"),
-                         F.substring_index(F.col("file"), "/", -1)))
+    base = fs.makeQualified(root).toString().rstrip("/")
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true")
+             .load(folder).select(F.substring("path", len(base) + 2, 1 << 16).alias("path"), "content")
+             .repartition(len(found), "path"))
+    return files.mapInPandas(_decode_files, SURVEY_CELLS)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railyard.plans import surveys
-from railyard.plans.warehouse import survey_ingest
+from railyard.plans.warehouse import survey_ingest_workbooks
 from railyard.sources import csv_io, feeds
 from railyard.sources.rest import RESPONSE_SCHEMA, rest_fetch
 from railyard.sources.tables import Tables
@@ -64,10 +64,10 @@ def test_workbook_round_trip(spark, scratch_dir):
     os.makedirs(out)
     for file, sheets in books.items():
         write_xlsx(os.path.join(out, os.path.basename(file)), sheets)
-    back = read_workbooks(spark, out, lines=[os.path.basename(f).split(".")[0] for f in books])
+    back = read_workbooks(spark, scratch_dir, lines=[os.path.basename(f).split(".")[0] for f in books])
 
     def norm(df):
-        return Counter((os.path.basename(r.file), r.sheet, r.row, r.col,
+        return Counter((r.file, r.sheet, r.row, r.col,
                         float(r.value) if _is_number(r.value) else r.value) for r in df.collect())
     assert norm(back) == norm(cells)
     od = surveys.survey_od(back)
@@ -142,11 +142,52 @@ def test_refresh_fails_on_a_failed_referential(spark, scratch_dir):
         feeds.refresh_referentials(spark, _Feed(_docs(cluster_status=500)), scratch_dir).collect()
 
 
-def test_survey_ingest_rerun_replaces_one_line(spark, scratch_dir):
-    cells = Tables(spark, data_dir("sf0.001")).survey_cells
-    first = {(r.line, r.kind): r.rows for r in survey_ingest(spark, cells, scratch_dir).collect()}
-    again = {(r.line, r.kind): r.rows for r in survey_ingest(spark, cells, scratch_dir).collect()}
-    assert first == again and first
+def _sheet(name: str, *rows: str) -> dict:
+    """A made-up sheet: header in row 4 (6 for MD), then data rows of blank-separated cells."""
+    top = 6 if name.startswith("MD") else 4
+    return {name: {(top + i, j): v for i, row in enumerate(rows) for j, v in enumerate(row.split())}}
+
+
+def _workbook(folder: str, line: str, *sheets: dict) -> None:
+    os.makedirs(folder, exist_ok=True)
+    held = {k: v for s in sheets for k, v in s.items()}
+    index = {(i, c): v for i, name in enumerate(held) for c, v in enumerate((name, "made up"))}
+    write_xlsx(f"{folder}/{line}.xlsx", {"SOMMAIRE": index, **held})
+
+
+def test_survey_ingest_from_workbooks(spark, scratch_dir):
+    """Two lines; a rerun of one, which has lost a kind, leaves the other as it was."""
+    od, lines = _sheet("MD-S1", "x A B", "A 0 2", "B 3 0", "Total 3 2"), _sheet("MLIG-S1", "x L1", "A 4")
+    out = f"{scratch_dir}/out"
+    _workbook(f"{scratch_dir}/one", "012", od, lines)
+    _workbook(f"{scratch_dir}/one", "B", od)
+    summary = lambda df: {(r.line, r.kind): (r.rows, r.passengers) for r in df.collect()}
+    first = summary(survey_ingest_workbooks(spark, f"{scratch_dir}/one", out, ["012", "B"]))
+    assert first == {("012", "od"): (2, 5.0), ("012", "line_transfers"): (1, 4.0), ("B", "od"): (2, 5.0)}
+    _workbook(f"{scratch_dir}/two", "012", _sheet("MD-S1", "x A B", "A 0 9"))
+    again = summary(survey_ingest_workbooks(spark, f"{scratch_dir}/two", out))
+    assert again == {("012", "od"): (1, 9.0), ("B", "od"): (2, 5.0)}
+    with pytest.raises(FileNotFoundError, match="NOPE"):
+        survey_ingest_workbooks(spark, f"{scratch_dir}/one", out, ["NOPE"])
+
+
+def test_csv_keeps_texts_as_they_are(spark, scratch_dir):
+    texts = ["  lead", "trail ", "   ", "", None, 'q"uo"te', "a,b", "line\nbreak", "cr\r\nlf", "\\", "null", "é"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    csv_io.write_csv(df, f"{scratch_dir}/t")
+    assert dict(csv_io.read_csv(spark, f"{scratch_dir}/t", df.schema).collect()) == dict(enumerate(texts))
+
+
+def test_large_seed_files_are_read_in_pieces(spark, scratch_dir):
+    times = Tables(spark, data_dir("sf0.01")).stop_times
+    csv_io.write_csv(times.coalesce(1), f"{scratch_dir}/stop_times.csv")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+        back = csv_io.read_csv(spark, f"{scratch_dir}/stop_times.csv", times.schema, multi_line=False)
+        assert back.rdd.getNumPartitions() > 3 and back.count() == times.count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
 def test_read_or_fetch_reuses_saved_table(spark, scratch_dir):

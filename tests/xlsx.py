@@ -14,8 +14,11 @@ def _ref(row: int, col: int) -> str:
     return f"{letters}{row + 1}"
 
 
-def write_xlsx(path: str, sheets: dict[str, dict[tuple[int, int], str]]) -> None:
-    """Write ``{sheet: {(row, col): text}}``; numeric-looking text is stored as a number."""
+def write_xlsx(path, sheets: dict[str, dict[tuple[int, int], str]], as_text: bool = False) -> None:
+    """Write ``{sheet: {(row, col): text}}`` to a path or binary file.
+
+    Numeric-looking text is stored as a number unless ``as_text``.
+    """
     ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     rns = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
     with zipfile.ZipFile(path, "w") as zf:
@@ -26,16 +29,18 @@ def write_xlsx(path: str, sheets: dict[str, dict[tuple[int, int], str]]) -> None
             'relationships+xml"/></Types>'))
         entries, rels = [], []
         for i, (name, cells) in enumerate(sheets.items(), start=1):
-            entries.append(f'<sheet name="{escape(name)}" sheetId="{i}" r:id="rId{i}"/>')
+            entries.append(f'<sheet name="{escape(name, {chr(34): "&quot;"})}" sheetId="{i}" r:id="rId{i}"/>')
             rels.append(f'<Relationship Id="rId{i}" Type="http://schemas.openxmlformats.org/'
                         f'officeDocument/2006/relationships/worksheet" Target="worksheets/sheet{i}.xml"/>')
             rows: dict[int, list[str]] = {}
             for (r, c), value in sorted(cells.items()):
                 try:
+                    if as_text:
+                        raise ValueError
                     float(value)
                     xml = f'<c r="{_ref(r, c)}"><v>{value}</v></c>'
                 except ValueError:
-                    xml = f'<c r="{_ref(r, c)}" t="inlineStr"><is><t>{escape(value)}</t></is></c>'
+                    xml = f'<c r="{_ref(r, c)}" t="inlineStr"><is><t xml:space="preserve">{escape(value, {chr(13): "&#13;"})}</t></is></c>'
                 rows.setdefault(r, []).append(xml)
             data = "".join(f'<row r="{r + 1}">{"".join(cs)}</row>' for r, cs in sorted(rows.items()))
             zf.writestr(f"xl/worksheets/sheet{i}.xml",
