@@ -97,3 +97,13 @@ def day_part(end_hour: Column) -> Column:
         cond = end_hour.between(F.lit(low), F.lit(high))
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     return expr.otherwise(F.lit(NIGHT))
+
+
+def band_at(seconds: Column) -> Column:
+    """The survey time band that holds a moment of the day; a band has its start, not its end."""
+    found = None
+    for label in TIME_BANDS.values():
+        start, end = (int(clock[:2]) * 3600 + int(clock[3:]) * 60 for clock in label.split("-"))
+        inside = (seconds >= start) & (seconds < end) if start < end else (seconds >= start) | (seconds < end)
+        found = F.when(inside, label) if found is None else found.when(inside, label)
+    return found

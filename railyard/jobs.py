@@ -12,8 +12,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from railyard.operators.quality import key_tests
-from railyard.plans import (calendar, geography, network, occupancy, publish, realtime, services,
-                            surveys, topology, trips, warehouse)
+from railyard.plans import (calendar, delivery, geography, network, occupancy, publish, realtime, services,
+                            supply, surveys, topology, trips, warehouse)
 from railyard.plans.live_poll import live_poll as run_live_poll
 from railyard.session import run_folder
 from railyard.sources import csv_io, feeds
@@ -425,3 +425,43 @@ def route_service_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheduled vehicle-hours per route and running date."""
     t = Tables(spark, data_dir)
     return services.route_service_hours(t.stop_times, t.trips, t.calendar_dates)
+
+
+def stop_departures_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled departures per timetable stop and survey time band."""
+    t = Tables(spark, data_dir)
+    return supply.stop_departures_by_band(t.stop_times, t.trips, t.calendar_dates)
+
+
+def line_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places offered per line and time band beside surveyed passengers."""
+    t = Tables(spark, data_dir)
+    return supply.line_supply_demand(t.trips, t.stop_times, t.calendar_dates, t.feed_lines, surveys.survey_od(t.survey_cells))
+
+
+def earliest_arrivals(spark: SparkSession, data_dir: str, service_date: str = "2026-11-03", origin: str = "1",
+                      start_seconds: int = 8 * 3600) -> DataFrame:
+    """Earliest arrival at every timetable stop when leaving the central station in the morning."""
+    t = Tables(spark, data_dir)
+    return supply.earliest_arrivals(t.stop_times, t.trips, t.calendar_dates, service_date, origin, start_seconds)
+
+
+def service_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled trips per route and day, and how many of them ran by the live feed."""
+    t = Tables(spark, data_dir)
+    return delivery.service_delivery(t.trips, t.calendar_dates, realtime.realtime_current_state(_predictions(t)))
+
+
+def trip_delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where trips lose or regain time, stop by stop within each poll."""
+    return delivery.trip_delay_propagation(Tables(spark, data_dir).poll_responses)
+
+
+def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of live arrival predictions by minutes ahead."""
+    return delivery.prediction_accuracy(Tables(spark, data_dir).poll_responses)
+
+
+def survey_section_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surveyed passengers on board between neighbouring clusters of each line."""
+    return surveys.survey_section_load(Tables(spark, data_dir).survey_cells)

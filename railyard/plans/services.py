@@ -87,38 +87,28 @@ def scheduled_headways(stop_times: DataFrame, trips: DataFrame,
                        bucket_seconds: int = 600) -> DataFrame:
     """Gap between successive departures of a route at a stop, per service and direction.
 
-    A route's departures at its busiest stop can be a large share of all
-    visits, so the ordered group is cut into ``bucket_seconds`` slices of the
-    day.  Gaps inside a slice come from a window over the slice; the first
-    departure of each slice looks back to the last departure of the nearest
-    earlier slice through a small per-slice summary.  No task ever holds a
-    whole group.  A null direction is its own group: it is keyed by a null
-    flag plus a filled value so that every join stays a plain equi-join on
-    the window's partitioning.
+    A route's departures at its busiest stop can be a large share of all visits, so
+    each group is gathered in slices of ``bucket_seconds``. The first departure of a
+    slice looks back to the last one of the slice before, which a window over slices
+    (at most a day's worth per group) carries along. Visits are read once, and no task
+    ever holds a whole group.
     """
-    keys = ["route_id", "_dir_null", "_dir", "stop_id", "service_id"]
+    keys = ["route_id", "direction_id", "stop_id", "service_id"]
     visits = (stop_times.filter(F.col("departure_time").isNotNull())
               .select("trip_id", "arrival_time", "departure_time", "stop_id", "stop_sequence")
               .distinct()
               .join(trips.select("trip_id", "route_id", "direction_id", "service_id"), "trip_id")
-              .select("route_id", "direction_id",
-                      F.col("direction_id").isNull().alias("_dir_null"),
-                      F.coalesce(F.col("direction_id"), F.lit(0)).alias("_dir"),
-                      "stop_id", "service_id", "trip_id",
-                      clock_seconds(F.col("departure_time")).alias("departure_seconds"))
-              .withColumn("_slice", F.floor(F.col("departure_seconds") / bucket_seconds)))
-    ordered = Window.partitionBy(*keys, "_slice").orderBy("departure_seconds", "trip_id")
-    within = visits.withColumn("_prev", F.lag("departure_seconds").over(ordered))
-    # Last departure of every slice, then the previous non-empty slice's last
-    # one over the small per-slice summary (the deduplicated visits are shared).
-    last = visits.groupBy(*keys, "_slice").agg(F.max("departure_seconds").alias("_last"))
-    slices = Window.partitionBy(*keys).orderBy("_slice")
-    carry = last.select(*keys, "_slice", F.lag("_last").over(slices).alias("_carry"))
-    joined = within.join(carry, [*keys, "_slice"], "left")
-    return joined.select(
-        "route_id", "direction_id", "stop_id", "service_id", "trip_id", "departure_seconds",
-        (F.col("departure_seconds") - F.coalesce(F.col("_prev"), F.col("_carry")))
-        .cast("int").alias("headway_seconds"))
+              .select(*keys, "trip_id", clock_seconds(F.col("departure_time")).alias("departure_seconds")))
+    sliced = visits.groupBy(*keys, F.floor(F.col("departure_seconds") / bucket_seconds).alias("slice")).agg(
+        F.sort_array(F.collect_list(F.struct("departure_seconds", "trip_id"))).alias("departures"))
+    before = F.lag(F.element_at("departures", -1)["departure_seconds"]).over(
+        Window.partitionBy(*keys).orderBy("slice"))
+    gaps = F.transform("departures", lambda d, i: F.struct(
+        d["trip_id"].alias("trip_id"), d["departure_seconds"].alias("departure_seconds"),
+        (d["departure_seconds"] - F.when(i == 0, F.col("before")).otherwise(
+            F.get("departures", i - 1)["departure_seconds"])).cast("int").alias("headway_seconds")))
+    return sliced.withColumn("before", before).select(*keys, F.inline(gaps)).select(
+        "route_id", "direction_id", "stop_id", "service_id", "trip_id", "departure_seconds", "headway_seconds")
 
 
 def route_service_hours(stop_times: DataFrame, trips: DataFrame,
@@ -278,49 +268,6 @@ FROM v
 """
 
 
-def _fact_services_sql(running_only: bool) -> str:
-    from railyard.plans.network import DIM_LINE_SQL, STOP_HIERARCHY_SQL
-    from railyard.plans.trips import TRIP_ROLLUP_SQL
-
-    dates = ("(SELECT service_id, date FROM running)" if running_only
-             else "calendar_dates")
-    running = f"WITH {_RUNNING}," if running_only else "WITH"
-    return f"""
-{running}
-rollup AS ({TRIP_ROLLUP_SQL}),
-ends AS (
-  SELECT r.*, d.id AS departure_stop_id, a.id AS arrival_stop_id
-  FROM rollup r
-  JOIN stop_times sd ON sd.trip_id = r.trip_id AND sd.stop_sequence = 1
-  JOIN line_stops d ON d.code = lpad(substr(sd.stop_id, 1, 4), 4, '0')
-  JOIN stop_times sa ON sa.trip_id = r.trip_id AND sa.stop_sequence = r.arrival_seq
-  JOIN line_stops a ON a.code = lpad(substr(sa.stop_id, 1, 4), 4, '0')),
-services AS (
-  SELECT e.*, l.id AS line_id, t.service_id, t.bikes_allowed AS top_bikes_allowed,
-         strptime(CAST(cd.date AS VARCHAR), '%Y%m%d')::DATE AS service_date
-  FROM ends e
-  JOIN trips t ON t.trip_id = e.trip_id
-  JOIN {dates} cd ON cd.service_id = t.service_id
-  JOIN feed_lines l ON l.shortname = t.route_id),
-calendar AS (
-  SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS id, d AS date_actual
-  FROM (SELECT (DATE '1970-01-01' + CAST(i AS INTEGER)) AS d FROM range(29220) r(i)))
-SELECT DISTINCT c.id AS service_date_id, ds.stop_id AS departure_stop_id,
-       da.stop_id AS arrival_stop_id, dl.line_id, s.trip_id, s.service_id, s.departure_time,
-       s.arrival_time, s.nb_stops, s.cum_break_duration, s.trip_duration,
-       s.avg_duration_between_two_stops, s.top_bikes_allowed
-FROM services s
-JOIN calendar c ON c.date_actual = s.service_date
-JOIN ({STOP_HIERARCHY_SQL}) ds ON ds.stop_id = s.departure_stop_id
-JOIN ({STOP_HIERARCHY_SQL}) da ON da.stop_id = s.arrival_stop_id
-JOIN ({DIM_LINE_SQL}) dl ON dl.line_id = s.line_id
-"""
-
-
-FACT_SERVICES_SQL = _fact_services_sql(running_only=False)
-FACT_SERVICES_RUNNING_SQL = _fact_services_sql(running_only=True)
-
-
 def _route_service_hours_sql() -> str:
     from railyard.plans.trips import TRIP_DURATIONS_SECONDS_SQL
     return f"""

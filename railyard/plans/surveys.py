@@ -236,6 +236,33 @@ def survey_margin_check(cells: DataFrame, catalogue: DataFrame | None = None,
             .filter(F.abs(F.col("margin") - F.col("cells_sum")) > tolerance))
 
 
+def survey_section_load(cells: DataFrame) -> DataFrame:
+    """Passengers on board between neighbouring clusters of each surveyed sheet.
+
+    A sheet's places are its columns; names match whatever their case and blanks around
+    them. A cell's passengers ride over every section between its two places.
+    """
+    key = lambda name: F.lower(F.trim(name))
+    names = F.transform("headers", lambda h: key(h["header"]))
+    rows = (_grid_rows(cells, _sheets(sheet_catalogue(cells), ["MD"]))
+            .withColumn("names", names).withColumn("places", F.array_distinct("names"))
+            .withColumn("own", F.array_position("places", key(F.col("label"))).cast("int")))
+    # Places are numbered from 1 here, as array positions are.
+    riding = F.transform("headers", lambda h: F.struct(
+        F.array_position("places", key(h["header"])).cast("int").alias("other"),
+        _number(F.try_element_at(F.col("values"), h["col"])).alias("n")))
+    section = lambda p: F.aggregate(F.filter("riding", lambda r: (F.least("own", r["other"]) <= p) & (F.greatest("own", r["other"]) > p)),
+                                    F.lit(0.0), lambda total, r: total + r["n"])
+    text = lambda p: F.element_at("headers", F.array_position("names", F.element_at("places", p)).cast("int"))["header"]
+    loads = rows.withColumn("riding", riding).where(F.size("places") > 1).select(
+        "file", "sheet", "line", "line_direction", "timelaps", "goal",
+        F.inline(F.transform(F.sequence(F.lit(1), F.size("places") - 1), lambda p: F.struct(
+            (p - 1).alias("position"), text(p).alias("from_cluster"), text(p + 1).alias("to_cluster"),
+            F.when(F.col("own") > 0, section(p)).otherwise(F.lit(0.0)).alias("n")))))
+    return loads.groupBy("file", "sheet", "line", "line_direction", "timelaps", "goal", "position", "from_cluster",
+                         "to_cluster").agg(F.sum("n").alias("passengers"))
+
+
 def _band_bound(label: Column, part: int) -> Column:
     return F.concat(F.regexp_replace(F.split_part(label, F.lit("-"), F.lit(part)), "H", ":"),
                     F.lit(":00"))

@@ -47,4 +47,4 @@ def assert_same_rows(spark_df, duck_con, sql: str, digits: int = 6, drop=()):
         raise AssertionError(
             f"rows differ: {sum(got.values())} got vs {sum(want.values())} expected\n"
             f"missing: {missing}\nextra: {extra}")
-    assert list(spark_df.columns)[:len(expected.columns)] or True
+    assert [c for c in spark_df.columns if c in columns] == columns, "columns are in another order"

@@ -1,44 +1,18 @@
-"""Network dimensions and reports against reference SQL."""
+"""Network dimensions and reports: worked cases and reference SQL."""
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pytest
+
 from railyard.operators.quality import key_tests
-from railyard.plans import network
+from railyard.plans import network, topology
+from railyard.sources import schemas as sc
 from railyard.sources.tables import Tables
 from tests.compare import assert_same_rows
 
 
-def _hierarchy(t):
-    return network.stg_stop_hierarchy(t.line_stops, t.gtfs_stops, t.line_clusters, t.cities)
-
-
-def test_stop_hierarchy(spark, dataset):
-    folder, con = dataset
-    t = Tables(spark, folder)
-    h = _hierarchy(t)
-    assert_same_rows(h, con, network.STOP_HIERARCHY_SQL)
-    assert h.select("integration_date").distinct().count() == 1
-
-
-def test_dim_cluster(spark, dataset):
-    folder, con = dataset
-    assert_same_rows(network.dim_cluster(_hierarchy(Tables(spark, folder))), con,
-                     network.DIM_CLUSTER_SQL)
-
-
-def test_dim_line(spark, dataset):
-    folder, con = dataset
-    assert_same_rows(network.dim_line(Tables(spark, folder).feed_lines), con, network.DIM_LINE_SQL)
-
-
-def test_fact_relation_stop_line(spark, dataset):
-    folder, con = dataset
-    t = Tables(spark, folder)
-    df = network.fact_relation_stop_line(t.line_stops, network.dim_line(t.feed_lines),
-                                         network.dim_stop(_hierarchy(t)))
-    assert_same_rows(df, con, network.FACT_RELATION_STOP_LINE_SQL)
-
-
 def test_unmatched_stop_cities(spark, dataset):
     folder, con = dataset
     t = Tables(spark, folder)
@@ -52,15 +26,74 @@ def test_stop_attribute_conflicts(spark, dataset):
                      network.STOP_ATTRIBUTE_CONFLICTS_SQL)
 
 
-def test_city_accessibility(spark, dataset):
-    folder, con = dataset
-    assert_same_rows(network.city_accessibility(_hierarchy(Tables(spark, folder))), con,
-                     network.CITY_ACCESSIBILITY_SQL)
-
-
-def test_warehouse_tests(spark, dataset):
-    folder, con = dataset
-    t = Tables(spark, folder)
-    df = (key_tests(network.dim_line(t.feed_lines), "line_id", "dim_line")
-          .unionByName(key_tests(network.dim_stop(_hierarchy(t)), "stop_id", "dim_stop")))
-    assert_same_rows(df, con, network.WAREHOUSE_TESTS_SQL)
+# A made-up network for the worked cases below.
+STOPS = [
+    # id, code, name, lat, lon, clustergtfsid, city, cluster, line_id, way_order
+    ("SEM:0001", "0001", "Gare", 45.0, 5.0, "SEM:G", "ville", "SEM:G", "SEM:A", 0),
+    ("SEM:0001", "0001", "Gare", 45.0, 5.0, "SEM:G", "ville", "SEM:G", "SEM:B", 3),
+    ("SEM:0002", "0002", "École ", 45.1, 5.1, None, "Ville", "SEM:X", "SEM:A", 1),
+    ("SEM:0003", "0003", "Parc", 45.2, 5.2, None, "Île", None, "SEM:A", 2),
+    ("SEM:0004", "0004", "Pont", 45.3, 5.3, None, "Nowhere", "SEM:G", "SEM:A", 3),
+    ("SEM:0004", "0004", "Pont Neuf", 45.3, None, None, "Nowhere", "SEM:G", "SEM:B", 4)]
+
+
+@pytest.fixture(scope="module")
+def worked(spark):
+    frame = lambda schema, rows: spark.createDataFrame(rows, schema)
+    return {
+        "stops": frame(sc.LINE_STOPS, STOPS),
+        "gtfs": frame(sc.GTFS_STOPS, [("1", "0001", "Gare", 45.0, 5.0, 1), ("1b", "0001", "Gare", 45.0, 5.0, None),
+                                      ("3", "0003", "Parc", 45.2, 5.2, 0)]),
+        "clusters": frame(sc.LINE_CLUSTERS, [("g", "SEM:G", "Ville", "Gare", True, 45.0, 5.0, line, i)
+                                             for i, line in enumerate(("SEM:A", "SEM:B"))]),
+        "cities": frame(sc.CITIES, [("38001", "Ville", 1.5, "E", None), ("38002", "île", None, None, None)]),
+        "lines": frame(sc.FEED_LINES, [("SEM:A", "SEM:A", "A", None, None, None, "TRAM", "TRAM"),
+                                       ("SEM:B", "SEM:A", "B", None, None, None, "BUS", "tram"),
+                                       ("ZZZ:C", None, "C", None, None, None, "BUS", "SCOL")])}
+
+
+@pytest.fixture(scope="module")
+def hierarchy(worked):
+    return network.stg_stop_hierarchy(worked["stops"], worked["gtfs"], worked["clusters"], worked["cities"])
+
+
+def test_worked_hierarchy(hierarchy):
+    got = sorted((r.stop_id, r.stop_name, r.pmr_access, r.cluster_name or "", r.city_code) for r in hierarchy.collect())
+    assert got == [("SEM:0001", "GARE", "INCONNU", "GARE", "38001"), ("SEM:0001", "GARE", "OUI", "GARE", "38001"),
+                   ("SEM:0002", "ÉCOLE ", "INCONNU", "", "38001"), ("SEM:0003", "PARC", "NON", "", "38002")]
+    clusters = network.dim_cluster(hierarchy)
+    assert sorted((r.cluster_code or "", r.city_name) for r in clusters.collect()) == [("", "Ville"), ("", "île"), ("SEM:G", "Ville")]
+
+
+def test_worked_lines_and_relation(worked, hierarchy):
+    lines = network.dim_line(worked["lines"])
+    assert sorted((r.short_name, r.line_id or "", r.transport_capacity, r.reseau_name) for r in lines.collect()) == [
+        ("A", "SEM:A", 200, "SEMITAG"), ("B", "SEM:A", 0, "SEMITAG"), ("C", "", 60, "AUTRE")]
+    # Two lines share the key SEM:A and stop 0001 has two rows, so its pair stands four times.
+    relation = network.fact_relation_stop_line(worked["stops"], lines, hierarchy)
+    assert Counter(map(tuple, relation.collect())) == {
+        ("SEM:A", "SEM:0001"): 4, ("SEM:A", "SEM:0002"): 2, ("SEM:A", "SEM:0003"): 2}
+
+
+def test_worked_reports(worked, hierarchy):
+    cities = {r.city_code: (r.stops, r.accessible, r.unknown, r.accessible_share) for r in network.city_accessibility(hierarchy).collect()}
+    assert cities == {"38001": (2, 1, 1, 0.5), "38002": (1, 0, 0, 0.0)}
+    conflicts = network.stop_attribute_conflicts(worked["stops"]).collect()
+    assert [tuple(r) for r in conflicts] == [("SEM:0004", 2, 2, "name,lon")]
+
+
+def test_worked_key_tests(worked):
+    got = {(r.test, r.key_value): r.failures for r in key_tests(network.dim_line(worked["lines"]), "line_id", "dim_line").collect()}
+    assert got == {("unique", "SEM:A"): 2, ("not_null", None): 1}
+
+
+def test_worked_topology(spark):
+    """Lines P-Q-R and R-S, a gap after T, and U on its own (made up for the test)."""
+    station = topology.CENTRAL_STATION
+    rows = [("L1", station, 0), ("L1", "Q", 1), ("L1", "R", 2), ("L2", "R", 0), ("L2", "S", 1), ("L3", "S", 0), ("L3", "T", 2),
+            ("L4", "U", 0), ("L4", None, 1)]
+    clusters = spark.createDataFrame([("c", code, None, None, None, None, None, line, i) for line, code, i in rows], sc.LINE_CLUSTERS)
+    hops = {r.cluster_code: r.lines_needed for r in topology.min_transfers(clusters).collect()}
+    assert hops == {station: 0, "Q": 1, "R": 1, "S": 2, "T": 3}
+    parts = {r.cluster_code: (r.component, r.component_size) for r in topology.network_components(clusters).collect()}
+    assert parts == {**{c: ("Q", 4) for c in (station, "Q", "R", "S")}, "T": ("T", 1), "U": ("U", 1)}

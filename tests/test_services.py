@@ -38,19 +38,6 @@ def test_scheduled_headways(spark, dataset, bucket):
                      con, services.SCHEDULED_HEADWAYS_SQL)
 
 
-@pytest.mark.parametrize("running_only", [False, True])
-def test_fact_services(spark, dataset, running_only):
-    folder, con = dataset
-    t = Tables(spark, folder)
-    stops = network.dim_stop(network.stg_stop_hierarchy(
-        t.line_stops, t.gtfs_stops, t.line_clusters, t.cities))
-    fact = services.fact_services(
-        t.stop_times, t.trips, t.calendar_dates, t.feed_lines, t.line_stops, stops,
-        network.dim_line(t.feed_lines), calendar.dim_calendar(spark), running_only=running_only)
-    sql = services.FACT_SERVICES_RUNNING_SQL if running_only else services.FACT_SERVICES_SQL
-    assert_same_rows(fact, con, sql)
-
-
 def test_route_service_hours(spark, dataset):
     folder, con = dataset
     t = Tables(spark, folder)
@@ -141,3 +128,20 @@ def test_worked_services_fact(spark):
     t3 = next(r for r in rows if r.trip_id == "T3")
     assert (t3.nb_stops, t3.cum_break_duration, t3.trip_duration, t3.top_bikes_allowed) == (1, 20, -20, 2)
     assert {r.service_date_id for r in fact(True)} == {20261102}
+
+
+def test_worked_departures_and_headways(spark):
+    """Two runs of one trip pattern, a repeated visit, a null clock, and a removed day (made up for the test)."""
+    from railyard.sources import schemas as sc
+
+    visits = spark.createDataFrame([
+        ("T1", "08:00:00", "08:00:00", "7", 1), ("T1", "08:00:00", "08:00:00", "7", 1), ("T1", None, None, "8", 2),
+        ("T2", "08:09:59", "08:10:00", "7", 1), ("T2", "08:20:00", "08:21:00", "8", 2), ("T3", "25:00:00", "25:00:00", "7", 1)],
+        sc.STOP_TIMES)
+    trips = spark.createDataFrame([("T1", "A", "S", None, None, 1), ("T2", "A", "S", None, None, 1), ("T3", "A", "S", None, None, 1)],
+                                  sc.TRIPS)
+    days = spark.createDataFrame([("S", 20261102, 1), ("S", 20261103, 1), ("S", 20261103, 2)], sc.CALENDAR_DATES)
+    got = {(r.stop_id, str(r.service_date)): r.departures for r in services.stop_daily_departures(visits, trips, days).collect()}
+    assert {k: n for k, n in got.items() if k[1] == "2026-11-02"} == {("7", "2026-11-02"): 3, ("8", "2026-11-02"): 1}
+    gaps = {(r.stop_id, r.trip_id): r.headway_seconds for r in services.scheduled_headways(visits, trips).collect()}
+    assert gaps == {("7", "T1"): None, ("7", "T2"): 600, ("7", "T3"): 60_600, ("8", "T2"): None}

@@ -107,3 +107,15 @@ def test_worked_margin_check(spark):
     rows = [(r.line, r.sheet, r.row, r.row_label, r.margin, r.cells_sum)
             for r in S.survey_margin_check(cells).collect()]
     assert rows == [("X", "MLIG", 6, "B", 5.0, 2.0)]
+
+
+def test_worked_load_and_day_parts(spark):
+    """Made-up flows of one line: boardings, alightings and their day part."""
+    flows = [("A", "B", 3.0, "ALL", "07H00-09H00", "ALL", "L"), ("B", "A", 2.0, "ALL", "07H00-09H00", "ALL", "L"),
+             ("A", "C", 1.0, "ALL", "ALL", "ALL", "L")]
+    od = spark.createDataFrame(flows, "up_cluster_name string, down_cluster_name string, passengers_count double, "
+                                      "line_direction string, timelaps string, goal string, line string")
+    load = {(r.timelaps, r.cluster_name): (r.boardings, r.alightings) for r in S.survey_cluster_load(od).collect()}
+    assert load == {("07H00-09H00", "A"): (3.0, 2.0), ("07H00-09H00", "B"): (2.0, 3.0), ("ALL", "A"): (1.0, 0.0), ("ALL", "C"): (0.0, 1.0)}
+    bands = spark.createDataFrame([("07H00-09H00", "made up")], "timelaps_label string, hour_class string")
+    assert [(r.hour_class, r.passengers) for r in S.od_by_hour_class(od, bands).collect()] == [("made up", 5.0)]
