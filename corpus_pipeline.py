@@ -23,10 +23,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the lines that most pages of their source carry; those left empty go."""
-    cleaned = site_lines.drop_site_lines(docs)
-    return (cleaned.where(F.col("text").rlike("[^\\x20\\x09-\\x0D]"))
-            .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
+    """Documents without the lines that many pages of their source carry. None is left empty: copied pages stay whole."""
+    return site_lines.drop_site_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,8 +39,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document; each text is decoded again to prove that nothing is lost."""
-    model = jobs.tokenizer_model()
-    tokens = pieces.decode(pieces.encode(docs, model), model)
+    tokens = pieces.encode(docs, jobs.tokenizer_model(), decoded_col="decoded")
     return tokens.select(*docs.columns, "ids", (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("restored"))
 
 

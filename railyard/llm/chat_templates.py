@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railyard.llm.batches import map_batches
+
 #: Marks of turns. ``escape`` breaks them up wherever texts or roles hold them.
 CONTROLS = ("<s>", "</s>", "<t>")
 TEMPLATE = """\
@@ -373,7 +375,7 @@ def format_conversations(turns: DataFrame, template: str = TEMPLATE, conv_col: s
                              pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
                     names=[conv_col, "formatted", "learned"])
 
-    return grouped.mapInArrow(run, f"`{conv_col}` long, formatted string, learned array<struct<start:int,end:int>>")
+    return map_batches(grouped, run, f"`{conv_col}` long, formatted string, learned array<struct<start:int,end:int>>")
 
 
 def summarize(formatted: DataFrame, conv_col: str = "conv_id") -> DataFrame:
@@ -392,5 +394,5 @@ def summarize(formatted: DataFrame, conv_col: str = "conv_id") -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_pylist(rows)
 
-    return formatted.mapInArrow(run, f"`{conv_col}` long, n_turns long, turns_sha256 string, loss_chars long, "
+    return map_batches(formatted, run, f"`{conv_col}` long, n_turns long, turns_sha256 string, loss_chars long, "
                                      "loss_sha256 string, formatted_chars long")

@@ -54,9 +54,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded to SentencePiece ids and decoded again, as digests."""
-    model = tokenizer_model()
-    tokens = pieces.encode(read(spark, data_dir, "documents").select("doc_id", "text"), model)
-    return pieces.decode(tokens.drop("text"), model).select(
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return pieces.encode(docs, tokenizer_model(), decoded_col="decoded").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

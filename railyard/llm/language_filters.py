@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from railyard.llm.batches import schema_with, slices, texts, with_columns
+from railyard.llm.batches import map_batches, schema_with, slices, texts, with_columns
 from railyard.llm.storage import stored
 
 #: Labelled documents that a fit reads, about; the filters stop improving well before.
@@ -26,6 +26,8 @@ SLOTS = 1 << 20
 HASHES = 3
 #: A language has a trigram if its share there is at least this part of the largest share anywhere.
 SHARE = 0.35
+#: Text bytes that a task takes apart at once: each needs some hundred bytes of work space.
+TEXT_BYTES = 1 << 18
 #: Languages per table word.
 WORD = 63
 UNKNOWN = "und"
@@ -79,7 +81,7 @@ class Filters:
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", TEXT_BYTES):
             names = np.array(part.column("lang").to_pylist())
             held = texts(part, "text")
             for name in np.unique(names):
@@ -96,8 +98,8 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     known = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")) \
         .where("lang is not null and text is not null")
     share = min(1.0, documents / max(1, known.count()))
-    counts = stored(known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
-                    .mapInArrow(_counts, "lang string, gram long, n long")
+    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    counts = stored(map_batches(chosen, _counts, "lang string, gram long, n long")
                     .groupBy("lang", "gram").agg(F.sum("n").alias("n")), "trigrams")
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     # Most frequent first, so that a tie goes to the likelier language.
@@ -119,7 +121,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                                                      names=["word", "slot", "bits"])
 
         # At most SLOTS rows per table word reach the driver, however large the corpus.
-        filled = (held.mapInArrow(spread, "word int, slot long, bits long")
+        filled = (map_batches(held, spread, "word int, slot long, bits long")
                   .groupBy("word", "slot").agg(F.bit_or("bits").alias("bits"))).toPandas()
         table[filled["word"], filled["slot"]] = filled["bits"]
     fill = np.array([(table[i // WORD] >> (i % WORD) & 1).mean() for i in range(len(languages))])
@@ -138,7 +140,7 @@ def predict(docs: DataFrame, filters: Filters, text_col: str = "text", lang_col:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            for part in slices(batch, text_col):
+            for part in slices(batch, text_col, TEXT_BYTES):
                 grams, ends = trigrams(texts(part, text_col))
                 places = slots(grams)
                 n = np.diff(ends, prepend=0)
@@ -158,7 +160,7 @@ def predict(docs: DataFrame, filters: Filters, text_col: str = "text", lang_col:
                     lang_col: pa.array([model.languages[b] if f else UNKNOWN for b, f in zip(best, found)], pa.string()),
                     score_col: pa.array(score, pa.float64())})
 
-    return docs.mapInArrow(run, schema_with(docs.schema, **{lang_col: T.StringType(), score_col: T.DoubleType()}))
+    return map_batches(docs, run, schema_with(docs.schema, **{lang_col: T.StringType(), score_col: T.DoubleType()}))
 
 
 def held_out(id_col: str = "doc_id") -> Column:

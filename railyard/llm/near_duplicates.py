@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railyard.llm.batches import slices, texts
+from railyard.llm.batches import map_batches, slices, texts
 from railyard.llm.storage import stored
 from railyard.operators.graph import connected_components
 
@@ -208,8 +208,8 @@ def _links(group: pa.Table, percent: int) -> pa.RecordBatch | None:
 
 def _in_groups(members: DataFrame, work: Callable, schema: str) -> DataFrame:
     keys = ["pivot", "low", "high"]
-    return (members.repartition(*keys).sortWithinPartitions(*keys)
-            .mapInArrow(lambda batches: _each_group(batches, work), schema))
+    return map_batches(members.repartition(*keys).sortWithinPartitions(*keys),
+                       lambda batches: _each_group(batches, work), schema)
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
@@ -227,8 +227,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_key"),
                          F.col(text_col).cast("string").alias("text"))
     smallest = -(-percent // (100 - percent))  # a set that differs by one shingle must reach the threshold
-    rows = stored(source.mapInArrow(
-        partial(_sketch, smallest=smallest),
+    rows = stored(map_batches(
+        source, partial(_sketch, smallest=smallest),
         "id long, text_key long, class binary, n_shingles long, registers binary, bands array<long>"), "sketches")
 
     classes = stored(rows.where("class is not null").groupBy("class").agg(
@@ -256,9 +256,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
         partial(_likely, threshold=percent / 100), "pivot binary, low int, high int, class binary"), "likely")
     wanted = (likely.select("class").distinct().join(classes, "class")
               .select(F.col("first.id").alias("id"), F.col("first.text_key").alias("text_key")))
-    sets = (source.join(wanted, source["id"].eqNullSafe(wanted["id"]) & (source["text_key"] == wanted["text_key"]),
-                        "left_semi")
-            .select("text").mapInArrow(_sets, "class binary, shingles binary"))
+    compared = source.join(
+        wanted, source["id"].eqNullSafe(wanted["id"]) & (source["text_key"] == wanted["text_key"]), "left_semi")
+    sets = map_batches(compared.select("text"), _sets, "class binary, shingles binary")
     links = stored(_in_groups(likely.join(sets, "class"), partial(_links, percent=percent),
                               "src binary, dst binary").distinct(), "links")
 

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railyard.llm.batches import slices, texts
+from railyard.llm.batches import map_batches, slices, texts
 from railyard.llm.storage import stored
 
 #: Consecutive words of a test item that count as its passage.
@@ -70,8 +70,8 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     their own places.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return stored(source.mapInArrow(
-        _segments, "segment long, ids array<long>, starts array<long>, terms binary, ends binary, positions binary"),
+    return stored(map_batches(
+        source, _segments, "segment long, ids array<long>, starts array<long>, terms binary, ends binary, positions binary"),
         "phrase-index")
 
 
@@ -97,6 +97,12 @@ def windows(items: list[tuple[int, str]], size: int = WINDOW) -> Windows:
     return Windows(np.array(words, np.uint64).reshape(-1, size), np.array(sizes, np.int64), names)
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """Segments one at a time: each is some megabytes."""
+    for i in range(batch.num_rows):
+        yield batch.slice(i, 1).to_pylist()[0]
+
+
 def _list_of(row: dict, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Whether the segment has each wanted term, and where its positions begin and end."""
     held, ends = np.frombuffer(row["terms"], np.uint64), np.frombuffer(row["ends"], np.int64)
@@ -152,14 +158,14 @@ def _in_corpus_order(index: DataFrame, query: Windows) -> Windows:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(wanted), np.int64)
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 present, begins, ends = _list_of(row, wanted)
                 total += np.where(present, ends - begins, 0)
         yield pa.RecordBatch.from_pydict({"term": pa.array(np.flatnonzero(total)), "n": pa.array(total[total > 0])})
 
     # At most one row per word of the block.
     counts = np.zeros(len(wanted), np.int64)
-    for term, n in (index.select("terms", "ends").mapInArrow(count, "term long, n long")
+    for term, n in (map_batches(index.select("terms", "ends"), count, "term long, n long")
                     .groupBy("term").agg(F.sum("n")).collect()):
         counts[term] = n
     size = query.words.shape[1]
@@ -190,15 +196,14 @@ def find_passages(index: DataFrame, items: DataFrame, item_col: str = "item_id",
 
         def search(batches: Iterator[pa.RecordBatch], query=query) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for i in range(batch.num_rows):
-                    row = batch.slice(i, 1).to_pylist()[0]
+                for row in _rows(batch):
                     hits = [(row["segment"], *hit) for hit in _search(row, query.value, reach)]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, k) for c, k in zip(zip(*hits) if hits else [[]] * 6, [
                             pa.int64(), pa.int32(), pa.int64(), pa.string(), pa.int32(), pa.int32()])],
                         names=["segment", "doc", "item", "kind", "first", "end"])
 
-        found = found.union(index.drop("ids").mapInArrow(search, schema))
+        found = found.union(map_batches(index.drop("ids"), search, schema))
     return found
 
 

@@ -19,11 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from railyard.llm.batches import schema_with, slices, texts, with_columns
+from railyard.llm.batches import map_batches, schema_with, slices, texts, with_columns
 
 MARK = "▁"
 #: Distinct words that a task holds before it starts a new table.
-TABLE_WORDS = 500_000
+TABLE_WORDS = 200_000
 
 
 class WordTable(dict):
@@ -78,10 +78,12 @@ def check_model(model: bytes) -> None:
         raise ValueError(f"the model's pieces or normalizer cross word markers: {crossing[:5]}")
 
 
-def encode(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
-    """``docs`` with the ids of each whole text in ``ids_col`` (replaced if it exists).
+def encode(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str = "ids",
+           decoded_col: str | None = None) -> DataFrame:
+    """``docs`` with the ids of each whole text in ``ids_col``; with ``decoded_col``, also what they decode to.
 
     Null and empty texts get an empty list. Every row is kept, repeated ones too.
+    Columns of the two names are replaced.
     """
     check_model(model)
     # A literal marker and a blank are the same to the model.
@@ -98,10 +100,19 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str =
                 table.segment_new()
                 ids, ends = table.joined(places)
                 bounds = np.concatenate([[0], ends])[np.cumsum([0, *map(len, words)])]
-                yield with_columns(part, **{ids_col: pa.ListArray.from_arrays(
-                    pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))})
+                columns = {ids_col: pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))}
+                if decoded_col:
+                    columns[decoded_col] = _decoded(table.processor, columns[ids_col])
+                yield with_columns(part, **columns)
 
-    return docs.mapInArrow(run, schema_with(docs.schema, **{ids_col: T.ArrayType(T.IntegerType())}))
+    added = {ids_col: T.ArrayType(T.IntegerType())} | ({decoded_col: T.StringType()} if decoded_col else {})
+    return map_batches(docs, run, schema_with(docs.schema, **added))
+
+
+def _decoded(processor, lists: pa.ListArray) -> pa.Array:
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+    parts = np.split(lists.flatten().to_numpy(), ends[:-1]) if len(ends) else []
+    return pa.array([processor.decode(x.tolist()) if len(x) else "" for x in parts], pa.string())
 
 
 def decode(tokens: DataFrame, model: bytes, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
@@ -112,11 +123,6 @@ def decode(tokens: DataFrame, model: bytes, ids_col: str = "ids", text_col: str
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                lists = part.column(ids_col)
-                ids = lists.flatten().to_numpy()
-                ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
-                parts = np.split(ids, ends[:-1]) if len(ends) else []
-                yield with_columns(part, **{text_col: pa.array(
-                    [sp.decode(x.tolist()) if len(x) else "" for x in parts], pa.string())})
-
-    return tokens.mapInArrow(run, schema_with(tokens.schema, **{text_col: T.StringType()}))
+                yield with_columns(part, **{text_col: _decoded(sp, part.column(ids_col))})
+
+    return map_batches(tokens, run, schema_with(tokens.schema, **{text_col: T.StringType()}))
