@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from railyard.functions.distance import distance, register_distance_function
 from railyard.plans import geography as G
 from railyard.plans import topology as T
+from railyard.plans.trips import trip_durations_seconds
 from railyard.sources.tables import Tables
 from tests.compare import assert_same_rows
 
@@ -27,12 +28,20 @@ def test_matches_reference_sql(spark, dataset, job, sql, args):
     assert_same_rows(job(*[getattr(t, a) for a in args]), con, sql)
 
 
-def test_route_speed_consistent(spark, dataset):
+def test_route_speed_from_separate_distances_and_times(spark, dataset):
     folder, _ = dataset
     t = Tables(spark, folder)
-    rows = G.route_speed(t.stop_times, t.gtfs_stops, t.trips).collect()
-    assert rows and all(r.hours > 0 and abs(r.avg_kmh - r.km / r.hours) < 1e-9 for r in rows)
-    assert sum(r.trips for r in rows) <= t.trips.count()
+    km = {r.trip_id: r.km for r in G.trip_distance(t.stop_times, t.gtfs_stops).collect()}
+    took = {r.trip_id: r.trip_seconds for r in trip_durations_seconds(t.stop_times).collect()}
+    want: dict = {}
+    for r in t.trips.collect():
+        if km.get(r.trip_id) is not None and (took.get(r.trip_id) or 0) > 0:
+            n, far, hours = want.get(r.route_id, (0, 0.0, 0.0))
+            want[r.route_id] = n + 1, far + km[r.trip_id], hours + took[r.trip_id] / 3600
+    got = {r.route_id: tuple(r[1:]) for r in G.route_speed(t.stop_times, t.gtfs_stops, t.trips).collect()}
+    assert got.keys() == want.keys()
+    for route, (n, far, hours) in want.items():
+        assert got[route] == pytest.approx((n, far, hours, far / hours))
 
 
 def test_worked_distances(spark):

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
+from railyard import jobs
 from railyard.plans import publish, realtime
 from railyard.sources.schemas import STOPTIME_RESPONSES
 from railyard.sources.tables import Tables
@@ -50,5 +52,17 @@ def test_clock_split_and_quarantine(spark, scratch_dir):
     clean = spark.read.parquet(f"{scratch_dir}/clean").count()
     quarantined = spark.read.parquet(f"{scratch_dir}/q").count()
     assert clean + quarantined == t.stop_times.count() and quarantined > 0
-    publish.write_unmatched_stop_cities(t.line_stops, t.cities, f"{scratch_dir}/u")
-    assert spark.read.parquet(f"{scratch_dir}/u").count() >= 0
+
+
+def test_checks_leave_their_tables(spark):
+    """The jobs write clean and quarantined rows below the session's shared folder."""
+    folder = data_dir("odd")
+    t = Tables(spark, folder)
+    bad = jobs.stop_times_clock_check(spark, folder)
+    written = os.path.dirname(os.path.dirname(bad.inputFiles()[0]))
+    assert spark.read.parquet(f"{written}/clean").count() == t.stop_times.count() - bad.count() < t.stop_times.count()
+    unknown = jobs.unmatched_stop_cities(spark, folder)
+    assert "unmatched_stop_cities" in unknown.inputFiles()[0]
+    communes = {r.commune.upper() for r in t.cities.collect() if r.commune}
+    assert {tuple(r) for r in unknown.collect()} == {
+        (r.id, r.name, r.city) for r in t.line_stops.collect() if (r.city or "").upper() not in communes}
