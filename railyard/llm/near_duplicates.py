@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railyard.llm.batches import map_batches, slices, texts
+from railyard.llm.key_filter import flag_matches, join_keys, without_matches
 from railyard.llm.storage import stored
 from railyard.operators.graph import connected_components
 
@@ -256,9 +257,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
         partial(_likely, threshold=percent / 100), "pivot binary, low int, high int, class binary"), "likely")
     wanted = (likely.select("class").distinct().join(classes, "class")
               .select(F.col("first.id").alias("id"), F.col("first.text_key").alias("text_key")))
-    compared = source.join(
-        wanted, source["id"].eqNullSafe(wanted["id"]) & (source["text_key"] == wanted["text_key"]), "left_semi")
-    sets = map_batches(compared.select("text"), _sets, "class binary, shingles binary")
+    # A text that passes by chance adds a set that no class asks for, or one that is there already.
+    compared = flag_matches(source, F.xxhash64("id", "text_key"), wanted, F.xxhash64("id", "text_key"), "wanted")
+    sets = map_batches(compared.where("wanted").select("text"), _sets, "class binary, shingles binary").dropDuplicates(["class"])
     links = stored(_in_groups(likely.join(sets, "class"), partial(_links, percent=percent),
                               "src binary, dst binary").distinct(), "links")
 
@@ -289,10 +290,8 @@ def deduplicate(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text
     repeated = stored(found.where("chosen and n_shingles > 0").groupBy("id", "text_key").agg(F.count("*").alias("n"))
                       .where("n > 1").drop("n"), "repeated-rows")
 
-    def among(keys: DataFrame, how: str) -> DataFrame:
-        return docs.join(keys, docs[id_col].eqNullSafe(keys["id"]) & (F.xxhash64(docs[text_col]) == keys["text_key"]), how)
-
+    row_keys = {"id": F.col(id_col).cast("long"), "text_key": F.xxhash64(text_col)}
     if repeated.isEmpty():
-        return among(stored(dropped, "dropped"), "left_anti")
-    return among(stored(dropped.union(repeated), "dropped"), "left_anti").union(
-        among(repeated, "left_semi").dropDuplicates([id_col, text_col]))
+        return without_matches(docs, row_keys, stored(dropped, "dropped"))
+    again = join_keys(docs, row_keys, repeated, "left_semi").dropDuplicates([id_col, text_col])
+    return without_matches(docs, row_keys, stored(dropped.union(repeated), "dropped")).unionByName(again)

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railyard.llm.batches import map_batches, slices, texts
+from railyard.llm.key_filter import without_matches
 from railyard.llm.storage import stored
 
 #: Consecutive words of a test item that count as its passage.
@@ -240,4 +241,4 @@ def decontaminate(docs: DataFrame, items: DataFrame, text_col: str = "text", ite
     found = find_passages(index, items, item_col, item_text_col).where("kind = 'phrase'").select("segment", "doc").distinct()
     places = index.select("segment", F.posexplode("ids").alias("doc", "text_key"))
     held = stored(places.join(found, ["segment", "doc"]).select("text_key").distinct(), "contaminated")
-    return docs.join(held, F.xxhash64(docs[text_col]) == held["text_key"], "left_anti")
+    return without_matches(docs, {"text_key": F.xxhash64(text_col)}, held)
