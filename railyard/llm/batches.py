@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: Text bytes that a task works on at once; a longer text makes a slice of its own.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+#: Bytes per Arrow batch. Spark's default of 64 MB is held several times over, by the JVM and by Python.
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
@@ -20,8 +23,13 @@ def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterat
     """``df.mapInArrow``, whose workers give memory back when their task ends.
 
     Spark keeps idle workers for later stages. What they have freed but still hold would
-    otherwise add up over the stages of a long job.
+    otherwise add up over the stages of a long job. For the same reason this lowers the
+    session's bytes per Arrow batch, unless it was set to other than Spark's default.
     """
+    conf = df.sparkSession.conf
+    if conf.get(_BATCH_SETTING) == f"{64 << 20}b":
+        conf.set(_BATCH_SETTING, f"{BATCH_BYTES}b")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         try:
             yield from work(batches)

@@ -31,6 +31,8 @@ from railyard.llm.storage import stored
 WINDOW = 10
 #: Words around the rarest term of a window within which a near match has all its terms.
 REACH = 15
+#: Text bytes per segment of the index.
+SEGMENT_BYTES = 2 << 20
 #: Test words per block: their windows take some 16 MB.
 BLOCK_WORDS = 200_000
 
@@ -48,7 +50,7 @@ def terms(text: str) -> np.ndarray:
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     segment = TaskContext.get().partitionId() << 32
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", SEGMENT_BYTES):
             found = [terms(t) for t in texts(part, "text")]
             words = np.concatenate(found)
             order = np.argsort(words, kind="stable")
