@@ -28,8 +28,8 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-identical ones: the one with the smallest id."""
-    return near_duplicates.deduplicate(docs)
+    """One document of each group that shares 80 % of its shingles: the one with the smallest id."""
+    return near_duplicates.deduplicate(docs, percent=80)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ from railyard.operators.graph import connected_components
 WORDS = 5
 BUCKETS = 128
 MANTISSA_BITS = 10
-#: 25 bands of 5 registers: texts at a similarity of 0.85 share no band once in two million pairs.
+#: 25 bands of 5 registers: texts at a similarity of 0.85 share no band once in two million pairs,
+#: texts at 0.80 once in 20,000.
 BANDS, BAND_SIZE = 25, 5
 #: Classes per block. A task holds two blocks, some 5 MB of shingles; a class of a group
 #: with more blocks is sent to a task for each other block, so larger blocks copy less.

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 
+import corpus_pipeline
 from railyard.llm import near_duplicates as nd
 from tests.llm.rows import documents, odd_texts, prose
 
@@ -77,3 +78,11 @@ def test_estimates_are_close():
             true = len(np.intersect1d(a, b)) / len(np.union1d(a, b))
             errors.append(nd.estimate(nd.registers(a), nd.registers(b)[None], len(a), np.array([len(b)]))[0] - true)
         assert abs(np.mean(errors)) < 0.03 and np.std(errors) < 0.06
+
+
+def test_pipeline_groups_texts_from_80_percent_on(spark):
+    words = [f"w{i}" for i in range(104)]
+    near = [{30: "other", 70: "another"}.get(i, w) for i, w in enumerate(words)]  # 90 of 110 shingles shared
+    far = [{20: "x", 50: "y", 80: "z"}.get(i, w) for i, w in enumerate(words)]  # 85 of 115 with the first
+    docs = documents(spark, [(1, " ".join(words)), (2, " ".join(near)), (3, " ".join(far))])
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()} == {1, 3}
