@@ -13,7 +13,39 @@ from pyspark.sql import functions as F
 
 from railyard.llm.storage import stored
 
-# Customary notices, by SPDX identifier: short statements and the headers that licences recommend.
+_GRANT = ("This {work} is free software: you can redistribute it and/or modify it under the terms of the {name} as "
+          "published by the Free Software Foundation, either version {version} of the License, or (at your option) any "
+          "later version.")
+_WARRANTY = (" This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+             "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details. "
+             "You should have received a copy of the {name} along with this {work}.")
+# The same wording for all, so that only name and version tell them apart.
+_GNU_FORMS = ("This work is licensed under the {name}, version {version}.", "{name} Version {version}, {date}",
+              _GRANT, _GRANT + _WARRANTY)
+_GNU = (
+    ("GPL-2.0", "program", "GNU General Public License", "2", "June 1991"),
+    ("GPL-3.0", "program", "GNU General Public License", "3", "29 June 2007"),
+    ("LGPL-2.1", "library", "GNU Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-3.0", "library", "GNU Lesser General Public License", "3", "29 June 2007"),
+    ("AGPL-3.0", "program", "GNU Affero General Public License", "3", "19 November 2007"),
+)
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list "
+        "of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
+        "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+        "with the distribution.")
+_BSD_NAMES = (" 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+              "promote products derived from this software without specific prior written permission.")
+_BSD_DISCLAIMER = (
+    " THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, "
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+    "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR "
+    "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, "
+    "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE "
+    "OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
+
+# Customary notices, by SPDX identifier: short statements, titles and the headers that licences recommend.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
@@ -21,15 +53,13 @@ TEMPLATES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    *((license, form.format(work=work, name=name, version=version, date=date))
+      for license, work, name, version, date in _GNU for form in _GNU_FORMS),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met. Neither the name of the copyright holder"),
+    ("BSD-2-Clause", _BSD),
+    ("BSD-2-Clause", _BSD + _BSD_DISCLAIMER),
+    ("BSD-3-Clause", _BSD + _BSD_NAMES),
+    ("BSD-3-Clause", _BSD + _BSD_NAMES + _BSD_DISCLAIMER),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
             "is hereby granted"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -39,6 +69,11 @@ TEMPLATES = (
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
 CUE = "(?i)licen[cs]e|public domain|permission (?:is|to)|redistribution and use"
+# A tag states the identifier itself, alone or in an expression such as "MIT OR Apache-2.0".
+_ID = r"\(*\w[\w.+]*(?:-[\w.+]+)*\)*"
+SPDX_TAG = rf"SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_ID})*)"
+#: A listed condition after a blank line still belongs to the paragraph before it.
+CONDITIONS = r"\n\s*\n(?!\s*(?:[0-9][.)]|[*-])\s)"
 LICENSE_FILE = "(?i)^(?:(?:un)?licen[cs]e|copying)(?:[.-].*)?$"
 LEAST_COSINE = 0.7
 
@@ -47,6 +82,12 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9]+(?:\\.[0-9]+)*"), F.lit(0))
 
 
+def _tagged(text: Column) -> Column:
+    """The identifiers of an SPDX tag, named as in the templates; null without a tag."""
+    named = F.regexp_replace(F.regexp_extract(text, SPDX_TAG, 1), r"(GPL-[0-9.]+)(?:-only|-or-later|\+)", "$1")
+    return F.when(named != "", named)
+
+
 def _frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     """``keys, term, tf`` of the column ``text``."""
     return texts.select(*keys, F.explode(_terms(F.col("text"))).alias("term")).groupBy(*keys, "term").agg(
@@ -93,7 +134,7 @@ def scan_licenses(files: DataFrame, id_col: str = "doc_id", repo_col: str = "rep
     """
     spark = files.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
-    parts = F.filter(F.concat(F.split(text, "\n"), F.split(text, "\n\\s*\n")), lambda x: x.rlike(CUE))
+    parts = F.filter(F.concat(*[F.split(text, end) for end in ("\n", "\n\\s*\n", CONDITIONS)]), lambda x: x.rlike(CUE))
     held = stored(files.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
         F.col(repo_col).cast("string").alias("repo"), F.col(path_col).cast("string").alias("path"),
@@ -105,7 +146,9 @@ def scan_licenses(files: DataFrame, id_col: str = "doc_id", repo_col: str = "rep
     said = held.select("row", F.explode("notices").alias("text")).withColumn("notice", F.xxhash64("text"))
     # Most notices are copies of a few: each distinct one is compared once.
     distinct = stored(said.groupBy("notice").agg(F.first("text").alias("text"), F.count("*").alias("docs")), "notices")
-    matched = stored(match_templates(distinct, spark), "matched-notices")
+    named = distinct.withColumn("license", _tagged(F.col("text")))
+    matched = stored(match_templates(named.where("license is null").drop("license"), spark).unionByName(
+        named.where("license is not null").select("notice", "license", F.lit(1.0).alias("cosine"))), "matched-notices")
     own = (said.drop("text").join(matched, "notice").groupBy("row")
            .agg(F.max(F.struct("cosine", "license")).alias("own")))
     judged = stored(held.drop("notices").join(own, "row", "left"), "own-licenses")
