@@ -5,6 +5,9 @@ mention of a person or address changes alike in all texts and runs. Digits becom
 digits and letters letters of the same case; card numbers keep their check sum, and
 names keep their title's gender, their script and their parts: "Mr A. Smith" and
 "Mr Smith" still share a surname. Values whose surrogates would meet are drawn again.
+
+People are found by a title, a common given name before a surname, or words such as
+"my name is". Every other mention of a name found in a text is replaced there too.
 """
 
 from __future__ import annotations
@@ -17,15 +20,51 @@ from railyard.llm.storage import stored
 MALE = ("Mr", "Herr", "Monsieur", "Señor", "господин")
 FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "госпожа")
 EITHER = ("Mx", "Dr", "Prof")
-_NAME = r"\p{Lu}[\p{L}'’-]*\p{L}"
+#: Common given names that are no everyday words, so that a capitalised word after them is a surname.
+MEN = tuple("""Adam Ahmed Alan Albert Alejandro Alessandro Alexander Ali Andrea Andreas Andrew Anthony Antoine Antonio Arthur
+Benjamin Bernd Brian Carlos Charles Christoph Christopher Daniel David Dennis Diego Dieter Dmitry Donald Edward Enrique Eric
+Fernando Francesco Francisco François Friedrich Gary George Giovanni Giuseppe Gregory Hans Heinrich Henry Hugo Ivan Jacob
+James Jan Jason Javier Jean Jeffrey Jens Jerry Joachim Johannes John Jonathan Jorge José Joseph Joshua Juan Jürgen Justin
+Karl Kenneth Kevin Klaus Larry Lars Laurent Louis Luca Luis Manuel Marco Marcel Mario Martin Matthew Matthias Michael Michel
+Miguel Mohamed Mohammed Muhammad Nicholas Nicolas Oliver Pablo Patrick Paul Pedro Peter Philip Philippe Pierre Rafael Ralph
+Raymond Richard Robert Roberto Roger Ronald Ryan Samuel Scott Sebastian Sergey Stefan Stephen Steven Thomas Timothy Tobias
+Uwe Vincent Vladimir Walter Werner William Wolfgang Александр Алексей Андрей Борис Виктор Владимир Дмитрий Иван Игорь
+Михаил Николай Олег Павел Пётр Сергей Юрий""".split())
+WOMEN = tuple("""Aisha Alexandra Alice Amanda Amy Ana Angela Anita Anja Anna Anne Ashley Barbara Beatrice Brenda Brigitte Camille
+Carmen Carol Caroline Catherine Charlotte Christina Christine Claire Claudia Cynthia Deborah Denise Diana Donna Dorothy
+Elena Elisabeth Elizabeth Emily Emma Eva Fatima Françoise Gabriele Helen Helga Ingrid Irina Isabel Isabelle Jane Janet
+Jennifer Jessica Joan Julia Julie Karen Katharina Katherine Kathleen Kimberly Laura Linda Lisa Lucia Margaret Maria María
+Marie Martha Mary Melissa Michelle Monica Monika Nancy Natalia Nathalie Nicole Olga Olivia Pamela Patricia Petra Rachel
+Rebecca Renate Rosa Ruth Samantha Sandra Sara Sarah Sharon Silvia Sofia Sophie Stephanie Susan Susanne Svetlana Sylvie Tatiana
+Teresa Theresa Ursula Valentina Virginia Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия""".split())
+#: Words before a name that has neither a title nor a common given name.
+CUES = ("[Mm]y name is", "[Mm]ein Name ist", "[Ii]ch heiße", "[Jj]e m['’]appelle", "[Mm]e llamo", "[Мм]еня зовут", "[Rr]egards,?",
+        "[Ss]incerely,?", "[Gg]rüßen?,?", "[Ss]igned(?: by|:)?", "(?:[Ff]ull )?[Nn]ame:", "[Aa]uthor:", "[Cc]ontact:", "From:", "To:")
+#: Capitalised words that follow names and titles without being names.
+_OTHER = ("The|This|That|These|You|Your|We|Our|He|His|She|Her|It|Its|They|Their|And|But|Or|In|On|At|To|As|If|When|While|"
+          "President|Speaker|Chairman|Chair|Minister|Secretary|Ambassador")
+# A possessive 's is no part of a name; an initial is.
+_WORD = rf"(?!(?:{_OTHER})(?!\p{{L}}))\p{{Lu}}(?=['’-]?\p{{L}})\p{{L}}*(?:['’-](?!s(?!\p{{L}}))\p{{L}}+){{0,3}}"
+_INITIAL = r"\p{Lu}\."
+_NAME = rf"(?:{_INITIAL} ){{0,2}}{_WORD}"
 _TITLES = "|".join(MALE + FEMALE + EITHER)
+_GIVEN = "|".join(MEN + WOMEN + tuple(map(str.upper, MEN + WOMEN)))
 #: Patterns by kind; earlier kinds win where two could match.
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "ip": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])",
     "card": r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9])",
-    "phone": r"(?<![0-9+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,5}\)|[0-9]{2,5})[ .-][0-9]{3,4}(?:[ .-]?[0-9]{2,4}){1,3}(?![0-9])",
-    "person": rf"(?<!\p{{L}})(?:{_TITLES})\.? {_NAME}(?: {_NAME}){{0,2}}",
+    "phone": r"(?=[0-9+(])(?:" + "|".join((
+        # With a country code: any grouping.
+        r"(?<![\p{L}\p{N}+])(?<![0-9][.,])(?:\+|00)[1-9](?:[ ./()-]{0,3}[0-9]){6,14}(?![0-9])",
+        r"(?<![0-9+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,5}\)|[0-9]{2,5})[ .-][0-9]{3,4}(?:[ .-]?[0-9]{2,4}){1,3}(?![0-9])",
+        # In pairs, or ten digits and more without a break.
+        r"(?<![\p{L}\p{N}+.,-])(?<![0-9] )0[1-9](?:[ .-][0-9]{2}){4}(?![ .-]?[0-9])",
+        r"(?<![\p{L}\p{N}+.,_-])(?:0[1-9][0-9]{8,10}|[2-9][0-9]{9})(?![\p{L}\p{N}_])")) + ")",
+    "person": "|".join((
+        rf"(?<!\p{{L}})(?:{_TITLES})\.? {_NAME}(?: {_NAME}){{0,2}}",
+        rf"(?<!\p{{L}})(?=\p{{Lu}}\p{{L}}+ \p{{Lu}})(?:{_GIVEN})(?: {_NAME}){{1,2}}",
+        rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{'|'.join(CUES)})\s{{1,3}}){_NAME}(?: {_NAME}){{1,2}}")),
 }
 ANY = "|".join(PATTERNS.values())
 
@@ -39,7 +78,7 @@ _ENDINGS = {"latin": ("n", "la", "r"), "cyrillic": ("н", "на", "р")}
 
 def _kind(match: Column) -> Column:
     """The kind of a match, told from its own form."""
-    found = F.when(match.contains("@"), "email").when(match.rlike(rf"^(?:{_TITLES})\.? "), "person")
+    found = F.when(match.contains("@"), "email").when(match.rlike(r"^\p{L}"), "person")
     for kind in ("ip", "card"):
         found = found.when(match.rlike(f"^{PATTERNS[kind]}$"), kind)
     return found.otherwise("phone")
@@ -104,21 +143,59 @@ def surrogate(key: str, kind: Column, value: Column, attempt: Column) -> Column:
                     F.pmod(_check_sum(value) - _check_sum(zeroed), F.lit(10)).cast("string"))
     phone = _same_form(value, stream, F.length(F.regexp_extract(value, r"^\+[0-9]{1,3}", 0)))
     return (F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "card", card)
-            .when(kind == "phone", phone).otherwise(_name_word(kind, value, stream)))
+            .when(kind == "phone", phone).when(kind == "initial", _same_form(value, stream, F.lit(0)))
+            .otherwise(_name_word(kind, value, stream)))
 
 
-def _units(match: Column) -> Column:
-    """What a match is made of: ``kind`` and ``value`` of each part that has a surrogate of its own."""
-    kind = _kind(match)
+def _titled(match: Column) -> Column:
+    return match.rlike(rf"^(?:{_TITLES})\.? ")
+
+
+def _names(match: Column) -> Column:
+    """``kind`` and ``value`` of each word of a person's name, told from this mention alone."""
     words = F.split(match, " ")
-    title = F.regexp_replace(F.get(words, 0), r"\.", "")
+    title = F.when(_titled(match), F.regexp_replace(F.get(words, 0), r"\.", ""))
+    names = F.when(title.isNotNull(), F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))).otherwise(words)
     gender = F.when(title.isin(*MALE), "m").when(title.isin(*FEMALE), "f").otherwise("x")
-    names = F.transform(F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda w, i: F.struct(
-        F.when(i == F.size(words) - 2, F.lit("surname")).otherwise(F.concat(F.lit("given-"), gender)).alias("kind"),
+
+    def given(word: Column) -> Column:
+        # A common given name has the same gender under any title and without one.
+        return F.concat(F.lit("given-"), F.when(F.initcap(word).isin(*MEN), "m").when(
+            F.initcap(word).isin(*WOMEN), "f").otherwise(gender))
+    return F.transform(names, lambda w, i: F.struct(
+        F.when(w.rlike(f"^{_INITIAL}$"), "initial").when(i == F.size(names) - 1, "surname").otherwise(given(w)).alias("kind"),
         w.alias("value")))
+
+
+def _units(match: Column, known: Column) -> Column:
+    """What a match is made of: ``kind`` and ``value`` of each part that has a surrogate of its own.
+
+    ``known`` holds the text's names; a word has the same kind in all its mentions.
+    """
+    kind = _kind(match)
+    names = F.transform(_names(match), lambda unit: F.struct(
+        F.coalesce(F.get(F.filter(known, lambda k: k["value"] == unit["value"]), 0)["kind"], unit["kind"]).alias("kind"),
+        unit["value"].alias("value")))
     return F.when(kind == "person", names).otherwise(F.array(F.struct(kind.alias("kind"), match.alias("value"))))
 
 
+def _with_matches(docs: DataFrame, text: Column) -> DataFrame:
+    """``docs`` with ``known``, the names in the text, ``pattern``, which finds them everywhere, and ``found``, all matches."""
+    none = F.array().cast("array<string>")
+    first = docs.withColumn("found", F.when(text.rlike(ANY), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(none))
+    named = first.withColumn("known", F.filter(
+        F.flatten(F.transform(F.filter("found", lambda m: _kind(m) == "person"), _names)), lambda unit: unit["kind"] != "initial"))
+    # In capitals too, longest first; of several kinds the first counts.
+    spelt = named.withColumn("known", F.array_sort(F.array_distinct(F.flatten(F.transform("known", lambda unit: F.array(*[
+        F.struct(unit["kind"].alias("kind"), value.alias("value"))
+        for value in (unit["value"], F.upper(unit["value"]), F.initcap(unit["value"]))]))))))
+    words = F.transform(F.array_sort(F.transform("known", lambda unit: F.struct(
+        (-F.length(unit["value"])).alias("n"), unit["value"].alias("value")))), lambda x: x["value"])
+    return spelt.withColumn("pattern", F.when(F.size("known") > 0, F.concat(
+        F.lit(rf"{ANY}|(?<!\p{{L}})(?:"), F.array_join(F.array_distinct(words), "|"), F.lit(r")(?!\p{L})"))).otherwise(ANY)
+    ).withColumn("found", F.when(F.size("known") > 0, F.regexp_extract_all(text, F.col("pattern"), F.lit(0))).otherwise(F.col("found")))
+
+
 def _redrawn(units: DataFrame, key: str) -> DataFrame:
     """``kind, value, attempt`` of the units that need another draw for their surrogates to stay distinct.
 
@@ -150,10 +227,10 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     is overwritten.
     """
     text = F.col(text_col)
-    found = F.when(text.rlike(ANY), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(
-        F.array().cast("array<string>"))
-    mentions = stored(docs.select(F.xxhash64(text).alias("text_key"), F.explode(F.array_distinct(
-        F.flatten(F.transform(found, _units)))).alias("unit")).select("text_key", "unit.*").distinct(), "mentions")
+    mentions = stored(_with_matches(docs.select(text.alias("text")), F.col("text")).select(
+        F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(F.flatten(F.transform(
+            "found", lambda m: _units(m, F.col("known")))))).alias("unit"))
+        .select("text_key", "unit.*").where("kind != 'initial'").distinct(), "mentions")
     redrawn = _redrawn(mentions.select("kind", "value").distinct(), key)
     # Few texts hold such values, and the planner knows the written table's size.
     changes = stored(
@@ -167,16 +244,15 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
             F.when(F.col("attempts").isNotNull(), F.try_element_at(F.col("attempts"), name)), F.lit(0)))
 
     def replaced(match: Column) -> Column:
-        words = F.transform(_units(match), new)
-        return F.when(_kind(match) == "person", F.concat_ws(" ", F.substring_index(match, " ", 1), words)).otherwise(
-            F.get(words, 0))
+        words = F.array_join(F.transform(_units(match, F.col("known")), new), " ")
+        return F.when(_titled(match), F.concat_ws(" ", F.substring_index(match, " ", 1), words)).otherwise(words)
 
     names = [c for c in docs.columns if c != "replaced"]
     inner = F.col(f"row.`{text_col}`")
-    work = (docs.select(F.struct(*names).alias("row"), F.xxhash64(text).alias("text_key"), found.alias("found"))
-            .join(changes, "text_key", "left"))
+    work = _with_matches(docs.select(F.struct(*names).alias("row"), F.xxhash64(text).alias("text_key")), inner).join(
+        changes, "text_key", "left")
     changed = F.when(F.size("found") == 0, inner).otherwise(F.array_join(F.flatten(F.transform(
-        F.arrays_zip(F.split(inner, ANY, -1).alias("gap"), F.col("found").alias("match")),
+        F.arrays_zip(F.split(inner, F.col("pattern"), -1).alias("gap"), F.col("found").alias("match")),
         lambda x: F.array(x["gap"], F.coalesce(replaced(x["match"]), F.lit(""))))), ""))
     counts = F.struct(*[F.size(F.filter("found", lambda m: _kind(m) == kind)).alias(kind) for kind in PATTERNS])
     return work.select(*[(changed if c == text_col else F.col(f"row.`{c}`")).alias(c) for c in names],

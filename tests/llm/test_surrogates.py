@@ -56,3 +56,21 @@ def test_odd_rows_stay(spark):
     got = s.replace_personal_data(docs, "k")
     assert sorted(map(str, got.drop("replaced").collect())) == sorted(map(str, docs.collect()))
     assert s.replace_personal_data(documents(spark, []), "k").count() == 0
+
+
+def test_later_and_untitled_mentions_change_alike(spark):
+    # All made up for the test.
+    got = replaced(spark, [(1, "Mr John Smith came. Smith's car was SMITH red; John left."), (2, "John Smith wrote."),
+                           (3, "Hello, my name is Zorvik Quandle. Quandle agrees with Dr. A. Smith-Jones."), (4, "Smithson and a smith")])
+    found = re.fullmatch(r"Mr (\w+n) (\w+) came\. (\w+)'s car was (\w+) red; (\w+) left\.", got[1])
+    assert found and found[2] == found[3] == found[4].capitalize() and found[1] == found[5] and found[2] != "Smith"
+    assert got[2] == f"{found[1]} {found[2]} wrote."
+    named = re.fullmatch(r"Hello, my name is (\w+) (\w+)\. (\w+) agrees with Dr\. [A-Z]\. (\w+)\.", got[3])
+    assert named and named[2] == named[3] and not {"Zorvik", "Quandle", "Smith"} & set(re.findall(r"\w+", got[3]))
+    assert got[4] == "Smithson and a smith"
+
+
+@pytest.mark.parametrize("number", ["+4915112345678", "5551234567", "+33 6 12 34 56 78", "06 12 34 56 78", "015112345678", "+49 (0)151 1234567"])
+def test_phone_numbers_in_any_grouping(spark, number):
+    got = replaced(spark, [(1, f"call {number} now")])[1]  # made-up numbers
+    assert got != f"call {number} now" and re.sub("[0-9]", "9", got) == re.sub("[0-9]", "9", f"call {number} now")
