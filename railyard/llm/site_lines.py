@@ -14,10 +14,10 @@ from railyard.llm.storage import stored
 RATIO = 0.02
 #: On small sites the ratio alone would drop lines that two pages happen to share.
 LEAST_PAGES = 5
-#: A page that consists of shared lines beyond this share of its characters is a
-#: copied page, not a framed one. It stays whole for near-duplicate removal, which
-#: keeps one of its copies; dropping its lines would lose the text everywhere.
-FRAME = 0.5
+#: A page with less text of its own than this share is a near copy of others. Lines that
+#: mostly stand on such pages are copied text, not frame. They stay for near-duplicate
+#: removal, which keeps one of the copies; dropping them would lose the text everywhere.
+OWN = 0.2
 
 
 def _key(line: Column) -> Column:
@@ -42,17 +42,36 @@ def boilerplate(pages: DataFrame, site_col: str, text_col: str, ratio: float = R
             .groupBy("site").agg(F.collect_list("line").alias("common")))
 
 
+def _without(lines: Column, keys: Column) -> Column:
+    return F.when(F.size(keys) > 0, F.filter(
+        lines, lambda x: ~F.coalesce(F.array_contains(keys, _key(x)), F.lit(False)))).otherwise(lines)
+
+
+def copied_text(pages: DataFrame, common: DataFrame, site_col: str, text_col: str, own: float = OWN) -> DataFrame:
+    """One row per site that has copied pages: ``site`` and ``copied``, those of its common lines that mostly stand on them."""
+    hits = (pages.select(F.col(site_col).alias("site"), F.split(text_col, "\n").alias("lines")).join(common, "site")
+            .withColumn("hit", F.array_intersect(F.transform("lines", _key), "common")).where(F.size("hit") > 0)
+            .select("site", "hit", (F.length(F.array_join(_without(F.col("lines"), F.col("hit")), ""))
+                                    < own * F.length(F.array_join("lines", ""))).alias("copy")))
+    return (hits.select("site", "copy", F.explode("hit").alias("line")).groupBy("site", "line")
+            .agg(F.avg(F.col("copy").cast("int")).alias("copies")).where("copies > 0.5")
+            .groupBy("site").agg(F.collect_list("line").alias("copied")))
+
+
 def drop_site_lines(pages: DataFrame, site_col: str = "source", text_col: str = "text", ratio: float = RATIO,
-                    least_pages: int = LEAST_PAGES, frame: float = FRAME) -> DataFrame:
+                    least_pages: int = LEAST_PAGES, own: float = OWN) -> DataFrame:
     """``pages`` with boilerplate lines taken out of ``text_col``, and ``site_lines``:
     how many lines the page has, how many are boilerplate, how many were dropped.
 
     Rows without a site keep all lines, null text stays null, and blank lines are never
-    boilerplate. Repeated rows count as pages of their own; every row is kept. A column
+    boilerplate. Text that whole pages copy from each other stays, and so does a page that
+    would be left without text. Repeated rows count as pages of their own; every row is kept. A column
     named ``site_lines`` is replaced.
     """
     # Written first, so that the join below is planned by the table's true size.
     common = stored(boilerplate(pages, site_col, text_col, ratio, least_pages), "site-lines")
+    copied = stored(copied_text(pages, common, site_col, text_col, own), "copied-lines")
+    common = common.join(copied, "site", "left")
     names = [c for c in pages.columns if c != "site_lines"]
     row = F.struct(*names).alias("row")
     lines = F.split(F.col(f"row.`{text_col}`"), "\n")
@@ -63,14 +82,15 @@ def drop_site_lines(pages: DataFrame, site_col: str = "source", text_col: str =
         .withColumn("hit", F.when(F.col("common").isNotNull(),
                                   F.array_intersect(F.transform("lines", _key), "common")).otherwise(
             F.array().cast("array<bigint>")))
-        .withColumn("rest", F.when(F.size("hit") > 0, F.filter(
-            "lines", lambda x: ~F.coalesce(F.array_contains("hit", _key(x)), F.lit(False)))).otherwise(F.col("lines")))
-        .withColumn("left", F.array_join("rest", "\n"))
-        .withColumn("framed", F.length("left") >= (1 - frame) * F.length(F.col(f"row.`{text_col}`"))))
+        .withColumn("frame", F.when(F.col("copied").isNull(), F.col("hit")).otherwise(F.array_except("hit", "copied")))
+        .withColumn("rest", _without(F.col("lines"), F.col("hit")))
+        .withColumn("kept", _without(F.col("lines"), F.col("frame")))
+        .withColumn("left", F.array_join("kept", "\n"))
+        .withColumn("framed", F.col("left").rlike("[^\\x20\\x09-\\x0D]")))
     cleaned = F.when(F.col("framed"), F.col("left")).otherwise(F.col(f"row.`{text_col}`"))
     n = F.size("lines") - F.size("rest")
     return joined.select(
         *[(cleaned if c == text_col else F.col(f"row.`{c}`")).alias(c) for c in names],
         F.when(F.col("lines").isNotNull(), F.struct(
             F.size("lines").alias("lines"), n.alias("boilerplate"),
-            F.when(F.col("framed"), n).otherwise(F.lit(0)).alias("dropped"))).alias("site_lines"))
+            F.when(F.col("framed"), F.size("lines") - F.size("kept")).otherwise(F.lit(0)).alias("dropped"))).alias("site_lines"))

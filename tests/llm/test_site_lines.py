@@ -28,3 +28,12 @@ def test_odd_rows_and_columns_stay(spark):
     assert got.columns == [*docs.columns, "site_lines"]
     assert sorted(map(str, got.drop("site_lines").collect())) == sorted(map(str, docs.collect()))
     assert drop_site_lines(documents(spark, [])).count() == 0
+
+
+def test_short_pages_lose_a_long_frame_and_copied_text_stays(spark):
+    menu = "\n".join(f"Menu entry number {i}" for i in range(10))
+    article = "\n".join(f"Sentence {i} of an article that several pages copy." for i in range(20))
+    pages = [(i, f"{menu}\nPage {i} has {'much ' * 60}text", "en", "a") for i in range(20)]
+    pages += [(50, f"{menu}\nShort.", "en", "a")] + [(60 + i, f"{menu}\n{article}\nCopy {i}", "en", "a") for i in range(6)]
+    got = {r.doc_id: r.text for r in drop_site_lines(documents(spark, pages)).collect()}
+    assert got == {i: text.removeprefix(f"{menu}\n") for i, text, *_ in pages}
