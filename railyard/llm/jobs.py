@@ -12,7 +12,11 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.llm import language_filters, near_duplicates, phrase_index, pieces, quality_rules, secret_scan, site_lines, surrogates
+from railyard.llm import (collocations, importance_resampling, language_filters, near_duplicates, phrase_index, pieces,
+                          quality_classifier, quality_rules, secret_scan, site_lines, surrogates)
+
+#: Documents at least this likely to be good are predicted as such: a bad one kept costs less than a good one lost.
+GOOD_FROM = 0.3
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -102,3 +106,24 @@ def document_surrogates(spark: SparkSession, data_dir: str, key: str | None = No
     """
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     return surrogates.replace_personal_data(docs, key or secrets.token_hex(32)).select("doc_id", "replaced.*", "text")
+
+
+def document_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and the documents drawn to match it."""
+    found = importance_resampling.importance(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is of good quality, learned from labelled ones; a fifth of the ids is held out."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = quality_classifier.fit(docs, read(spark, data_dir, "labels").where(~held_out))
+    return quality_classifier.predict(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases of each language whose words stand together far more often than by chance."""
+    docs = read(spark, data_dir, "documents")
+    return collocations.mine(docs)
