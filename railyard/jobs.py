@@ -20,7 +20,6 @@ from railyard.sources import csv_io, feeds
 from railyard.sources.feeds import HttpFeed
 from railyard.sources.tables import Tables
 from railyard.streaming import realtime as streams
-from railyard.streaming import versioned
 
 
 # --- timetable -------------------------------------------------------------
@@ -354,7 +353,7 @@ def realtime_current_state_stream(spark: SparkSession, data_dir: str) -> DataFra
         streams.read_responses(spark, _responses_path(data_dir)), f"{out}/state",
         f"{out}/checkpoint")
     query.awaitTermination()
-    return versioned.read_latest(spark, f"{out}/state", streams.CURRENT_STATE_SCHEMA)
+    return streams.read_current_state(spark, f"{out}/state")
 
 
 def realtime_delay_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,8 +363,7 @@ def realtime_delay_windows_stream(spark: SparkSession, data_dir: str) -> DataFra
         streams.read_responses(spark, _responses_path(data_dir)), f"{out}/windows",
         f"{out}/checkpoint")
     query.awaitTermination()
-    return streams.delay_windows(
-        versioned.read_latest(spark, f"{out}/windows", streams.WINDOW_PARTIALS))
+    return streams.read_delay_windows(spark, f"{out}/windows")
 
 
 # --- whole jobs ----------------------------------------------------------------

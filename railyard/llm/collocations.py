@@ -29,11 +29,11 @@ LEAST_COUNT = 100
 LONGEST = 5
 TOP = 2_000
 UNKNOWN = "und"
-#: Words per shard, about. A shard's ids take 4 bytes a word.
-SHARD_WORDS = 1 << 20
-#: Words of the corpus per quotient, about, and the fewest quotients.
-QUOTIENT_WORDS = 1 << 17
-LEAST_QUOTIENTS = 256
+#: Words that a task gathers before it writes a shard for each language. Ids take 4 bytes a word.
+SHARD_WORDS = 1 << 22
+#: Words of the corpus per quotient, about, and the fewest quotients. One task merges a quotient's runs of all shards.
+QUOTIENT_WORDS = 1 << 22
+LEAST_QUOTIENTS = 1 << 10
 #: Tasks that each find the best phrases of their part of a language.
 PARTS = 64
 

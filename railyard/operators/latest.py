@@ -1,25 +1,23 @@
 """Latest-record-wins reduction, the core of every current-state table.
 
-The same reduction serves the batch job, the merge of a new batch into an
-existing state table, and each micro-batch of a stream: applying it twice, or
-to the union of old state and new rows, gives the same result, so replaying a
-batch after a failure changes nothing.
+It is a plain aggregate, so it also runs as a stream, whose state then holds one record
+per key. Applying it twice, or to old results and new rows together, gives the same
+result, so replaying a batch after a failure changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """Keep, for each key, the first row under ``order`` (one shuffle on the key)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return (df.withColumn("_rank", F.row_number().over(w))
-            .filter(F.col("_rank") == 1).drop("_rank"))
+def first_per_key(df: DataFrame, keys: list[str], order: Column) -> DataFrame:
+    """Keep, for each key, the row with the smallest ``order``."""
+    rest = [c for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(F.min_by(F.struct(*rest), order).alias("_first")).select(
+        *[c if c in keys else F.col(f"_first.{c}") for c in df.columns])
 
 
-def merge_latest(state: DataFrame, updates: DataFrame, keys: list[str],
-                 order: list[Column]) -> DataFrame:
-    """Upsert ``updates`` into ``state``: newer rows replace, new keys insert."""
-    return latest_per_key(state.unionByName(updates), keys, order)
+def nulls_last(value: Column) -> Column:
+    """A part of an order in which null comes last."""
+    return F.struct(value.isNull(), value)

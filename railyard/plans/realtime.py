@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railyard.functions.payloads import array_items, is_complete_json_array
-from railyard.operators.latest import latest_per_key, merge_latest
+from railyard.operators.latest import first_per_key, nulls_last
 from railyard.sources.schemas import STOPTIME_RECORD, STOPTIME_TIME
 
 PREDICTION_COLUMNS = [
@@ -86,14 +86,14 @@ CURRENT_STATE_KEYS = ["trip_id", "stop_id", "service_day"]
 CURRENT_STATE_COLUMNS = CURRENT_STATE_KEYS + [
     "call_timestamp", "cluster_id", "pattern_id", "realtime_state", "scheduled_arrival",
     "realtime_arrival", "arrival_delay", "departure_delay"]
-# Newest poll first; then the smallest pattern, then the latest predicted
-# arrival; the remaining columns only make the choice repeatable.
-def current_state_order() -> list[Column]:
-    return [
-        F.col("call_timestamp").desc(), F.col("pattern_id").asc_nulls_last(),
-        F.col("realtime_arrival").desc_nulls_last(), F.col("cluster_id").asc_nulls_last(),
-        F.col("realtime_state").asc_nulls_last(), F.col("scheduled_arrival").asc_nulls_last(),
-        F.col("arrival_delay").asc_nulls_last(), F.col("departure_delay").asc_nulls_last()]
+def newest_first() -> Column:
+    """Newest poll first; then the smallest pattern, then the latest predicted arrival.
+
+    The remaining columns only make the choice repeatable.
+    """
+    age = F.lit("9999-12-31 00:00:00").cast("timestamp_ntz") - F.col("call_timestamp")
+    return F.struct(age, nulls_last(F.col("pattern_id")), nulls_last(-F.col("realtime_arrival").cast("long")), *[
+        nulls_last(F.col(c)) for c in ("cluster_id", "realtime_state", "scheduled_arrival", "arrival_delay", "departure_delay")])
 
 
 def state_candidates(predictions: DataFrame) -> DataFrame:
@@ -104,13 +104,7 @@ def state_candidates(predictions: DataFrame) -> DataFrame:
 
 def realtime_current_state(predictions: DataFrame) -> DataFrame:
     """Latest prediction per (trip, stop, service day); late older rows never win."""
-    return latest_per_key(state_candidates(predictions), CURRENT_STATE_KEYS, current_state_order())
-
-
-def merge_current_state(state: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Upsert new predictions into an existing current-state table."""
-    return merge_latest(state.select(*CURRENT_STATE_COLUMNS), state_candidates(predictions),
-                        CURRENT_STATE_KEYS, current_state_order())
+    return first_per_key(state_candidates(predictions), CURRENT_STATE_KEYS, newest_first())
 
 
 def delay_by_pattern_hour(predictions: DataFrame) -> DataFrame:

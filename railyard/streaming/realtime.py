@@ -1,14 +1,13 @@
 """Structured Streaming jobs over landed live stop-time responses.
 
 Landed responses are read as a file stream with their declared schema. A response can
-land twice, in different batches; copies are equal, so they share a poll date. The ids
-landed so far are kept in a table by poll date, and a batch looks up only the dates it
-holds. So each response counts once however late its copy lands, and nothing that the
-stream holds in memory grows with its age.
+land twice, in different batches, and counts once however late its copy lands. The
+history keeps the ids landed so far in a table by poll date, and a batch looks up only
+the dates it holds. The current state and the delay windows are aggregates whose state
+Spark keeps; a batch writes only the keys that it changed.
 
 Every sink is written per micro-batch under that batch's id, so a batch replayed after
-a restart overwrites its own output: no row is lost or applied twice. Output belongs to
-the checkpoint that wrote it; another checkpoint over it is refused.
+a restart overwrites its own output: no row is lost or applied twice.
 """
 
 from __future__ import annotations
@@ -17,9 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from railyard.functions.payloads import array_items
+from railyard.operators.latest import first_per_key
 from railyard.plans import realtime
-from railyard.sources.schemas import STOPTIME_RESPONSES
-from railyard.streaming import versioned
+from railyard.sources.schemas import STOPTIME_RECORD, STOPTIME_RESPONSES, STOPTIME_TIME
+from railyard.sources.tables import path_exists
+
 
 def read_responses(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
                    ) -> DataFrame:
@@ -43,7 +45,7 @@ def first_landed(batch: DataFrame, batch_id: int, ids_path: str) -> DataFrame:
     dated = batch.dropDuplicates(["response_id"]).withColumn(
         "poll_date", F.coalesce(F.to_date("call_timestamp"), F.lit("1970-01-01").cast("date")))
     folders = [f"{ids_path.rstrip('/')}/poll_date={r.poll_date}" for r in dated.select("poll_date").distinct().collect()]
-    folders = [f for f in folders if versioned.exists(spark, f)]
+    folders = [f for f in folders if path_exists(spark, f)]
     if folders:
         earlier = (spark.read.schema(_IDS).option("basePath", ids_path).parquet(*folders)
                    .where(F.col("batch_id") < batch_id).select("response_id"))
@@ -54,6 +56,15 @@ def first_landed(batch: DataFrame, batch_id: int, ids_path: str) -> DataFrame:
     return dated.select(*batch.columns)
 
 
+def _refuse_foreign_output(spark: SparkSession, path: str, checkpoint: str) -> None:
+    """Raise if a new checkpoint would start over existing output.
+
+    Its batch numbers restart, so it would replace some rows of the old run and miss others.
+    """
+    if path_exists(spark, path) and not path_exists(spark, f"{checkpoint}/metadata"):
+        raise ValueError(f"{path} holds the output of another run's checkpoint; start {checkpoint} over a new path")
+
+
 def _batch_path(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={batch_id}"
 
@@ -72,7 +83,7 @@ def start_poll_stream(responses: DataFrame, history_path: str, errors_path: str,
     Side output: failed requests go to ``errors_path``.  When ``jdbc_url`` is
     given, each batch is also appended to a database table.
     """
-    versioned.claim(responses.sparkSession, history_path, checkpoint)
+    _refuse_foreign_output(responses.sparkSession, history_path, checkpoint)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = first_landed(batch, batch_id, f"{history_path.rstrip('/')}-ids").persist()
@@ -113,41 +124,31 @@ CURRENT_STATE_SCHEMA = T.StructType(sorted(
     CURRENT_STATE_SCHEMA.fields, key=lambda f: realtime.CURRENT_STATE_COLUMNS.index(f.name)))
 
 
-def _update(rows: DataFrame, part: Column, path: str, version: int, schema: T.StructType, merge) -> None:
-    """Merge ``rows`` into the parts of the table at ``path`` that they touch, as ``version``."""
-    rows = rows.withColumn(versioned.PART, part.cast("string")).persist()
-    touched = [r[0] for r in rows.select(versioned.PART).distinct().collect()]
-    if touched:
-        state = versioned.read_latest(rows.sparkSession, path, schema, before=version, parts=touched)
-        merged = merge(state, rows.drop(versioned.PART)).select(*schema.fieldNames())
-        versioned.write_version(merged.withColumn(versioned.PART, part.cast("string")), path, version)
-    rows.unpersist()
+def _write_changes(changes: DataFrame, path: str, checkpoint: str, trigger: dict | None):
+    """Run an aggregate as a stream; each batch writes the keys it changed."""
+    _refuse_foreign_output(changes.sparkSession, path, checkpoint)
 
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(_batch_path(path, batch_id))
 
-def update_current_state(predictions: DataFrame, state_path: str, version: int) -> None:
-    """Upsert predictions into the current-state table, which is kept by service day."""
-    _update(realtime.state_candidates(predictions), F.col("service_day"), state_path, version,
-            CURRENT_STATE_SCHEMA, realtime.merge_current_state)
+    return (changes.writeStream.outputMode("update").foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def start_current_state_stream(responses: DataFrame, state_path: str, checkpoint: str,
                                trigger: dict | None = None):
-    """Upsert each micro-batch's predictions into the versioned current-state table.
+    """Keep the latest prediction per (trip, stop, service day) as responses land.
 
-    Latest-wins merging is idempotent, so copies of a response need no
-    deduplication here and late older predictions never replace newer ones.
+    Copies of a response need no deduplication here: the latest row wins however often it comes.
     """
-    versioned.claim(responses.sparkSession, state_path, checkpoint)
-    made: set[int] = set()
+    return _write_changes(realtime.realtime_current_state(realtime.flatten_predictions(responses)),
+                          state_path, checkpoint, trigger)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        update_current_state(realtime.flatten_predictions(batch), state_path, batch_id)
-        versioned.drop_superseded(batch.sparkSession, state_path, batch_id, made)
-        made.add(batch_id)
 
-    return (responses.writeStream.foreachBatch(write_batch)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+def read_current_state(spark: SparkSession, state_path: str) -> DataFrame:
+    """The current state that the batches below ``state_path`` add up to."""
+    return realtime.realtime_current_state(read_batches(spark, state_path, CURRENT_STATE_SCHEMA))
 
 
 def half_hour_start(ts: Column) -> Column:
@@ -156,72 +157,54 @@ def half_hour_start(ts: Column) -> Column:
     return F.when(F.minute(ts) >= 30, hour + F.expr("INTERVAL 30 MINUTES")).otherwise(hour)
 
 
-WINDOW_PARTIALS = T.StructType([
-    T.StructField("cluster_id", T.StringType()), T.StructField("window_start", T.TimestampNTZType()),
-    T.StructField("predictions", T.LongType()), T.StructField("delayed", T.LongType()),
-    T.StructField("delay_sum", T.LongType()), T.StructField("delay_count", T.LongType()),
-    T.StructField("max_arrival_delay", T.IntegerType())])
-
-
-def window_partials(predictions: DataFrame) -> DataFrame:
-    """Mergeable half-hour partial aggregates per cluster."""
-    return (predictions.withColumn("window_start", half_hour_start(F.col("call_timestamp")))
-            .groupBy("cluster_id", "window_start")
-            .agg(F.count("*").alias("predictions"),
-                 F.count(F.when(F.col("arrival_delay") > 60, True)).alias("delayed"),
-                 F.sum("arrival_delay").cast("bigint").alias("delay_sum"),
-                 F.count("arrival_delay").alias("delay_count"),
-                 F.max("arrival_delay").alias("max_arrival_delay")))
+WINDOWS_SCHEMA = ("cluster_id string, window_start timestamp_ntz, window_end timestamp_ntz, predictions long, "
+                  "delayed long, avg_arrival_delay double, max_arrival_delay int")
 
 
-def merge_partials(state: DataFrame, partials: DataFrame) -> DataFrame:
-    """Add new partials to stored ones; a null cluster is one group of its own."""
-    return (state.unionByName(partials).groupBy("cluster_id", "window_start")
-            .agg(F.sum("predictions").cast("bigint").alias("predictions"),
-                 F.sum("delayed").cast("bigint").alias("delayed"),
-                 F.sum("delay_sum").cast("bigint").alias("delay_sum"),
-                 F.sum("delay_count").cast("bigint").alias("delay_count"),
-                 F.max("max_arrival_delay").alias("max_arrival_delay")))
+def response_delays(responses: DataFrame) -> DataFrame:
+    """One small row per usable response with predictions: its cluster, half hour, and delays summed up."""
+    record = lambda item: F.coalesce(F.from_json(item, STOPTIME_RECORD)["times"], F.array().cast("array<string>"))
+    calls = F.flatten(F.transform(array_items(F.col("body")), record))
+    delays = F.transform(calls, lambda call: F.from_json(call, STOPTIME_TIME)["arrivalDelay"])
+    known = F.filter("delays", lambda d: d.isNotNull())
+    return (responses.where(realtime.usable(responses))
+            .select("response_id", "cluster_id", half_hour_start(F.col("call_timestamp")).alias("window_start"), delays.alias("delays"))
+            .where(F.size("delays") > 0)
+            .select("response_id", "cluster_id", "window_start", F.size("delays").alias("n"),
+                    F.size(F.filter("delays", lambda d: d > 60)).alias("late"), F.size(known).alias("known"),
+                    F.aggregate(known, F.lit(0).cast("long"), lambda a, d: a + d).alias("total"),
+                    F.array_max("delays").alias("most")))
 
 
-def delay_windows(partials: DataFrame) -> DataFrame:
-    """Final half-hour summary from merged partials."""
-    return partials.select(
-        "cluster_id", "window_start",
-        (F.col("window_start") + F.expr("INTERVAL 30 MINUTES")).alias("window_end"),
-        "predictions", "delayed",
-        F.try_divide(F.col("delay_sum"), F.col("delay_count")).cast("double")
-        .alias("avg_arrival_delay"),
-        "max_arrival_delay")
+def delay_windows(responses: DataFrame) -> DataFrame:
+    """Half-hour delay summary per cluster; a null cluster is one group of its own.
 
-
-def update_windows(partials: DataFrame, windows_path: str, version: int) -> None:
-    """Add partial aggregates to the windows table, which is kept by date."""
-    _update(partials, F.to_date("window_start"), windows_path, version, WINDOW_PARTIALS, merge_partials)
+    Only the small rows are shuffled, first by response to drop copies, then by window.
+    """
+    return (response_delays(responses).dropDuplicates(["response_id"]).groupBy("cluster_id", "window_start")
+            .agg(F.sum("n").alias("predictions"), F.sum("late").alias("delayed"),
+                 F.try_divide(F.sum("total"), F.sum("known")).cast("double").alias("avg_arrival_delay"),
+                 F.max("most").alias("max_arrival_delay"))
+            .select("cluster_id", "window_start", (F.col("window_start") + F.expr("INTERVAL 30 MINUTES")).alias("window_end"),
+                    "predictions", "delayed", "avg_arrival_delay", "max_arrival_delay"))
 
 
 def start_delay_windows_stream(responses: DataFrame, windows_path: str, checkpoint: str,
                                trigger: dict | None = None):
-    """Half-hour delay summary per cluster, updated as responses land (late ones included)."""
-    versioned.claim(responses.sparkSession, windows_path, checkpoint)
-    made: set[int] = set()
+    """``delay_windows``, updated as responses land, late ones included."""
+    return _write_changes(delay_windows(responses), windows_path, checkpoint, trigger)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_landed(batch, batch_id, f"{windows_path.rstrip('/')}-ids")
-        update_windows(window_partials(realtime.flatten_predictions(fresh)), windows_path, batch_id)
-        versioned.drop_superseded(batch.sparkSession, windows_path, batch_id, made)
-        made.add(batch_id)
 
-    return (responses.writeStream.foreachBatch(write_batch)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+def read_delay_windows(spark: SparkSession, windows_path: str) -> DataFrame:
+    """Each window as the last batch that changed it left it."""
+    schema = T.StructType.fromDDL(f"{WINDOWS_SCHEMA}, batch_id long")
+    return first_per_key(read_batches(spark, windows_path, schema), ["cluster_id", "window_start"],
+                         -F.col("batch_id")).drop("batch_id")
 
 
 # Reference SQL (DuckDB dialect) of the final window table, used by the tests.
-def _delay_windows_sql() -> str:
-    from railyard.plans.realtime import INGEST_REALTIME_SQL
-    return f"""
-WITH p AS ({INGEST_REALTIME_SQL}),
+REALTIME_DELAY_WINDOWS_SQL = f"""
+WITH p AS ({realtime.INGEST_REALTIME_SQL}),
 w AS (SELECT *, date_trunc('hour', call_timestamp)
                + CASE WHEN minute(call_timestamp) >= 30 THEN INTERVAL 30 MINUTE
                       ELSE INTERVAL 0 MINUTE END AS window_start FROM p)
@@ -230,6 +213,3 @@ SELECT cluster_id, window_start, window_start + INTERVAL 30 MINUTE AS window_end
        avg(arrival_delay) AS avg_arrival_delay, max(arrival_delay) AS max_arrival_delay
 FROM w GROUP BY cluster_id, window_start
 """
-
-
-REALTIME_DELAY_WINDOWS_SQL = _delay_windows_sql()
