@@ -401,26 +401,3 @@ SELECT split_part(regexp_replace(file, '^.*/', ''), '.', 1) AS line, sheet, row,
        label AS row_label, margin, cells_sum
 FROM m WHERE abs(margin - cells_sum) > 0.005
 """
-
-DIM_TIME_SQL = f"""
-WITH l AS (SELECT DISTINCT timelaps AS timelaps_label FROM ({SURVEY_MODE_TRANSFERS_SQL})
-           WHERE timelaps <> 'ALL'),
-b AS (SELECT timelaps_label,
-             replace(split_part(timelaps_label, '-', 1), 'H', ':') || ':00' AS start_hour,
-             replace(split_part(timelaps_label, '-', 2), 'H', ':') || ':00' AS end_hour FROM l)
-SELECT CAST(row_number() OVER (ORDER BY timelaps_label) AS INTEGER) AS timelaps_id,
-       timelaps_label, start_hour, end_hour,
-       CASE WHEN end_hour BETWEEN '07:30:00' AND '11:30:00' THEN 'MATIN'
-            WHEN end_hour BETWEEN '11:30:00' AND '13:30:00' THEN 'MIDI'
-            WHEN end_hour BETWEEN '13:30:00' AND '18:30:00' THEN 'APRES-MIDI'
-            WHEN end_hour BETWEEN '18:30:00' AND '21:30:00' THEN 'SOIR'
-            ELSE 'NUIT' END AS hour_class
-FROM b
-"""
-
-OD_BY_HOUR_CLASS_SQL = f"""
-SELECT od.line, od.line_direction, od.goal, t.hour_class,
-       sum(od.passengers_count) AS passengers, count(*) AS cells
-FROM ({SURVEY_OD_SQL}) od JOIN ({DIM_TIME_SQL}) t ON t.timelaps_label = od.timelaps
-GROUP BY ALL
-"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,9 +20,6 @@ CASES = [
     ("flow", lambda c: S.fact_stop_flow(S.survey_od(c)), S.FACT_STOP_FLOW_SQL),
     ("load", lambda c: S.survey_cluster_load(S.survey_od(c)), S.SURVEY_CLUSTER_LOAD_SQL),
     ("margin", S.survey_margin_check, S.SURVEY_MARGIN_CHECK_SQL),
-    ("dim_time", lambda c: S.dim_time(S.survey_mode_transfers(c)), S.DIM_TIME_SQL),
-    ("by_class", lambda c: S.od_by_hour_class(S.survey_od(c), S.dim_time(S.survey_mode_transfers(c))),
-     S.OD_BY_HOUR_CLASS_SQL),
 ]
 
 
@@ -30,6 +29,30 @@ def test_matches_reference_sql(spark, dataset, name, job, sql):
     assert_same_rows(job(Tables(spark, folder).survey_cells), con, sql)
 
 
+def test_time_bands_of_worked_labels(spark):
+    # Made-up bands, one of each part of the day; ALL and null are none.
+    labels = ["19H00-21H00", "06H00-07H29", "07H00-09H00", None, "ALL", "12H00-13H00", "16H00-18H00", "07H00-09H00"]
+    bands = S.dim_time(spark.createDataFrame([(x,) for x in labels], "timelaps string"))
+    assert sorted(map(tuple, bands.collect())) == [
+        (1, "06H00-07H29", "06:00:00", "07:29:00", "NUIT"), (2, "07H00-09H00", "07:00:00", "09:00:00", "MATIN"),
+        (3, "12H00-13H00", "12:00:00", "13:00:00", "MIDI"), (4, "16H00-18H00", "16:00:00", "18:00:00", "APRES-MIDI"),
+        (5, "19H00-21H00", "19:00:00", "21:00:00", "SOIR")]
+
+
+def test_passengers_by_day_part_equal_a_plain_recount(spark, dataset):
+    cells = Tables(spark, dataset[0]).survey_cells
+    od, bands = S.survey_od(cells), S.dim_time(S.survey_mode_transfers(cells))
+    part = {b.timelaps_label: b.hour_class for b in bands.collect()}
+    want = defaultdict(lambda: [0.0, 0])
+    for r in od.collect():
+        if r.timelaps in part:
+            held = want[r.line, r.line_direction, r.goal, part[r.timelaps]]
+            held[0] += r.passengers_count or 0
+            held[1] += 1
+    got = {tuple(r)[:4]: list(r)[4:] for r in S.od_by_hour_class(od, bands).collect()}
+    assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k]) for k in want)
+
+
 def _cells(spark, sheets: dict[str, list[list]], toc: list[str], file="enquetes/X.xlsx"):
     rows = [(file, "SOMMAIRE", i, 0, name) for i, name in enumerate(toc)]
     for sheet, grid in sheets.items():
