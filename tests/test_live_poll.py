@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
+import time
 import urllib.parse
 from collections import Counter
 
 from railyard.plans.live_poll import live_poll
 from railyard.sources.feeds import HttpFeed, refresh_referentials
+from railyard.sources.rounds import RoundReader, poll_rounds
 from railyard.sources.schemas import LINE_CLUSTERS
+from railyard.streaming.live_poll import read_rounds, start_live_polls
 
 BODY = json.dumps([{"pattern": {"id": "P"}, "times": [{"stopId": "S", "tripId": "T"}, {"stopId": "S2"}]}])
 
@@ -67,3 +70,33 @@ def test_each_stop_is_asked_once(spark, scratch_dir):
     assert {n for name, n in asked.items() if "occupancy" in name} == {1} and len(asked) == 6
     assert got["line_stops"] == 3 and got["stop_occupancy"] == 1
     assert [r.stop_id for r in spark.read.parquet(f"{scratch_dir}/out/stop_occupancy_failures").collect()] == ["SEM:2"]
+
+
+def test_rounds_go_on_after_a_restart(spark, scratch_dir):
+    """Requests of a stream are counted by the files that a made-up transport leaves."""
+    import os
+    import uuid
+
+    log = f"{scratch_dir}/requests"
+    os.makedirs(log)
+
+    def transport(url: str, headers: dict, timeout: float):
+        open(os.path.join(log, f"{url.split('/clusters/')[1].split('/')[0]}#{uuid.uuid4().hex}"), "w").close()
+        return replay(url, headers, timeout)
+
+    codes = ["SEM:Gare du Nord é", "SEM:empty", "SEM:bad", None]
+    clusters = spark.createDataFrame([(f"c{i}", c, None, None, None, None, None, "L", i) for i, c in enumerate(codes)], LINE_CLUSTERS)
+    feed, ckpt = HttpFeed("https://feed.invalid", transport=transport), f"{scratch_dir}/checkpoint"
+    for last in (1, 1, 4):  # the second run finds no round due
+        rounds = poll_rounds(spark, first=0, last=last, every=1)
+        start_live_polls(spark, feed, clusters, rounds, f"{scratch_dir}/out", ckpt).awaitTermination()
+    assert sorted(map(tuple, read_rounds(spark, f"{scratch_dir}/out").collect())) == [(n, 4, 2, 2, 1, 0) for n in range(5)]
+    assert set(Counter(name.split("#")[0] for name in os.listdir(log)).values()) == {5}
+    assert spark.read.parquet(f"{scratch_dir}/out/history").count() == 10
+
+
+def test_rounds_fall_due_one_by_one():
+    start = time.time() - 100
+    due = lambda **more: RoundReader({"first": "7", "start": str(start), "every": "40", **more}).latestOffset()["next"]
+    assert due() == 10 and due(last="8") == 9
+    assert RoundReader({"first": "7", "start": str(time.time() + 60)}).latestOffset()["next"] == 7
