@@ -407,6 +407,11 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.warehouse_build(spark, data_dir, run_folder(spark, "warehouse_build"))
 
 
+def warehouse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the whole warehouse by name and profile every column of it."""
+    return warehouse.warehouse_profile(spark, data_dir, run_folder(spark, "warehouse_profile"))
+
+
 # --- further reports -------------------------------------------------------------
 
 def stop_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:

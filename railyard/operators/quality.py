@@ -29,3 +29,16 @@ def check_not_null(df: DataFrame, column: str, model: str) -> DataFrame:
 
 def key_tests(df: DataFrame, column: str, model: str) -> DataFrame:
     return check_unique(df, column, model).unionByName(check_not_null(df, column, model))
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """One row per column: ``column_name, rows, nulls, distinct_values``, all found in one pass.
+
+    ``distinct_values`` comes from a sketch of 16 KB at most, with a standard error below 1 %.
+    """
+    distinct = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(F.col(f"`{c}`").cast("string"), 14))
+    measured = df.agg(F.count("*").alias("rows"), *[
+        F.struct(F.lit(c).alias("column_name"), F.count(F.col(f"`{c}`")).alias("held"),
+                 F.coalesce(distinct(c), F.lit(0)).alias("distinct_values")).alias(f"_{i}") for i, c in enumerate(df.columns)])
+    return measured.select("rows", F.inline(F.array(*[f"_{i}" for i in range(len(df.columns))]))).select(
+        "column_name", "rows", (F.col("rows") - F.col("held")).alias("nulls"), "distinct_values")

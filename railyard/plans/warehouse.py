@@ -10,19 +10,14 @@ from pyspark.sql.types import StructType
 
 from railyard.functions.distance import register_distance_function
 from railyard.functions.ids import file_stem
-from railyard.operators.quality import key_tests
+from railyard.operators.quality import column_profile, key_tests
 from railyard.plans import calendar, network, services, surveys, trips
 from railyard.sources.csv_io import write_partitioned
 from railyard.sources.schemas import SURVEY_CELLS
-from railyard.sources.tables import Tables, path_exists, union_all_by_name
+from railyard.sources.tables import Tables, materialize, path_exists, union_all_by_name
 from railyard.sources.workbooks import read_workbooks
 
 
-def _count(spark: SparkSession, path: str, label_col: str, label: str) -> DataFrame:
-    return (spark.read.parquet(path).groupBy().agg(F.count("*").alias("rows"))
-            .select(F.lit(label).alias(label_col), "rows"))
-
-
 def _union(frames: list[DataFrame]) -> DataFrame:
     return union_all_by_name(frames)
 
@@ -84,44 +79,62 @@ WAREHOUSE_MODELS = ["stg_stop_hierarchy", "stg_trip_indic", "dim_stop", "dim_clu
                     "fact_stop_flow"]
 
 
-def warehouse_build(spark: SparkSession, data_dir: str, out_dir: str,
-                    as_of: datetime | None = None) -> DataFrame:
+def schema_of(model: str) -> str:
+    """The catalog schema in which a model is published."""
+    return "staging" if model.startswith("stg_") else "core"
+
+
+def published(spark: SparkSession, model: str) -> DataFrame:
+    """A model as it was last published, by name."""
+    return spark.table(f"{schema_of(model)}.{model}")
+
+
+def publish_warehouse(spark: SparkSession, data_dir: str, out_dir: str, as_of: datetime | None = None) -> None:
     """Build staging, dimensions and facts from scratch, then run the key tests.
 
-    Raw tables load with declared schemas and lower-cased names.  Every model
-    is written with a full refresh under ``<out_dir>/<layer>/<model>`` and the
-    next layer reads the written tables, so each layer's lineage starts at a
-    stored table.  Key-test violations are stored, never fatal.  Returns one
-    row per model with its row count.
+    Raw tables load with declared schemas and lower-cased names. Every model is published
+    by name with a full refresh, in the schema ``staging`` or ``core``, with its files
+    under ``<out_dir>/<schema>/<model>``. The next layer reads the published tables, so
+    each layer's lineage starts at a stored table. Visit measures are bucketed by trip,
+    and the services fact groups them without another shuffle. Key-test violations are
+    stored, never fatal.
     """
     t = Tables(spark, data_dir)
     out = out_dir.rstrip("/")
     as_of = as_of or datetime.now()
-    paths: dict[str, str] = {}
-
-    def save(df: DataFrame, layer: str, name: str) -> DataFrame:
-        path = f"{out}/{layer}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        paths[name] = path
-        return spark.read.parquet(path)
-
-    hierarchy = save(network.stg_stop_hierarchy(t.line_stops, t.gtfs_stops, t.line_clusters,
-                                                t.cities, as_of), "staging", "stg_stop_hierarchy")
-    indic = save(trips.stg_trip_indic(t.stop_times), "staging", "stg_trip_indic")
-    stops = save(network.dim_stop(hierarchy), "core", "dim_stop")
-    save(network.dim_cluster(hierarchy, as_of), "core", "dim_cluster")
-    lines = save(network.dim_line(t.feed_lines, as_of), "core", "dim_line")
+
+    def save(df: DataFrame, name: str, bucket_by: str | None = None) -> DataFrame:
+        schema = schema_of(name)
+        return materialize(df, f"{schema}.{name}", path=f"{out}/{schema}/{name}", bucket_by=bucket_by)
+
+    hierarchy = save(network.stg_stop_hierarchy(t.line_stops, t.gtfs_stops, t.line_clusters, t.cities, as_of),
+                     "stg_stop_hierarchy")
+    indic = save(trips.stg_trip_indic(t.stop_times), "stg_trip_indic", bucket_by="trip_id")
+    stops = save(network.dim_stop(hierarchy), "dim_stop")
+    save(network.dim_cluster(hierarchy, as_of), "dim_cluster")
+    lines = save(network.dim_line(t.feed_lines, as_of), "dim_line")
     cells = t.survey_cells
     catalogue = surveys.sheet_catalogue(cells)
-    save(surveys.dim_time(surveys.survey_mode_transfers(cells, catalogue)), "core", "dim_time")
-    dates = save(calendar.dim_calendar(spark), "core", "dim_calendar")
-    save(network.fact_relation_stop_line(t.line_stops, lines, stops), "core",
-         "fact_relation_stop_line")
+    save(surveys.dim_time(surveys.survey_mode_transfers(cells, catalogue)), "dim_time")
+    dates = save(calendar.dim_calendar(spark), "dim_calendar")
+    save(network.fact_relation_stop_line(t.line_stops, lines, stops), "fact_relation_stop_line")
     save(services.fact_services_from_indic(indic, t.trips, t.calendar_dates, t.feed_lines,
-                                           t.line_stops, stops, lines, dates),
-         "core", "fact_services")
-    save(surveys.fact_stop_flow(surveys.survey_od(cells, catalogue)), "core", "fact_stop_flow")
+                                           t.line_stops, stops, lines, dates), "fact_services")
+    save(surveys.fact_stop_flow(surveys.survey_od(cells, catalogue)), "fact_stop_flow")
     (key_tests(lines, "line_id", "dim_line").unionByName(key_tests(stops, "stop_id", "dim_stop"))
      .write.mode("overwrite").parquet(f"{out}/tests/warehouse_tests"))
     register_distance_function(spark)
-    return _union([_count(spark, paths[m], "model", m) for m in WAREHOUSE_MODELS])
+
+
+def warehouse_build(spark: SparkSession, data_dir: str, out_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Publish the whole warehouse and return the row count of each model."""
+    publish_warehouse(spark, data_dir, out_dir, as_of)
+    return _union([published(spark, m).agg(F.count("*").alias("rows")).select(F.lit(m).alias("model"), "rows")
+                   for m in WAREHOUSE_MODELS])
+
+
+def warehouse_profile(spark: SparkSession, data_dir: str, out_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Publish the whole warehouse and profile every column of each model: rows, nulls and distinct values."""
+    publish_warehouse(spark, data_dir, out_dir, as_of)
+    return _union([column_profile(published(spark, m)).select(
+        F.lit(schema_of(m)).alias("schema_name"), F.lit(m).alias("model"), "*") for m in WAREHOUSE_MODELS])

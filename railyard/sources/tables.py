@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from railyard.sources.schemas import TABLES
 
+#: Spark allows no more buckets unless told otherwise.
+MOST_BUCKETS = 100_000
+
 
 def lower_names(df: DataFrame) -> DataFrame:
     """Lower-case every column name, as the warehouse reads raw tables."""
@@ -55,15 +58,25 @@ def read_or_fetch(spark: SparkSession, path: str, fetch) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def materialize(df: DataFrame, name: str, kind: str = "table", path: str | None = None) -> DataFrame:
-    """Publish a model as a catalog table (full refresh) or as a temporary view."""
+def materialize(df: DataFrame, name: str, kind: str = "table", path: str | None = None,
+                bucket_by: str | None = None) -> DataFrame:
+    """Publish a model as a catalog table (full refresh) or as a temporary view.
+
+    ``name`` may carry a schema, which is created if it is missing. Later jobs that join
+    or group by the column ``bucket_by`` read the table without a shuffle. Partition
+    ``df`` by that column before, so that each bucket is written as one file.
+    """
     spark = df.sparkSession
     if kind == "view":
         df.createOrReplaceTempView(name)
     elif kind == "table":
+        if "." in name:
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{name.split('.')[0]}`")
         writer = df.write.mode("overwrite").format("parquet")
         if path:
             writer = writer.option("path", path)
+        if bucket_by:
+            writer = writer.bucketBy(min(MOST_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions"))), bucket_by)
         writer.saveAsTable(name)
     else:
         raise ValueError(f"unknown materialization {kind!r}")
