@@ -32,7 +32,7 @@ WINDOW = 10
 #: Words around the rarest term of a window within which a near match has all its terms.
 REACH = 15
 #: Text bytes per segment of the index.
-SEGMENT_BYTES = 2 << 20
+SEGMENT_BYTES = 1 << 18
 #: Test words per block: their windows take some 16 MB.
 BLOCK_WORDS = 200_000
 
@@ -75,7 +75,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     return stored(map_batches(
         source, _segments, "segment long, ids array<long>, starts array<long>, terms binary, ends binary, positions binary"),
-        "phrase-index")
+        "phrase-index", large_rows=True)
 
 
 @dataclass
