@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from railyard.llm.storage import stored
 
 RATIO = 0.02
-#: On small sites the ratio alone would drop lines that two pages happen to share.
-LEAST_PAGES = 5
-#: A page with less text of its own than this share is a near copy of others. Lines that
-#: mostly stand on such pages are copied text, not frame. They stay for near-duplicate
-#: removal, which keeps one of the copies; dropping them would lose the text everywhere.
+#: On small sites the ratio alone would drop lines that two pages happen to share. Lines on
+#: fewer pages than this are boilerplate only if most pages of the site carry them.
+FEW_PAGES = 5
+#: A page with less text of its own than this share may be a near copy of others. Lines that
+#: mostly stand on such pages are copied text, not frame, unless most pages of the site carry
+#: them. They stay for near-duplicate removal, which keeps one of the copies; dropping them
+#: would lose the text everywhere.
 OWN = 0.2
 
 
@@ -27,8 +29,9 @@ def _key(line: Column) -> Column:
 
 
 def boilerplate(pages: DataFrame, site_col: str, text_col: str, ratio: float = RATIO,
-                least_pages: int = LEAST_PAGES) -> DataFrame:
-    """One row per site that has boilerplate: ``site`` and ``common``, hashes of those lines.
+                few_pages: int = FEW_PAGES) -> DataFrame:
+    """One row per site that has boilerplate: ``site``, ``common``, hashes of those lines, and ``most``,
+    those of them that more than half of the pages carry.
 
     A site's list is bounded: lines on at least ``ratio`` of its pages number at most
     the mean count of lines per page divided by ``ratio``.
@@ -37,9 +40,10 @@ def boilerplate(pages: DataFrame, site_col: str, text_col: str, ratio: float = R
     totals = known.groupBy("site").agg(F.count("*").alias("pages"))
     lines = known.select("site", F.explode(F.array_distinct(
         F.transform(F.split("text", "\n"), _key))).alias("line")).where("line is not null")
-    held = lines.groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
-    return (held.join(totals, "site").where(F.col("n") > ratio * F.col("pages"))
-            .groupBy("site").agg(F.collect_list("line").alias("common")))
+    held = lines.groupBy("site", "line").agg(F.count("*").alias("n")).where("n > 1")
+    most = 2 * F.col("n") > F.col("pages")
+    return (held.join(totals, "site").where((F.col("n") > ratio * F.col("pages")) & (most | (F.col("n") >= few_pages)))
+            .groupBy("site").agg(F.collect_list("line").alias("common"), F.collect_list(F.when(most, F.col("line"))).alias("most")))
 
 
 def _without(lines: Column, keys: Column) -> Column:
@@ -59,7 +63,7 @@ def copied_text(pages: DataFrame, common: DataFrame, site_col: str, text_col: st
 
 
 def drop_site_lines(pages: DataFrame, site_col: str = "source", text_col: str = "text", ratio: float = RATIO,
-                    least_pages: int = LEAST_PAGES, own: float = OWN) -> DataFrame:
+                    few_pages: int = FEW_PAGES, own: float = OWN) -> DataFrame:
     """``pages`` with boilerplate lines taken out of ``text_col``, and ``site_lines``:
     how many lines the page has, how many are boilerplate, how many were dropped.
 
@@ -69,9 +73,10 @@ def drop_site_lines(pages: DataFrame, site_col: str = "source", text_col: str =
     named ``site_lines`` is replaced.
     """
     # Written first, so that the join below is planned by the table's true size.
-    common = stored(boilerplate(pages, site_col, text_col, ratio, least_pages), "site-lines")
+    common = stored(boilerplate(pages, site_col, text_col, ratio, few_pages), "site-lines")
     copied = stored(copied_text(pages, common, site_col, text_col, own), "copied-lines")
-    common = common.join(copied, "site", "left")
+    common = stored(common.join(copied, "site", "left").select(
+        "site", "common", F.array_except("copied", "most").alias("copied")), "site-frames")
     names = [c for c in pages.columns if c != "site_lines"]
     row = F.struct(*names).alias("row")
     lines = F.split(F.col(f"row.`{text_col}`"), "\n")

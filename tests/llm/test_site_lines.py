@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 from railyard.llm.site_lines import drop_site_lines
 from tests.llm.rows import documents, odd_texts, prose
 
@@ -37,3 +40,22 @@ def test_short_pages_lose_a_long_frame_and_copied_text_stays(spark):
     pages += [(50, f"{menu}\nShort.", "en", "a")] + [(60 + i, f"{menu}\n{article}\nCopy {i}", "en", "a") for i in range(6)]
     got = {r.doc_id: r.text for r in drop_site_lines(documents(spark, pages)).collect()}
     assert got == {i: text.removeprefix(f"{menu}\n") for i, text, *_ in pages}
+
+
+def test_frames_of_small_sites_and_of_short_pages(spark):
+    menu = "\n".join(f"Menu entry number {i}" for i in range(10))
+    pages = [(i, f"{menu}\nPage {i}", "en", "short pages") for i in range(100)]
+    pages += [(200 + i, f"Menu\n{prose(i, 40)}" + "\nSaid twice" * (i < 2), "en", "four pages") for i in range(4)]
+    got = {r.doc_id: r.text for r in drop_site_lines(documents(spark, pages)).collect()}
+    assert all(got[i] == f"Page {i}" for i in range(100))
+    assert got == got | {i: text.removeprefix("Menu\n") for i, text, *_ in pages[100:]}
+
+
+def test_lines_equal_a_plain_recount(spark):
+    """Every line on more than a tenth of its site's pages goes; the others stay in place."""
+    drawn = random.Random(3)
+    lines = [f"Line {i} of the site" for i in range(60)]
+    pages = [(i, "\n".join([prose(i, 200).replace("\n", " "), *drawn.choices(lines, range(60), k=3)]), "en", f"s{i % 3}") for i in range(150)]
+    on = Counter((site, line) for _, text, _, site in pages for line in set(text.split("\n")))
+    want = {i: "\n".join(x for x in text.split("\n") if on[site, x] <= 5) for i, text, _, site in pages}
+    assert {r.doc_id: r.text for r in drop_site_lines(documents(spark, pages), ratio=0.1).collect()} == want
