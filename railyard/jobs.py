@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from railyard.operators.quality import key_tests
-from railyard.plans import (calendar, delivery, geography, network, occupancy, publish, realtime, services,
+from railyard.plans import (calendar, delivery, fleet, geography, matching, network, occupancy, publish, realtime, services,
                             supply, surveys, topology, trips, warehouse)
 from railyard.plans.live_poll import live_poll as run_live_poll
 from railyard.session import run_folder
@@ -468,3 +468,27 @@ def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def survey_section_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surveyed passengers on board between neighbouring clusters of each line."""
     return surveys.survey_section_load(Tables(spark, data_dir).survey_cells)
+
+
+def likely_communes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most similar known commune for each network stop whose commune is unknown."""
+    t = Tables(spark, data_dir)
+    return matching.likely_communes(network.unmatched_stop_cities(t.line_stops, t.cities), t.cities)
+
+
+def live_trip_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled trip most likely behind each live trip that the timetable does not know."""
+    t = Tables(spark, data_dir)
+    return matching.live_trip_candidates(_predictions(t), t.trips, t.stop_times, t.calendar_dates)
+
+
+def peak_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most vehicles each route has under way at once on each day, and when."""
+    t = Tables(spark, data_dir)
+    return fleet.peak_vehicles(t.stop_times, t.trips, t.calendar_dates)
+
+
+def stop_service_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longest run of days without a departure at each timetable stop."""
+    t = Tables(spark, data_dir)
+    return fleet.stop_service_gaps(t.stop_times, t.trips, t.calendar_dates)
