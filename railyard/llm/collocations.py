@@ -215,7 +215,7 @@ def _longer(shards: DataFrame, merged: DataFrame, layout: Layout) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([row.column("shard"), pa.array([_packed(longer)], pa.binary())],
                                                  names=["shard", "ids"])
 
-    return stored(map_batches(shards.join(answers, "shard"), run, "shard long, ids binary"), "shards")
+    return stored(map_batches(shards.join(answers, "shard"), run, "shard long, ids binary"), "shards", large_rows=True)
 
 
 # --- frequent phrases of each length
@@ -242,7 +242,7 @@ def _words(shards: DataFrame, least: int, quotients: int) -> tuple[DataFrame, Da
                 yield pa.RecordBatch.from_arrays([row.column("shard"), pa.array([_packed(new[ids])], pa.binary())],
                                                  names=["shard", "ids"])
 
-    shards = stored(map_batches(shards.select("shard", "ids").join(answers, "shard"), run, "shard long, ids binary"), "shards")
+    shards = stored(map_batches(shards.select("shard", "ids").join(answers, "shard"), run, "shard long, ids binary"), "shards", large_rows=True)
     return words.select("id", "lang", F.array(F.col("word").cast("string")).alias("words"), "n"), shards
 
 
@@ -257,7 +257,7 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     source = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"),
                          F.col(text_col).cast("string").cast("binary").alias("text")).where("text is not null")
     shards = stored(map_batches(source, _shards, "shard long, lang string, words array<binary>, counts array<long>, ids binary"),
-                    "word-shards")
+                    "word-shards", large_rows=True)
     per_shard = F.aggregate("counts", F.lit(0).cast("long"), lambda a, x: a + x)
     totals = stored(shards.groupBy("lang").agg(F.sum(per_shard).alias("total")), "word-totals")
     n_words = totals.agg(F.sum("total")).first()[0] or 0
