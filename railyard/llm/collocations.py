@@ -229,8 +229,11 @@ def _words(shards: DataFrame, least: int, quotients: int) -> tuple[DataFrame, Da
     # Numbered within parts of even size, so that no task sees all words.
     rank = F.row_number().over(Window.partitionBy("part").orderBy("lang", "word"))
     words = stored(frequent.withColumn("part", part).withColumn("id", (rank - 1) * F.lit(quotients) + F.col("part") + 1), "words")
-    answers = stored(found.join(words.select("lang", "word", "id"), ["lang", "word"]).groupBy("shard").agg(
-        F.collect_list("place").alias("places"), F.collect_list("id").alias("new")), "words-of-shards")
+    # Every word of every shard is looked up; those without an id are rare and left out of the lists.
+    looked_up = found.join(words.select("lang", "word", "id"), ["lang", "word"], "left")
+    answers = stored(looked_up.groupBy("shard").agg(
+        F.collect_list(F.when(F.col("id").isNotNull(), F.col("place"))).alias("places"),
+        F.collect_list("id").alias("new")), "words-of-shards")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
