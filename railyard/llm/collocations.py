@@ -11,6 +11,7 @@ frequent.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,7 +30,7 @@ LEAST_COUNT = 100
 LONGEST = 5
 TOP = 2_000
 UNKNOWN = "und"
-#: Words that a task gathers before it writes a shard for each language. Ids take 4 bytes a word.
+#: Words that a task gathers before it writes a shard for each language.
 SHARD_WORDS = 1 << 22
 #: Words of the corpus per quotient, about, and the fewest quotients. One task merges a quotient's runs of all shards.
 QUOTIENT_WORDS = 1 << 22
@@ -45,6 +46,15 @@ _FOLD = bytes(c + 32 if 65 <= c <= 90 else 32 if c == 9 else _BREAK[0] if c in b
 
 # --- shards of word ids
 
+def _pack(ids: np.ndarray) -> bytes:
+    """Ids in few bytes: first the low bytes of all, then the higher ones, which are mostly alike."""
+    return zlib.compress(ids.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpack(held: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(held), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number = TaskContext.get().partitionId() << 32
     known: dict[str, defaultdict] = {}
@@ -58,7 +68,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "shard": pa.array([number], pa.int64()), "lang": pa.array([lang], pa.string()),
                 "words": pa.array([list(known[lang])[1:]], pa.list_(pa.binary())),
                 "counts": pa.array([np.bincount(ids)[1:]], pa.list_(pa.int64())),
-                "ids": pa.array([ids.tobytes()], pa.binary())})
+                "ids": pa.array([_pack(ids)], pa.binary())})
             number += 1
         known.clear(), held.clear()
 
@@ -139,7 +149,7 @@ def _filters(shards: DataFrame, layout: Layout) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard, ids in zip(batch.column("shard").to_pylist(), batch.column("ids")):
-                mixed, n = np.unique(_pairs(np.frombuffer(ids.as_buffer(), np.uint32), layout)[1], return_counts=True)
+                mixed, n = np.unique(_pairs(_unpack(ids.as_buffer()), layout)[1], return_counts=True)
                 quotients, bounds = _runs(mixed, layout)
                 low = mixed & np.uint64((1 << layout.bits - layout.quotient_bits) - 1)
                 yield pa.RecordBatch.from_arrays(
@@ -187,9 +197,9 @@ def _merged(filters: DataFrame, layout: Layout, least: int) -> DataFrame:
         run, "shard long, quotient long, places binary, ids binary, pairs array<long>, totals array<long>")
 
 
-def _packed(ids: np.ndarray) -> bytes:
+def _one_gap(ids: np.ndarray) -> np.ndarray:
     """Ids with one gap where several follow each other."""
-    return ids[(ids > 0) | (np.append(ids[1:], 0) > 0)].astype(np.uint32).tobytes()
+    return ids[(ids > 0) | (np.append(ids[1:], 0) > 0)]
 
 
 def _longer(shards: DataFrame, merged: DataFrame, layout: Layout) -> DataFrame:
@@ -202,7 +212,7 @@ def _longer(shards: DataFrame, merged: DataFrame, layout: Layout) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1)
-                ids = np.frombuffer(row.column("ids")[0].as_buffer(), np.uint32)
+                ids = _unpack(row.column("ids")[0].as_buffer())
                 at, mixed = _pairs(ids, layout)
                 held, where = np.unique(mixed, return_inverse=True)
                 quotients, bounds = _runs(held, layout)
@@ -212,7 +222,7 @@ def _longer(shards: DataFrame, merged: DataFrame, layout: Layout) -> DataFrame:
                     new[start + np.frombuffer(x["places"], np.uint32)] = np.frombuffer(x["ids"], np.uint32)
                 longer = np.zeros(len(ids), np.uint32)
                 longer[at] = new[where]
-                yield pa.RecordBatch.from_arrays([row.column("shard"), pa.array([_packed(longer)], pa.binary())],
+                yield pa.RecordBatch.from_arrays([row.column("shard"), pa.array([_pack(_one_gap(longer))], pa.binary())],
                                                  names=["shard", "ids"])
 
     return stored(map_batches(shards.join(answers, "shard"), run, "shard long, ids binary"), "shards", large_rows=True)
@@ -239,10 +249,10 @@ def _words(shards: DataFrame, least: int, quotients: int) -> tuple[DataFrame, Da
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1)
-                ids = np.frombuffer(row.column("ids")[0].as_buffer(), np.int32)
+                ids = _unpack(row.column("ids")[0].as_buffer())
                 new = np.zeros(ids.max(initial=0) + 1, np.uint32)
                 new[row.column("places")[0].values.to_numpy() + 1] = row.column("new")[0].values.to_numpy()
-                yield pa.RecordBatch.from_arrays([row.column("shard"), pa.array([_packed(new[ids])], pa.binary())],
+                yield pa.RecordBatch.from_arrays([row.column("shard"), pa.array([_pack(_one_gap(new[ids]))], pa.binary())],
                                                  names=["shard", "ids"])
 
     shards = stored(map_batches(shards.select("shard", "ids").join(answers, "shard"), run, "shard long, ids binary"), "shards", large_rows=True)
