@@ -12,8 +12,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from railyard.operators.quality import key_tests
-from railyard.plans import (calendar, delivery, fleet, geography, matching, network, occupancy, publish, realtime, services,
-                            supply, surveys, topology, trips, warehouse)
+from railyard.plans import (calendar, delivery, fleet, geography, matching, network, occupancy, publish, punctuality,
+                            realtime, services, supply, surveys, topology, trips, warehouse)
 from railyard.plans.live_poll import live_poll as run_live_poll
 from railyard.session import run_folder
 from railyard.sources import csv_io, feeds
@@ -492,3 +492,45 @@ def stop_service_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest run of days without a departure at each timetable stop."""
     t = Tables(spark, data_dir)
     return fleet.stop_service_gaps(t.stop_times, t.trips, t.calendar_dates)
+
+
+def survey_segment_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published survey totals that disagree with the sum of their directions, time bands or purposes."""
+    return surveys.survey_segment_check(surveys.survey_od(Tables(spark, data_dir).survey_cells))
+
+
+def survey_matrix_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey matrices fitted to their printed boardings and alightings."""
+    return surveys.survey_matrix_fit(Tables(spark, data_dir).survey_cells)
+
+
+def nearest_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three clusters nearest to each timetable stop, however far."""
+    t = Tables(spark, data_dir)
+    return geography.nearest_clusters(t.gtfs_stops, t.line_clusters)
+
+
+def fact_stop_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the last predicted delay of each trip at each stop, keyed to the warehouse's dimensions."""
+    t = Tables(spark, data_dir)
+    keyed = punctuality.keyed_delays(
+        realtime.realtime_current_state(_predictions(t)), network.dim_stop(_hierarchy(t)), network.dim_line(t.feed_lines),
+        surveys.dim_time(surveys.survey_mode_transfers(t.survey_cells)), calendar.dim_calendar(spark))
+    return publish.write_stop_delays(keyed, run_folder(spark, "fact_stop_delays"))
+
+
+def passenger_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passenger minutes lost to late arrivals per line, cluster and time band."""
+    t = Tables(spark, data_dir)
+    return punctuality.passenger_delay(surveys.survey_od(t.survey_cells), realtime.realtime_current_state(_predictions(t)),
+                                       t.feed_lines, t.line_clusters)
+
+
+def connection_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of planned connections between lines that live running times keep."""
+    return punctuality.connection_reliability(Tables(spark, data_dir).poll_responses)
+
+
+def service_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extra waiting time at each stop because vehicles come less evenly than planned."""
+    return punctuality.service_regularity(Tables(spark, data_dir).poll_responses)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railyard.functions.distance import distance, km_fixed
-from railyard.operators.spatial import pairs_within
+from railyard.operators.spatial import nearest, pairs_within
 from railyard.functions.clocks import clock_seconds
 from railyard.plans.trips import VISIT_COLUMNS, by_trip
 
@@ -115,6 +115,13 @@ def transfer_candidates(gtfs_stops: DataFrame, walk_km: float = 0.3) -> DataFram
     return pairs.select("stop_id_a", "stop_id_b", (F.col("km") * 1000).alias("meters"))
 
 
+def nearest_clusters(gtfs_stops: DataFrame, line_clusters: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` clusters nearest to each timetable stop, however far."""
+    stops = gtfs_stops.select("stop_id", F.col("stop_lat").alias("lat"), F.col("stop_lon").alias("lon"))
+    clusters = line_clusters.select(F.col("code").alias("cluster_code"), "lat", "lon")
+    return nearest(stops, clusters, "stop_id", "cluster_code", k)
+
+
 # Reference SQL (DuckDB dialect) used by the tests.
 
 def _km_sql(la1: str, lo1: str, la2: str, lo2: str, fixed: bool = True, unit: float = 1.609344) -> str:

@@ -14,6 +14,8 @@ execution's skew-join handling rather than held by one task.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -113,34 +115,39 @@ def _sheets(catalogue: DataFrame, typologies: list[str]) -> DataFrame:
 _TAGS = ["line", "typology", "line_direction", "timelaps", "goal", "times_listed"]
 
 
-def _grid_rows(cells: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Data rows of the sheets with their value columns, one row per sheet row.
-
-    Cells are grouped per sheet row into a ``col -> value`` map (bounded by
-    the sheet's width); the header row is read from the same aggregate, so a
-    row meets its sheet's headers by a join on the sheet, and blank cells
-    are found by map lookups inside the row.  Returns the sheet tags plus
-    ``file, sheet, row, label, headers, total_col, values``.
-    """
+def _sheet_rows(cells: DataFrame, sheets: DataFrame) -> DataFrame:
+    """One row per sheet row from the header on, its cells in a ``col -> value`` map (bounded by the sheet's width)."""
     located = cells.join(sheets, ["file", "sheet"])
-    per_row = located.filter(F.col("row") >= F.col("header_row")).groupBy(
+    return located.filter(F.col("row") >= F.col("header_row")).groupBy(
         "file", "sheet", "row", "header_row", "margins", *_TAGS).agg(
         F.max(F.when(F.col("col") == 0, F.col("value"))).alias("label"),
         F.map_from_entries(F.collect_list(F.when(
             (F.col("col") >= 1) & ~_blank(F.col("value")),
             F.struct(F.col("col"), F.col("value"))))).alias("values"))
+
+
+def _grid_rows(per_row: DataFrame, how: str = "inner") -> DataFrame:
+    """Data rows of the sheets with their value columns, one row per sheet row.
+
+    The header row is read from the same aggregate, so a row meets its sheet's
+    headers by a join on the sheet, and blank cells are found by map lookups inside
+    the row.  Returns the sheet tags plus ``file, sheet, row, label, headers,
+    total_col, boardings_col, values``; with ``how="left"`` also one row without
+    label and values for each sheet that has headers only.
+    """
+    entries = F.map_entries("values")
+    first_col = lambda test: F.array_min(F.transform(F.filter(entries, test), lambda e: e["key"]))
     header_rows = per_row.filter(F.col("row") == F.col("header_row")).select(
-        "file", "sheet",
+        "file", "sheet", *_TAGS,
         F.sort_array(F.filter(
-            F.transform(F.map_entries("values"),
-                        lambda e: F.struct(e["key"].alias("col"), e["value"].alias("header"))),
+            F.transform(entries, lambda e: F.struct(e["key"].alias("col"), e["value"].alias("header"))),
             lambda h: ~F.array_contains(F.col("margins"), h["header"]))).alias("headers"),
-        F.array_min(F.transform(
-            F.filter(F.map_entries("values"), lambda e: e["value"].isin(TOTAL_HEADERS)),
-            lambda e: e["key"])).alias("total_col"))
+        first_col(lambda e: e["value"].isin(TOTAL_HEADERS)).alias("total_col"),
+        # The first margin of a matrix holds the boardings.
+        first_col(lambda e: e["value"] == F.get("margins", 0)).alias("boardings_col"))
     data_rows = per_row.filter((F.col("row") > F.col("header_row")) & ~_blank(F.col("label"))
                                & ~F.col("label").contains("Total"))
-    return data_rows.join(header_rows, ["file", "sheet"])
+    return header_rows.join(data_rows.select("file", "sheet", "row", "label", "values"), ["file", "sheet"], how)
 
 
 def _number(text: Column) -> Column:
@@ -152,7 +159,7 @@ def _grid(cells: DataFrame, sheets: DataFrame) -> DataFrame:
 
     A sheet listed twice in its index yields its rows twice.
     """
-    rows = _grid_rows(cells, sheets)
+    rows = _grid_rows(_sheet_rows(cells, sheets))
     cell = rows.select("*", F.explode("headers").alias("h"))
     return cell.select(
         *_TAGS, "file", "sheet", "row", "label", F.col("h.col").alias("col"),
@@ -225,7 +232,7 @@ def survey_margin_check(cells: DataFrame, catalogue: DataFrame | None = None,
     row-by-column grid is formed.  A sheet listed twice is checked once.
     """
     catalogue = sheet_catalogue(cells) if catalogue is None else catalogue
-    rows = _grid_rows(cells, _sheets(catalogue, SURVEY_TYPOLOGIES)).filter(
+    rows = _grid_rows(_sheet_rows(cells, _sheets(catalogue, SURVEY_TYPOLOGIES))).filter(
         F.col("total_col").isNotNull())
     numbers = F.transform("headers", lambda h: _number(F.try_element_at(F.col("values"), h["col"])))
     cells_sum = F.aggregate(numbers, F.lit(0.0), lambda acc, x: acc + x)
@@ -240,11 +247,12 @@ def survey_section_load(cells: DataFrame) -> DataFrame:
     """Passengers on board between neighbouring clusters of each surveyed sheet.
 
     A sheet's places are its columns; names match whatever their case and blanks around
-    them. A cell's passengers ride over every section between its two places.
+    them. A cell's passengers ride over every section between its two places. A sheet
+    without data rows has empty sections.
     """
     key = lambda name: F.lower(F.trim(name))
     names = F.transform("headers", lambda h: key(h["header"]))
-    rows = (_grid_rows(cells, _sheets(sheet_catalogue(cells), ["MD"]))
+    rows = (_grid_rows(_sheet_rows(cells, _sheets(sheet_catalogue(cells), ["MD"])), how="left")
             .withColumn("names", names).withColumn("places", F.array_distinct("names"))
             .withColumn("own", F.array_position("places", key(F.col("label"))).cast("int")))
     # Places are numbered from 1 here, as array positions are.
@@ -263,6 +271,73 @@ def survey_section_load(cells: DataFrame) -> DataFrame:
                          "to_cluster").agg(F.sum("n").alias("passengers"))
 
 
+def survey_matrix_fit(cells: DataFrame, rounds: int = 200, tolerance: float = 1e-4) -> DataFrame:
+    """Survey matrices scaled until rows add up to the printed boardings and columns to the alightings.
+
+    Rows and columns are scaled in turn, at most ``rounds`` times, until every row is
+    within ``tolerance`` of its boardings; ``fits`` says whether they all are. Alightings
+    are first scaled to the total of the boardings. Sheets without either margin are left
+    out. A task fits one sheet at a time: a line's clusters by a line's clusters.
+    """
+    per_row = _sheet_rows(cells, _sheets(sheet_catalogue(cells), ["MD"]))
+    closing = (per_row.where((F.col("row") > F.col("header_row")) & F.col("label").contains("Total"))
+               .groupBy("file", "sheet").agg(F.min_by("values", "row").alias("totals")))
+    numbers = lambda held: F.transform("headers", lambda h: _number(F.try_element_at(held, h["col"])))
+    rows = _grid_rows(per_row).where("boardings_col is not null").join(closing, ["file", "sheet"]).select(
+        "file", "sheet", "row", F.col("label").alias("up_cluster_name"), F.col("headers.col").alias("cols"),
+        F.col("headers.header").alias("names"), numbers(F.col("values")).alias("surveyed"),
+        _number(F.try_element_at("values", F.col("boardings_col"))).alias("boardings"),
+        numbers(F.col("totals")).alias("alightings"))
+
+    def fit(sheet: pd.DataFrame) -> pd.DataFrame:
+        matrix, boardings, alightings = np.vstack(sheet.surveyed), sheet.boardings.to_numpy(), sheet.alightings.iloc[0]
+        if not boardings.sum() or not alightings.sum():
+            return sheet.iloc[:0].assign(passengers=None, fits=None)
+        alightings = alightings * (boardings.sum() / alightings.sum())
+        scale = lambda wanted, sums: np.divide(wanted, sums, out=np.ones_like(sums), where=sums != 0)
+        for _ in range(rounds):
+            matrix = matrix * scale(boardings, matrix.sum(axis=1))[:, None]
+            matrix = matrix * scale(alightings, matrix.sum(axis=0))
+            fits = bool((np.abs(matrix.sum(axis=1) - boardings) <= tolerance * boardings).all())
+            if fits:
+                break
+        return sheet.assign(passengers=list(matrix), fits=fits)
+
+    schema = ("file string, sheet string, row int, up_cluster_name string, cols array<int>, names array<string>, "
+              "surveyed array<double>, boardings double, alightings array<double>, passengers array<double>, fits boolean")
+    return rows.groupBy("file", "sheet").applyInPandas(fit, schema).select(
+        "file", "sheet", "row", "up_cluster_name", "fits", F.inline(F.arrays_zip("cols", "names", "surveyed", "passengers"))
+    ).select("file", "sheet", "row", F.col("cols").alias("col"), "up_cluster_name", F.col("names").alias("down_cluster_name"),
+             "surveyed", "passengers", "fits")
+
+
+def survey_segment_check(od: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Published values for all directions, bands or purposes that disagree with the sum of their segments.
+
+    Each flow is counted once per label: as published where the label is ALL, else as a
+    part of that. Parts that add up to less count only if no segment is missing.
+    """
+    labels = {"line_direction": len(WAYS), "timelaps": len(TIME_BANDS), "goal": len(PURPOSES)}
+    pair = ["up_cluster_name", "down_cluster_name"]
+    named = od.select("line", *labels, "passengers_count", *[F.upper(F.trim(c)).alias(c) for c in pair]).where(
+        "up_cluster_name <> down_cluster_name")
+    whole = ["line", *labels, "dimension"]
+    # Each row under the segment that has ALL in place of one label; ``part`` keeps that label.
+    under = named.select("line", *pair, "passengers_count", F.inline(F.array(*[F.struct(
+        *[(F.lit(ALL) if c == d else F.col(c)).alias(c) for c in labels], F.lit(d).alias("dimension"),
+        F.when(F.col(d) != ALL, F.col(d)).alias("part")) for d in labels])))
+    segments = under.groupBy(*whole).agg(
+        F.max(F.col("part").isNull()).alias("is_published"), F.count_distinct("part").cast("int").alias("parts"))
+    sums = under.groupBy(*whole, *pair).agg(*[
+        F.coalesce(F.sum(F.when(test, F.col("passengers_count"))), F.lit(0.0)).alias(name)
+        for name, test in (("published", F.col("part").isNull()), ("parts_sum", F.col("part").isNotNull()))])
+    all_parts = F.col("parts") == F.create_map(*[F.lit(x) for item in labels.items() for x in item])[F.col("dimension")]
+    more = F.col("parts_sum") - F.col("published")
+    return (sums.join(segments.where("is_published and parts > 0"), whole)
+            .where((more > tolerance) | (all_parts & (more < -tolerance)))
+            .select(*whole, *pair, "published", "parts", "parts_sum"))
+
+
 def _band_bound(label: Column, part: int) -> Column:
     return F.concat(F.regexp_replace(F.split_part(label, F.lit("-"), F.lit(part)), "H", ":"),
                     F.lit(":00"))

@@ -142,3 +142,57 @@ def test_worked_load_and_day_parts(spark):
     assert load == {("07H00-09H00", "A"): (3.0, 2.0), ("07H00-09H00", "B"): (2.0, 3.0), ("ALL", "A"): (1.0, 0.0), ("ALL", "C"): (0.0, 1.0)}
     bands = spark.createDataFrame([("07H00-09H00", "made up")], "timelaps_label string, hour_class string")
     assert [(r.hour_class, r.passengers) for r in S.od_by_hour_class(od, bands).collect()] == [("made up", 5.0)]
+
+
+def test_sections_of_a_sheet_without_data_rows(spark):
+    cells = _cells(spark, {"MD": _md(6, [["x", "A", "B", "C", "Total"]])}, ["MD"])  # made-up sheet
+    got = [(r.position, r.from_cluster, r.to_cluster, r.passengers) for r in S.survey_section_load(cells).collect()]
+    assert sorted(got) == [(0, "A", "B", 0.0), (1, "B", "C", 0.0)]
+
+
+def test_fitted_matrices_agree_with_their_margins(spark, dataset):
+    cells = Tables(spark, dataset[0]).survey_cells
+    held = {(r.file, r.sheet, r.row, r.col): float(r.value) for r in cells.collect()
+            if r.row > 6 and r.col > 0 and r.value and r.sheet.startswith("MD")}
+    sheets = defaultdict(list)
+    for r in S.survey_matrix_fit(cells).collect():
+        assert r.surveyed == held.get((r.file, r.sheet, r.row, r.col), 0.0)
+        sheets[r.file, r.sheet].append(r)
+    assert sheets
+    boarding = {(r.file, r.sheet): r.col for r in cells.where("row = 6 and value in ('Total', 'Montées')").orderBy(F.desc("col")).collect()}
+    for key, fitted in sheets.items():
+        rows = defaultdict(float)
+        for r in fitted:
+            rows[r.row] += r.passengers
+        agrees = all(abs(n - held.get((*key, row, boarding[key]), 0.0)) <= 1e-4 * held.get((*key, row, boarding[key]), 0.0)
+                     for row, n in rows.items())
+        assert {r.fits for r in fitted} == {agrees}
+
+
+def test_worked_matrix_fit(spark):
+    # Made-up sheets: one that fits by doubling its second row, and two without a usable margin.
+    head = ["x", "A", "B", "Total"]
+    fits = _md(6, [head, ["A", "1", "1", "2"], ["B", "1", "1", "4"], ["C", None, None, None], ["Total", "6", "6", None]])
+    cells = _cells(spark, {"MD": fits, "MD-PPM": _md(6, [head, ["A", "1", "1", "2"]]),
+                           "MD-PPS": _md(6, [head, ["A", "1", "1", "0"], ["Total", "1", "1", "2"]])}, ["MD", "MD-PPM", "MD-PPS", "MD"])
+    got = {(r.sheet, r.up_cluster_name, r.down_cluster_name): (round(r.passengers, 6), r.fits) for r in S.survey_matrix_fit(cells).collect()}
+    assert got == {("MD", up, down): (n, True) for up, n in (("A", 1.0), ("B", 2.0), ("C", 0.0)) for down in "AB"}
+
+
+def test_segments_against_all_published_values(spark, dataset):
+    od = S.survey_od(Tables(spark, dataset[0]).survey_cells)
+    segments = defaultdict(lambda: defaultdict(float))
+    for r in od.collect():
+        up, down = r.up_cluster_name.strip(" ").upper(), r.down_cluster_name.strip(" ").upper()
+        if up != down:
+            segments[r.line, r.line_direction, r.timelaps, r.goal][up, down] += r.passengers_count
+    want = {}
+    for segment, flows in segments.items():
+        for i, (name, n) in enumerate((("line_direction", 2), ("timelaps", 8), ("goal", 8)), 1):
+            parts = [f for s, f in segments.items() if segment[i] == "ALL" != s[i] and s[:i] + s[i + 1:] == segment[:i] + segment[i + 1:]]
+            for pair in {*flows, *[p for f in parts for p in f]} if parts else ():
+                total, value = sum(f.get(pair, 0.0) for f in parts), flows.get(pair, 0.0)
+                if total - value > 0.005 or (value - total > 0.005 and len(parts) == n):
+                    want[(*segment, name, *pair)] = (pytest.approx(value), len(parts), pytest.approx(total))
+    got = S.survey_segment_check(od).collect()
+    assert len(got) == len(want) and {tuple(r)[:7]: tuple(r)[7:] for r in got} == want
