@@ -3,17 +3,22 @@
 The template language has text, ``{{ expression }}``, ``{% for x in list %}``,
 ``{% if %} / {% elif %} / {% else %}``, ``{% set x = expression %}``, ``{# comment #}``
 and ``{% generation %}``, whose content is the part to learn. A dash inside a tag
-(``{%- -%}``) strips blanks next to it. Expressions read names, keys and list places,
-compare, join and filter (``text | escape``). They cannot call anything or reach
-attributes of Python objects, so templates from outside can be run.
+(``{%- -%}``) strips blanks next to it. Expressions read names, keys, list places and
+slices, compare, choose (``a if test else b``), test (``x is defined``), join (``+``,
+``~``) and filter (``text | escape``). Names set inside a loop end with each turn of it;
+what must outlast it goes into a ``namespace()``. Besides that and ``raise_exception``,
+templates can call a few methods of texts only, and reach no attributes of Python
+objects, so templates from outside can be run.
 """
 
 from __future__ import annotations
 
 import ast
 import hashlib
+import io
 import operator
 import re
+import tokenize
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
@@ -87,6 +92,7 @@ class If:
 @dataclass
 class Set:
     name: str
+    key: str | None
     value: ast.expr
 
 
@@ -99,10 +105,22 @@ _TAG = re.compile(r"\{([{%#])(-?)(.*?)(-?)[}%#]\}", re.S)
 _WORDS = {"true": True, "false": False, "none": None}
 
 
+#: Python operators that bind as the template's own do: a filter before ``+``, a ``~`` after it.
+_STAND_INS = {"|": "**", "~": "|"}
+
+
+_STRING = re.compile(r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*\"""", re.S)
+
+
 def _expression(source: str) -> ast.expr:
+    source = _STRING.sub(lambda m: m[0].replace("\n", "\\n"), source)  # strings may hold line breaks
     try:
-        return ast.parse(source.strip(), mode="eval").body
-    except SyntaxError as e:
+        tokens = [t[:2] for t in tokenize.generate_tokens(io.StringIO(f"({source.strip()})").readline)]
+        if (tokenize.OP, "**") in tokens:
+            raise SyntaxError("no powers")
+        return ast.parse(tokenize.untokenize(
+            (kind, _STAND_INS.get(text, text) if kind == tokenize.OP else text) for kind, text in tokens).strip(), mode="eval").body
+    except (SyntaxError, tokenize.TokenError) as e:
         raise TemplateError(f"not an expression: {source.strip()!r}") from e
 
 
@@ -147,8 +165,8 @@ def _block(tokens: Iterator[tuple[str, str]]) -> tuple[list, str]:
                     test = _expression(stop[5:]) if stop.startswith("elif ") else ast.Constant(True)
                 body.append(If(branches))
                 _closed(stop, "endif")
-            elif word == "set" and (m := re.fullmatch(r"(\w+)\s*=(.+)", rest.strip(), re.S)):
-                body.append(Set(m[1], _expression(m[2])))
+            elif word == "set" and (m := re.fullmatch(r"(\w+)(?:\.(\w+))?\s*=(.+)", rest.strip(), re.S)):
+                body.append(Set(m[1], m[2], _expression(m[3])))
             elif word == "generation":
                 inner, stop = _block(tokens)
                 body.append(Generation(inner))
@@ -173,10 +191,23 @@ def _joined(a, b):
     return a + b
 
 
+def _remainder(a, b):
+    if isinstance(a, str):
+        raise TemplateError("texts have no remainder")
+    return a % b
+
+
 _OPERATORS = {
     ast.Eq: operator.eq, ast.NotEq: operator.ne, ast.Lt: operator.lt, ast.LtE: operator.le, ast.Gt: operator.gt,
     ast.GtE: operator.ge, ast.In: lambda a, b: a in b, ast.NotIn: lambda a, b: a not in b, ast.Add: _joined,
-    ast.Sub: lambda a, b: a - b}
+    ast.Sub: lambda a, b: a - b, ast.Mod: _remainder, ast.BitOr: lambda a, b: _shown(a) + _shown(b)}
+#: What ``is`` can ask; a missing key counts as undefined.
+_TESTS = {
+    "defined": lambda x: x is not None, "undefined": lambda x: x is None, "none": lambda x: x is None,
+    "string": lambda x: isinstance(x, str), "mapping": lambda x: isinstance(x, dict), "iterable": lambda x: isinstance(x, (str, list, dict)),
+    "number": lambda x: isinstance(x, (int, float)), "true": lambda x: x is True, "false": lambda x: x is False,
+    "odd": lambda x: x % 2 == 1, "even": lambda x: x % 2 == 0}
+_METHODS = ("strip", "lstrip", "rstrip", "startswith", "endswith", "upper", "lower", "title", "split")
 
 
 def _key(held, key):
@@ -187,6 +218,28 @@ def _key(held, key):
     raise TemplateError(f"no key {key!r} here")
 
 
+def _part(held, start, stop, step):
+    if not isinstance(held, (list, str)):
+        raise TemplateError("only lists and texts have slices")
+    return held[start:stop:step]
+
+
+def _method(name: str) -> Callable:
+    def call(text, *args):
+        if not isinstance(text, str):
+            raise TemplateError(f"only texts have {name}()")
+        return getattr(text, name)(*args)
+    return call
+
+
+class _Namespace(dict):
+    """What ``namespace()`` makes: the only values that a template can change."""
+
+
+def _refuse(message) -> None:
+    raise TemplateError(_shown(message))
+
+
 @dataclass
 class _Compiler:
     filters: dict[str, Callable]
@@ -201,18 +254,26 @@ class _Compiler:
                 return _constant(_WORDS[node.id])
             if node.id not in self.names:
                 raise TemplateError(f"unknown name: {node.id}")
-            return lambda scope, name=node.id: scope[name]
-        if isinstance(node, ast.BinOp) and isinstance(node.op, ast.BitOr) and isinstance(node.right, ast.Name):
-            if node.right.id not in self.filters:
-                raise TemplateError(f"unknown filter: {node.right.id}")
-            return self._apply(self.filters[node.right.id], node.left)
+            return lambda scope, name=node.id: scope.get(name)
+        if isinstance(node, ast.BinOp) and isinstance(node.op, ast.Pow):
+            return self._filtered(node)
+        if isinstance(node, ast.IfExp):
+            test, yes, no = map(self.expression, (node.test, node.body, node.orelse))
+            return _folded(lambda scope: yes(scope) if test(scope) else no(scope), [test, yes, no])
+        if isinstance(node, ast.Compare) and len(node.ops) == 1 and isinstance(node.ops[0], (ast.Is, ast.IsNot)):
+            return self._test(node.left, node.comparators[0], isinstance(node.ops[0], ast.Is))
+        if isinstance(node, ast.Call):
+            return self._call(node)
         if isinstance(node, ast.BinOp) and type(node.op) in _OPERATORS:
             return self._apply(_OPERATORS[type(node.op)], node.left, node.right)
         if isinstance(node, ast.Compare) and len(node.ops) == 1 and type(node.ops[0]) in _OPERATORS:
             return self._apply(_OPERATORS[type(node.ops[0])], node.left, node.comparators[0])
         if isinstance(node, ast.Attribute):
             return self._apply(_key, node.value, ast.Constant(node.attr))
-        if isinstance(node, ast.Subscript) and not isinstance(node.slice, ast.Slice):
+        if isinstance(node, ast.Subscript) and isinstance(node.slice, ast.Slice):
+            ends = (node.slice.lower, node.slice.upper, node.slice.step)
+            return self._apply(_part, node.value, *[end or ast.Constant(None) for end in ends])
+        if isinstance(node, ast.Subscript):
             return self._apply(_key, node.value, node.slice)
         if isinstance(node, ast.UnaryOp) and isinstance(node.op, (ast.Not, ast.USub)):
             return self._apply(operator.not_ if isinstance(node.op, ast.Not) else operator.neg, node.operand)
@@ -233,8 +294,44 @@ class _Compiler:
         if len(parts) == 1:
             one, = parts
             return _folded(lambda scope: function(one(scope)), parts)
-        one, two = parts
-        return _folded(lambda scope: function(one(scope), two(scope)), parts)
+        return _folded(lambda scope: function(*[part(scope) for part in parts]), parts)
+
+    def _filtered(self, node: ast.BinOp) -> Callable:
+        """``text | first | second``; its stand-in groups from the right."""
+        chain, rest = [], node.right
+        while isinstance(rest, ast.BinOp) and isinstance(rest.op, ast.Pow):
+            chain.append(rest.left)
+            rest = rest.right
+        chain.append(rest)
+        for name in chain:
+            if not isinstance(name, ast.Name) or name.id not in self.filters:
+                raise TemplateError(f"unknown filter: {ast.unparse(name)}")
+
+        def through_all(value):
+            for name in chain:
+                value = self.filters[name.id](value)
+            return value
+        return self._apply(through_all, node.left)
+
+    def _test(self, value: ast.expr, name: ast.expr, wanted: bool) -> Callable:
+        word = str(name.value).lower() if isinstance(name, ast.Constant) else getattr(name, "id", "")
+        if word not in _TESTS:
+            raise TemplateError(f"unknown test: {ast.unparse(name)}")
+        if isinstance(value, ast.Name) and value.id not in self.names and value.id not in _WORDS:
+            value = ast.Constant(None)
+        return self._apply(lambda x: _TESTS[word](x) == wanted, value)
+
+    def _call(self, node: ast.Call) -> Callable:
+        named = isinstance(node.func, ast.Name) and node.func.id
+        if isinstance(node.func, ast.Attribute) and node.func.attr in _METHODS and not node.keywords:
+            return self._apply(_method(node.func.attr), node.func.value, *node.args)
+        if named == "raise_exception" and len(node.args) == 1 and not node.keywords:
+            message = self.expression(node.args[0])
+            return lambda scope: _refuse(message(scope))
+        if named == "namespace" and not node.args and all(k.arg for k in node.keywords):
+            parts = {k.arg: self.expression(k.value) for k in node.keywords}
+            return lambda scope: _Namespace({name: part(scope) for name, part in parts.items()})
+        raise TemplateError(f"not allowed in a template: {ast.unparse(node)}")
 
     def body(self, nodes: list) -> Callable:
         """A closure that renders the nodes; constant text is joined and dead branches are left out."""
@@ -265,6 +362,15 @@ class _Compiler:
             return lambda scope, out: out.write(_shown(value(scope)))
         if isinstance(node, Set):
             value = self.expression(node.value)
+            if node.key:
+                space = self.expression(ast.Name(node.name))
+
+                def put(scope, out):
+                    held = space(scope)
+                    if not isinstance(held, _Namespace):
+                        raise TemplateError(f"{node.name} is no namespace")
+                    held[node.key] = value(scope)
+                return put
             self.names.add(node.name)
             return lambda scope, out: scope.__setitem__(node.name, value(scope))
         if isinstance(node, Generation):
@@ -293,15 +399,16 @@ class _Compiler:
                         return inner(scope, out)
             return choose if branches else None
         over = self.expression(node.over)
-        self.names |= {node.name, "loop"}
+        outside = self.names
+        self.names = outside | {node.name, "loop"}
         body = self.body(node.body)
+        self.names = outside
 
         def repeat(scope, out):
             held = over(scope)
             for i, value in enumerate(held):
-                scope[node.name] = value
-                scope["loop"] = {"index0": i, "index": i + 1, "first": i == 0, "last": i == len(held) - 1}
-                body(scope, out)
+                body(scope | {node.name: value, "loop": {
+                    "index0": i, "index": i + 1, "first": i == 0, "last": i == len(held) - 1, "length": len(held)}}, out)
         return repeat
 
 
@@ -331,15 +438,20 @@ class _Output:
         self.size += len(text)
 
 
-def compile_template(template: str, controls: tuple[str, ...] = CONTROLS) -> Callable[[list[dict]], tuple[str, list]]:
-    """A function from messages to their formatted text and the ranges to learn (characters, end exclusive)."""
+def compile_template(template: str, controls: tuple[str, ...] = CONTROLS,
+                     values: dict[str, object] | None = None) -> Callable[[list[dict]], tuple[str, list]]:
+    """A function from messages to their formatted text and the ranges to learn (characters, end exclusive).
+
+    ``values`` are names that the template can read besides ``messages``, such as ``bos_token``.
+    """
+    values = values or {}
     filters = {"escape": lambda x: escape(_shown(x), controls), "trim": lambda x: _shown(x).strip(),
                "upper": lambda x: _shown(x).upper(), "lower": lambda x: _shown(x).lower(), "length": len}
-    body = _Compiler(filters, {"messages"}).body(parse(template))
+    body = _Compiler(filters, {"messages", *values}).body(parse(template))
 
     def render(messages: list[dict]) -> tuple[str, list[tuple[int, int]]]:
         out = _Output()
-        body({"messages": messages}, out)
+        body({**values, "messages": messages}, out)
         return "".join(out.parts), out.learned
     return render
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from railyard.llm import (collocations, importance_resampling, language_filters, near_duplicates, phrase_index, pieces,
                           quality_classifier, quality_rules, secret_scan, site_lines, surrogates)
+from railyard.llm.storage import stored
 
 #: Documents at least this likely to be good are predicted as such: a bad one kept costs less than a good one lost.
 GOOD_FROM = 0.3
@@ -30,12 +31,20 @@ def tokenizer_model(folder: str | None = None) -> bytes:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measures, failed-rule bits and the production policy's verdict for every document."""
-    ledger = quality_rules.rule_ledger(read(spark, data_dir, "documents"))
-    return ledger.select(
+    """Measures, failed-rule bits and the production policy's verdict for every document.
+
+    ``only_rule`` is the rule without which a document would be kept, and ``rule_alone``
+    the number of documents for which that holds.
+    """
+    ledger = stored(quality_rules.rule_ledger(read(spark, data_dir, "documents")), "quality-ledger")
+    ablations = quality_rules.policy_report(ledger, (quality_rules.PRODUCTION,)).select(
+        F.col("rule").alias("only_rule"), F.col("rejects_alone").alias("rule_alone"))  # one row a rule
+    judged = ledger.withColumn("only_rule", quality_rules.only_failure(quality_rules.PRODUCTION)).join(
+        F.broadcast(ablations), "only_rule", "left")
+    return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~quality_rules.passes(quality_rules.BASE)).alias("base_failed"),
-        quality_rules.passes(quality_rules.PRODUCTION).alias("kept"), "failed")
+        quality_rules.passes(quality_rules.PRODUCTION).alias("kept"), "failed", "only_rule", "rule_alone")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

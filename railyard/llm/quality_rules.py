@@ -110,6 +110,12 @@ def passes(policy: Policy, rules: tuple[Rule, ...] = RULES) -> Column:
     return F.col("failed").bitwiseAND(F.lit(mask(policy, rules))) == 0
 
 
+def only_failure(policy: Policy, rules: tuple[Rule, ...] = RULES) -> Column:
+    """The policy's rule that a ledger row fails if it fails just one; else null."""
+    hit = F.col("failed").bitwiseAND(F.lit(mask(policy, rules)))
+    return F.coalesce(*[F.when(hit == (1 << r.bit), r.name) for r in rules])
+
+
 def policy_report(ledger: DataFrame, policies: tuple[Policy, ...],
                   rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Ablations: for each policy and rule, how many documents the rule rejects,

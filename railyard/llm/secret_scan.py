@@ -33,6 +33,11 @@ KINDS = (
     Kind("assign", "((?i:password|passwd|secret|token|api_?key))[\"']?\\x20*[:=]\\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 2, 12),
     Kind("access", "AKIA[A-Z0-9]+", 0, 18),
     Kind("hex", "[0-9a-f]{16,}", 0, 16),
+    # The password in the address of a service.
+    Kind("url", "://[^\\s:/@]{0,100}:([^\\s/@]{3,200})@(?=[A-Za-z0-9\\[])", 1, 3),
+    Kind("key", "-----BEGIN (?:[A-Z0-9]+ ){0,3}PRIVATE KEY(?: BLOCK)?-----([^-]{16,})-----END", 1, 16),
+    # Prefixes that services give their tokens.
+    Kind("prefixed", "(?<![A-Za-z0-9])(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|sk_live_|rk_live_|npm_|AIza)[A-Za-z0-9_-]{16,}", 0, 20),
     # Long runs that mix letters and digits.
     Kind("bare", "(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[A-Za-z0-9_-]{24,}", 0, 24, alone=False),
 )

@@ -29,13 +29,67 @@ def test_language():
 
 
 @pytest.mark.parametrize("template", [
-    "{{ f() }}", "{{ other }}", "{{ messages[0:1] }}", "{{ 'a' * 9 }}", "{% for x in messages %}", "{% endif %}", "{{ 1 + }}",
+    "{{ f() }}", "{{ other }}", "{{ 2 ** 9 }}", "{{ 'a' * 9 }}", "{{ messages.pop() }}", "{{ messages is strange }}", "{% for x in messages %}", "{% endif %}", "{{ 1 + }}",
     "{% include 'x' %}", "{{ 'a' | shell }}", "{{ [x for x in messages] }}", "{{ (lambda: 1) }}"])
 def test_refuses_what_the_language_lacks(template):
     with pytest.raises(c.TemplateError):
         c.compile_template(template)
 
 
+def test_loops_keep_their_own_names():
+    render = c.compile_template("{% set n = 'out' %}{% for a in messages %}{% set n = a.text %}{% for b in messages %}{{ loop.index }}"
+                                "{% endfor %}{{ loop.index }}/{{ loop.length }}{{ n }} {% endfor %}{{ n }}")
+    assert render([{"text": "x"}, {"text": "y"}])[0] == "121/2x 122/2y out"
+
+
+@pytest.mark.parametrize("expression,shown", [
+    ("'a' + ' b ' | trim + 'c'", "abc"), ("' a' | trim | upper", "A"), ("1 ~ 'x' + 'y'", "1xy"), ("7 % 4", "3"),
+    ("'yes' if other is defined else 'no'", "no"), ("messages[1:][0].text", "two"), ("messages[0].text[::-1]", " eno "),
+    ("messages[0].text.strip()", "one"), ("messages[0].tools is not defined", "True"), ("messages[0].text is string", "True"),
+    ("none is none and 3 is odd", "True"), ("'a|~b'", "a|~b"), ("messages[0]['text'].strip().startswith('on')", "True")])
+def test_expressions(expression, shown):
+    render = c.compile_template("{{ " + expression + " }}")
+    assert render([{"text": " one "}, {"text": "two"}])[0] == shown
+
+
+# Made-up templates in the three common styles, and a made-up chat.
+HEADERS = """{{- bos -}}
+{%- for m in messages -%}
+    {%- set head = '<|head|>' + m['role'] + '<|end|>\n\n' -%}
+    {{ head + m['content'] | trim + '<|stop|>' }}
+{%- endfor -%}
+{%- if add_prompt is defined and add_prompt %}{{ '<|head|>assistant<|end|>\n\n' }}{% endif -%}"""
+BRACKETS = """{%- if messages[0]['role'] == 'system' -%}
+    {%- set system = messages[0]['content'].strip() ~ '\n' -%}{%- set rest = messages[1:] -%}
+{%- else -%}{%- set system = '' -%}{%- set rest = messages -%}{%- endif -%}
+{%- for m in rest -%}
+    {%- if (m['role'] == 'user') != (loop.index0 % 2 == 0) -%}{{ raise_exception('turns must alternate') }}{%- endif -%}
+    {%- if m['role'] == 'user' -%}{{ bos + '[ASK] ' + (system if loop.first else '') + m['content'] + ' [/ASK]' }}
+    {%- else -%}{% generation %}{{ ' ' + m['content'] | trim }}{% endgeneration %}{%- endif -%}
+{%- endfor -%}"""
+COUNTED = """{%- set ns = namespace(asked=0) -%}
+{%- for m in messages -%}{%- if m.role == 'user' -%}{%- set ns.asked = ns.asked - -1 -%}{%- endif -%}{%- endfor -%}
+{{ ns.asked }} asked"""
+CHAT = [{"role": "system", "content": " Be kind. "}, {"role": "user", "content": "Hi"}, {"role": "assistant", "content": " Hello "}]
+
+
+def test_published_styles():
+    values = {"bos": "<B>", "add_prompt": True}
+    assert c.compile_template(HEADERS, values=values)(CHAT)[0] == (
+        "<B><|head|>system<|end|>\n\nBe kind.<|stop|><|head|>user<|end|>\n\nHi<|stop|><|head|>assistant<|end|>\n\nHello<|stop|>"
+        "<|head|>assistant<|end|>\n\n")
+    text, learned = c.compile_template(BRACKETS, values=values)(CHAT)
+    assert text == "<B>[ASK] Be kind.\nHi [/ASK] Hello" and [text[a:b] for a, b in learned] == [" Hello"]
+    with pytest.raises(c.TemplateError, match="alternate"):
+        c.compile_template(BRACKETS, values=values)(CHAT[1:2] * 2)
+    with pytest.raises(c.TemplateError, match="no namespace"):
+        c.compile_template("{% for m in messages %}{% set m.role = 'x' %}{% endfor %}")(CHAT)
+
+
+def test_namespaces_outlast_loops():
+    assert c.compile_template(COUNTED)(CHAT * 2)[0] == "2 asked"
+
+
 def test_attributes_reach_keys_only():
     with pytest.raises(c.TemplateError):
         c.compile_template("{{ messages.__class__ }}")([])

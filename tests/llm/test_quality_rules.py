@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+from railyard.llm import jobs
 from railyard.llm import quality_rules as q
 from tests.llm.rows import documents, odd_texts, prose
 
@@ -38,6 +39,14 @@ def test_policies_read_the_same_ledger(spark):
     assert report["training", "symbols"] == (1, 1, 1)
 
 
+def test_ablations_of_a_whole_table(spark, scratch_dir):
+    texts = [(1, prose(5, 60)), (2, "short"), (3, "tiny text"), (4, " ".join(f"w{i}#" for i in range(40))), (5, "a # b"), (6, None)]
+    documents(spark, texts).write.parquet(f"{scratch_dir}/documents.parquet")
+    got = {r.doc_id: (r.kept, r.only_rule, r.rule_alone) for r in jobs.document_quality(spark, scratch_dir).collect()}
+    few = (False, "few_words", 3)
+    assert got == {1: (True, None, None), 2: few, 3: few, 4: (False, "symbols", 1), 5: (False, None, None), 6: few}
+
+
 def test_empty_table(spark):
     ledger = q.rule_ledger(documents(spark, []))
     assert ledger.count() == 0
