@@ -2,7 +2,8 @@
 
 The surrogate of a value follows from the value and a secret key alone, so every
 mention of a person or address changes alike in all texts and runs. Digits become
-digits and letters letters of the same case; card numbers keep their check sum, and
+digits and letters letters of the same case; card and account numbers keep valid check
+digits, and numbers of their length without one stay as they are;
 names keep their title's gender, their script and their parts: "Mr A. Smith" and
 "Mr Smith" still share a surname. Values whose surrogates would meet are drawn again.
 
@@ -49,18 +50,25 @@ _INITIAL = r"\p{Lu}\."
 _NAME = rf"(?:{_INITIAL} ){{0,2}}{_WORD}"
 _TITLES = "|".join(MALE + FEMALE + EITHER)
 _GIVEN = "|".join(MEN + WOMEN + tuple(map(str.upper, MEN + WOMEN)))
+#: Words before ten digits without a break that make them a phone number.
+_CALLS = r"(?i:call|phone|tel|telephone|mobile|cell|fax|text|dial|ring|number|whatsapp|contact)"
 #: Patterns by kind; earlier kinds win where two could match.
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    # Global, link-local and private addresses.
+    "ip6": r"(?=[23fF])(?<![\p{L}\p{N}:.])(?:[23][0-9A-Fa-f]{3}|[fF](?:[eE]80|[cCdD][0-9A-Fa-f]{2}))(?:::?[0-9A-Fa-f]{1,4}){2,7}(?:::)?(?![\p{L}\p{N}:])",
+    "iban": r"(?=[A-Z]{2}[0-9]{2})(?<![\p{L}\p{N}])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "ip": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])",
     "card": r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9])",
+    "social": r"(?=[0-9]{3}-)(?<![\p{L}\p{N}-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![\p{L}\p{N}-])",
     "phone": r"(?=[0-9+(])(?:" + "|".join((
         # With a country code: any grouping.
         r"(?<![\p{L}\p{N}+])(?<![0-9][.,])(?:\+|00)[1-9](?:[ ./()-]{0,3}[0-9]){6,14}(?![0-9])",
         r"(?<![0-9+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,5}\)|[0-9]{2,5})[ .-][0-9]{3,4}(?:[ .-]?[0-9]{2,4}){1,3}(?![0-9])",
-        # In pairs, or ten digits and more without a break.
+        # In pairs, or ten digits and more without a break; without a leading zero only after a word that tells.
         r"(?<![\p{L}\p{N}+.,-])(?<![0-9] )0[1-9](?:[ .-][0-9]{2}){4}(?![ .-]?[0-9])",
-        r"(?<![\p{L}\p{N}+.,_-])(?:0[1-9][0-9]{8,10}|[2-9][0-9]{9})(?![\p{L}\p{N}_])")) + ")",
+        r"(?<![\p{L}\p{N}+.,_-])(?:0[1-9][0-9]{8,10}|"
+        rf"(?=[2-9][0-9]{{9}})(?<={_CALLS}(?: (?:me|us))?(?: (?:at|on|is))?[ .:]{{1,3}})[2-9][0-9]{{9}})(?![\p{{L}}\p{{N}}_])")) + ")",
     "person": "|".join((
         rf"(?<!\p{{L}})(?:{_TITLES})\.? {_NAME}(?: {_NAME}){{0,2}}",
         rf"(?<!\p{{L}})(?=\p{{Lu}}\p{{L}}+ \p{{Lu}})(?:{_GIVEN})(?: {_NAME}){{1,2}}",
@@ -77,16 +85,18 @@ _ENDINGS = {"latin": ("n", "la", "r"), "cyrillic": ("н", "на", "р")}
 
 
 def _kind(match: Column) -> Column:
-    """The kind of a match, told from its own form."""
-    found = F.when(match.contains("@"), "email").when(match.rlike(r"^\p{L}"), "person")
-    for kind in ("ip", "card"):
-        found = found.when(match.rlike(f"^{PATTERNS[kind]}$"), kind)
-    return found.otherwise("phone")
+    """The kind of a match, told from its own form; ``other`` if its check digits are wrong."""
+    is_a = lambda kind: match.rlike(f"^{PATTERNS[kind]}$")
+    return (F.when(match.contains("@"), "email").when(is_a("ip6"), "ip6")
+            .when(is_a("iban"), F.when(_remainder_97(match) == 1, "iban").otherwise("other"))
+            .when(match.rlike(r"^\p{L}"), "person").when(is_a("ip"), "ip")
+            .when(is_a("card"), F.when(_check_sum(match) == 0, "card").otherwise("other"))
+            .when(is_a("social"), "social").otherwise("phone"))
 
 
-def _stream(key: str, kind: Column, value: Column, attempt: Column) -> Column:
+def _stream(key: Column, kind: Column, value: Column, attempt: Column) -> Column:
     """32 pseudo-random bytes as hex digits."""
-    return F.sha2(F.concat_ws("\x1f", F.lit(key), kind, attempt.cast("string"), F.lower(value)), 256)
+    return F.sha2(F.concat_ws("\x1f", key, kind, attempt.cast("string"), F.lower(value)), 256)
 
 
 def _byte(stream: Column, i: Column) -> Column:
@@ -114,6 +124,14 @@ def _check_sum(number: Column) -> Column:
         i % 2 == 1, double(d.cast("int"))).otherwise(d.cast("int"))), F.lit(0), lambda a, b: a + b), F.lit(10))
 
 
+def _remainder_97(account: Column) -> Column:
+    """An account number's remainder by 97, letters counting from 10; 1 if its check digits are right."""
+    compact = F.replace(account, F.lit(" "), F.lit(""))
+    places = F.split(F.concat(F.substring(compact, F.lit(5), F.length(compact)), F.substring(compact, 1, 4)), "")
+    return F.aggregate(F.filter(places, lambda c: c != ""), F.lit(0), lambda rest, c: F.when(
+        c.rlike("[0-9]"), (rest * 10 + F.ascii(c) - 48) % 97).otherwise((rest * 100 + F.ascii(c) - 55) % 97))
+
+
 def _name_word(kind: Column, word: Column, stream: Column) -> Column:
     """An invented name of the word's script; the kind's last letter is the gender."""
     def built(syllables: tuple[str, ...], endings: tuple[str, ...]) -> Column:
@@ -126,7 +144,7 @@ def _name_word(kind: Column, word: Column, stream: Column) -> Column:
     return F.when(word == F.upper(word), F.upper(made)).otherwise(made)
 
 
-def surrogate(key: str, kind: Column, value: Column, attempt: Column) -> Column:
+def surrogate(key: Column, kind: Column, value: Column, attempt: Column) -> Column:
     """The surrogate of one unit: an address, a number, or one word of a name."""
     stream = _stream(key, kind, value, attempt)
     domain = F.substring_index(value, "@", -1)
@@ -141,8 +159,15 @@ def surrogate(key: str, kind: Column, value: Column, attempt: Column) -> Column:
     zeroed = F.concat(F.substring(drawn, F.lit(1), F.length(drawn) - 1), F.lit("0"))
     card = F.concat(F.substring(drawn, F.lit(1), F.length(drawn) - 1),
                     F.pmod(_check_sum(value) - _check_sum(zeroed), F.lit(10)).cast("string"))
+    other_account = F.concat(F.substring(value, 1, 2), F.lit("00"), F.substring(
+        _same_form(value, stream, F.lit(4)), F.lit(5), F.length(value)))
+    iban = F.concat(F.substring(value, 1, 2), F.lpad((98 - _remainder_97(other_account)).cast("string"), 2, "0"),
+                    F.substring(other_account, F.lit(5), F.length(value)))
+    # 2001:db8::/32 is for examples.
+    ip6 = F.concat(F.lit("2001:db8"), *[F.concat(F.lit(":"), F.substring(stream, 4 * i + 1, 4)) for i in range(6)])
     phone = _same_form(value, stream, F.length(F.regexp_extract(value, r"^\+[0-9]{1,3}", 0)))
-    return (F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "card", card)
+    return (F.when(kind == "other", value).when(kind == "email", email).when(kind == "ip", ip).when(kind == "card", card)
+            .when(kind == "iban", iban).when(kind == "ip6", ip6).when(kind == "social", _same_form(value, stream, F.lit(0)))
             .when(kind == "phone", phone).when(kind == "initial", _same_form(value, stream, F.lit(0)))
             .otherwise(_name_word(kind, value, stream)))
 
@@ -196,14 +221,15 @@ def _with_matches(docs: DataFrame, text: Column) -> DataFrame:
     ).withColumn("found", F.when(F.size("known") > 0, F.regexp_extract_all(text, F.col("pattern"), F.lit(0))).otherwise(F.col("found")))
 
 
-def _redrawn(units: DataFrame, key: str) -> DataFrame:
+def _redrawn(units: DataFrame, secret: DataFrame) -> DataFrame:
     """``kind, value, attempt`` of the units that need another draw for their surrogates to stay distinct.
 
     ``units`` holds distinct values. Of those that meet the first by value keeps its
     surrogate; one that equals a real value of the corpus is drawn again too.
     """
     real = units.select("kind", F.lower("value").alias("made")).distinct()
-    settled = stored(units.select("kind", F.lower("value").alias("value")).distinct().select(
+    key = F.col("secret")
+    settled = stored(units.select("kind", F.lower("value").alias("value")).distinct().join(F.broadcast(secret)).select(
         "kind", "value", F.lit(0).alias("attempt"),
         F.lower(surrogate(key, F.col("kind"), F.col("value"), F.lit(0))).alias("made")), "surrogates")
     while True:
@@ -216,22 +242,23 @@ def _redrawn(units: DataFrame, key: str) -> DataFrame:
         if meets.isEmpty():
             return settled.where("attempt > 0").select("kind", "value", "attempt")
         again = meets.withColumn("attempt", F.col("attempt") + 1)
-        settled = stored(settled.join(meets, ["kind", "value"], "left_anti").unionByName(again.withColumn(
-            "made", F.lower(surrogate(key, F.col("kind"), F.col("value"), F.col("attempt"))))), "surrogates")
+        settled = stored(settled.join(meets, ["kind", "value"], "left_anti").unionByName(again.join(F.broadcast(secret)).withColumn(
+            "made", F.lower(surrogate(key, F.col("kind"), F.col("value"), F.col("attempt")))).drop("secret")), "surrogates")
 
 
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with personal data in ``text_col`` replaced, and ``replaced``, the count by kind.
 
     Every row is kept; null text stays null with no counts. A column named ``replaced``
-    is overwritten.
+    is overwritten. The key travels as a row of a table, so no plan or log shows it.
     """
     text = F.col(text_col)
+    secret = docs.sparkSession.createDataFrame([(key,)], "secret string")
     mentions = stored(_with_matches(docs.select(text.alias("text")), F.col("text")).select(
         F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(F.flatten(F.transform(
             "found", lambda m: _units(m, F.col("known")))))).alias("unit"))
-        .select("text_key", "unit.*").where("kind != 'initial'").distinct(), "mentions")
-    redrawn = _redrawn(mentions.select("kind", "value").distinct(), key)
+        .select("text_key", "unit.*").where("kind not in ('initial', 'other')").distinct(), "mentions")
+    redrawn = _redrawn(mentions.select("kind", "value").distinct(), secret)
     # Few texts hold such values, and the planner knows the written table's size.
     changes = stored(
         mentions.withColumn("low", F.lower("value")).join(redrawn.withColumnRenamed("value", "low"), ["kind", "low"])
@@ -240,7 +267,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
 
     def new(unit: Column) -> Column:
         name = F.concat_ws(":", unit["kind"], unit["value"])
-        return surrogate(key, unit["kind"], unit["value"], F.coalesce(
+        return surrogate(F.col("secret"), unit["kind"], unit["value"], F.coalesce(
             F.when(F.col("attempts").isNotNull(), F.try_element_at(F.col("attempts"), name)), F.lit(0)))
 
     def replaced(match: Column) -> Column:
@@ -250,7 +277,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     names = [c for c in docs.columns if c != "replaced"]
     inner = F.col(f"row.`{text_col}`")
     work = _with_matches(docs.select(F.struct(*names).alias("row"), F.xxhash64(text).alias("text_key")), inner).join(
-        changes, "text_key", "left")
+        changes, "text_key", "left").join(F.broadcast(secret))
     changed = F.when(F.size("found") == 0, inner).otherwise(F.array_join(F.flatten(F.transform(
         F.arrays_zip(F.split(inner, F.col("pattern"), -1).alias("gap"), F.col("found").alias("match")),
         lambda x: F.array(x["gap"], F.coalesce(replaced(x["match"]), F.lit(""))))), ""))

@@ -46,7 +46,8 @@ def test_distinct_values_stay_distinct(spark, monkeypatch):
     assert len(set(got.values())) == len(names)
 
 
-@pytest.mark.parametrize("clean", ["2024-10-12 at 1.5 or 3.2.1", "pages 12, 13 and 14", "", None])
+@pytest.mark.parametrize("clean", ["2024-10-12 at 1.5 or 3.2.1", "pages 12, 13 and 14", "", None, "ISBN 9781234567890", "ts 1700000000000",
+                                   "version 2023102455", "part 4111 1111 1111 1112", "lot AB12 CDEF 3456 7890", "at 12:30:45:10", "std::fe::x"])
 def test_other_text_stays(spark, clean):
     assert replaced(spark, [(1, clean)]) == {1: clean}
 
@@ -70,7 +71,25 @@ def test_later_and_untitled_mentions_change_alike(spark):
     assert got[4] == "Smithson and a smith"
 
 
-@pytest.mark.parametrize("number", ["+4915112345678", "5551234567", "+33 6 12 34 56 78", "06 12 34 56 78", "015112345678", "+49 (0)151 1234567"])
+@pytest.mark.parametrize("number", ["+4915112345678", "phone 5551234567", "+33 6 12 34 56 78", "06 12 34 56 78", "015112345678", "+49 (0)151 1234567"])
 def test_phone_numbers_in_any_grouping(spark, number):
     got = replaced(spark, [(1, f"call {number} now")])[1]  # made-up numbers
     assert got != f"call {number} now" and re.sub("[0-9]", "9", got) == re.sub("[0-9]", "9", f"call {number} now")
+
+
+def test_accounts_and_addresses(spark):
+    # Published examples of their forms, no one's own.
+    got = replaced(spark, [(1, "pay DE89 3704 0044 0532 0130 00 or GB82WEST12345698765432"), (2, "SSN 123-45-6789."),
+                           (3, "from fe80::1ff:fe23:4567:890a and 2001:db8:85a3:0:0:8a2e:370:7334")])
+    accounts = re.fullmatch(r"pay (DE\d\d(?: \d{4}){4} \d\d) or (GB\d\d[A-Z]{4}\d{14})", got[1])
+    assert accounts and "3704" not in got[1] and "WEST" not in got[1]
+    for account in accounts.groups():
+        compact = account.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
+    assert re.fullmatch(r"SSN \d{3}-\d\d-\d{4}\.", got[2]) and "123-45-6789" not in got[2]
+    assert re.fullmatch(r"from 2001:db8(:[0-9a-f]{4}){6} and 2001:db8(:[0-9a-f]{4}){6}", got[3])
+
+
+def test_no_plan_shows_the_key(spark, capsys):
+    s.replace_personal_data(documents(spark, [(1, TEXT)]), "made-up-key").explain("extended")
+    assert "made-up-key" not in capsys.readouterr().out
