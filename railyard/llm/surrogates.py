@@ -3,9 +3,9 @@
 The surrogate of a value follows from the value and a secret key alone, so every
 mention of a person or address changes alike in all texts and runs. Digits become
 digits and letters letters of the same case; card and account numbers keep valid check
-digits, and numbers of their length without one stay as they are;
-names keep their title's gender, their script and their parts: "Mr A. Smith" and
-"Mr Smith" still share a surname. Values whose surrogates would meet are drawn again.
+digits, and numbers of their length without one stay as they are. Names keep their title's
+gender, their script and their parts: "Mr A. Smith" and "Mr Smith" still share a surname.
+Values whose surrogates would meet are drawn again.
 
 People are found by a title, a common given name before a surname, or words such as
 "my name is". Every other mention of a name found in a text is replaced there too.
@@ -192,12 +192,12 @@ def _names(match: Column) -> Column:
         w.alias("value")))
 
 
-def _units(match: Column, known: Column) -> Column:
-    """What a match is made of: ``kind`` and ``value`` of each part that has a surrogate of its own.
+def _units(found: Column, known: Column) -> Column:
+    """What a found match is made of: ``kind`` and ``value`` of each part that has a surrogate of its own.
 
     ``known`` holds the text's names; a word has the same kind in all its mentions.
     """
-    kind = _kind(match)
+    kind, match = found["kind"], found["match"]
     names = F.transform(_names(match), lambda unit: F.struct(
         F.coalesce(F.get(F.filter(known, lambda k: k["value"] == unit["value"]), 0)["kind"], unit["kind"]).alias("kind"),
         unit["value"].alias("value")))
@@ -205,11 +205,14 @@ def _units(match: Column, known: Column) -> Column:
 
 
 def _with_matches(docs: DataFrame, text: Column) -> DataFrame:
-    """``docs`` with ``known``, the names in the text, ``pattern``, which finds them everywhere, and ``found``, all matches."""
-    none = F.array().cast("array<string>")
-    first = docs.withColumn("found", F.when(text.rlike(ANY), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(none))
+    """``docs`` with ``known``, the names in the text, ``pattern``, which finds them everywhere, and ``found``, all matches with their kinds."""
+    none = F.array().cast("array<struct<match:string,kind:string>>")
+    # A match's kind is told once; all later steps read it.
+    all_of = lambda pattern: F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda m: F.struct(
+        m.alias("match"), _kind(m).alias("kind")))
+    first = docs.withColumn("found", F.when(text.rlike(ANY), all_of(F.lit(ANY))).otherwise(none))
     named = first.withColumn("known", F.filter(
-        F.flatten(F.transform(F.filter("found", lambda m: _kind(m) == "person"), _names)), lambda unit: unit["kind"] != "initial"))
+        F.flatten(F.transform(F.filter("found", lambda m: m["kind"] == "person"), lambda m: _names(m["match"]))), lambda unit: unit["kind"] != "initial"))
     # In capitals too, longest first; of several kinds the first counts.
     spelt = named.withColumn("known", F.array_sort(F.array_distinct(F.flatten(F.transform("known", lambda unit: F.array(*[
         F.struct(unit["kind"].alias("kind"), value.alias("value"))
@@ -218,7 +221,7 @@ def _with_matches(docs: DataFrame, text: Column) -> DataFrame:
         (-F.length(unit["value"])).alias("n"), unit["value"].alias("value")))), lambda x: x["value"])
     return spelt.withColumn("pattern", F.when(F.size("known") > 0, F.concat(
         F.lit(rf"{ANY}|(?<!\p{{L}})(?:"), F.array_join(F.array_distinct(words), "|"), F.lit(r")(?!\p{L})"))).otherwise(ANY)
-    ).withColumn("found", F.when(F.size("known") > 0, F.regexp_extract_all(text, F.col("pattern"), F.lit(0))).otherwise(F.col("found")))
+    ).withColumn("found", F.when(F.size("known") > 0, all_of(F.col("pattern"))).otherwise(F.col("found")))
 
 
 def _redrawn(units: DataFrame, secret: DataFrame) -> DataFrame:
@@ -270,9 +273,10 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
         return surrogate(F.col("secret"), unit["kind"], unit["value"], F.coalesce(
             F.when(F.col("attempts").isNotNull(), F.try_element_at(F.col("attempts"), name)), F.lit(0)))
 
-    def replaced(match: Column) -> Column:
-        words = F.array_join(F.transform(_units(match, F.col("known")), new), " ")
-        return F.when(_titled(match), F.concat_ws(" ", F.substring_index(match, " ", 1), words)).otherwise(words)
+    def replaced(found: Column) -> Column:
+        words = F.array_join(F.transform(_units(found, F.col("known")), new), " ")
+        title = F.substring_index(found["match"], " ", 1)
+        return F.when(_titled(found["match"]), F.concat_ws(" ", title, words)).otherwise(words)
 
     names = [c for c in docs.columns if c != "replaced"]
     inner = F.col(f"row.`{text_col}`")
@@ -280,7 +284,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
         changes, "text_key", "left").join(F.broadcast(secret))
     changed = F.when(F.size("found") == 0, inner).otherwise(F.array_join(F.flatten(F.transform(
         F.arrays_zip(F.split(inner, F.col("pattern"), -1).alias("gap"), F.col("found").alias("match")),
-        lambda x: F.array(x["gap"], F.coalesce(replaced(x["match"]), F.lit(""))))), ""))
-    counts = F.struct(*[F.size(F.filter("found", lambda m: _kind(m) == kind)).alias(kind) for kind in PATTERNS])
+        lambda x: F.array(x["gap"], F.when(x["match"].isNotNull(), replaced(x["match"])).otherwise("")))), ""))
+    counts = F.struct(*[F.size(F.filter("found", lambda m: m["kind"] == kind)).alias(kind) for kind in PATTERNS])
     return work.select(*[(changed if c == text_col else F.col(f"row.`{c}`")).alias(c) for c in names],
                        F.when(inner.isNotNull(), counts).alias("replaced"))
