@@ -278,6 +278,12 @@ def min_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return topology.min_transfers(Tables(spark, data_dir).line_clusters)
 
 
+def network_flow_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surveyed passengers laid onto the shortest ways through the whole network."""
+    t = Tables(spark, data_dir)
+    return topology.network_flow_assignment(surveys.survey_od(t.survey_cells), t.feed_lines, t.line_clusters)
+
+
 # --- surveys -------------------------------------------------------------------
 
 def survey_sheet_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ stays short, and only a count of changed labels reaches the driver.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railyard.session import ensure_checkpoint_dir
@@ -69,3 +70,47 @@ def hops_from(origin: str, membership: DataFrame) -> DataFrame:
             return reached
         reached = reached.unionByName(fresh).checkpoint()
         frontier = fresh
+
+
+def shortest_way_loads(edges: DataFrame, flows: DataFrame) -> DataFrame:
+    """What each edge carries when every flow takes its shortest ways, shared equally among them.
+
+    ``edges`` has ``src, dst`` and runs both ways; ``flows`` has ``origin, node, amount``. Returns
+    ``src, dst, amount`` per direction used. A flow without a way, or to its own origin,
+    loads nothing.
+
+    The searches of all origins advance together, one edge a round, and count the ways to
+    each node. An origin's search ends with its farthest flow. The amounts then run back,
+    level by level; each node splits what passes it by the ways through its predecessors.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    links = (edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+             .where("src != dst").distinct().checkpoint())
+    wanted = (flows.where("origin != node").groupBy("origin", "node").agg(F.sum("amount").alias("amount"))).checkpoint()
+    start = wanted.groupBy("origin").agg(F.count("*").alias("open")).select(
+        "origin", F.col("origin").alias("node"), F.lit(1.0).alias("ways"), "open").checkpoint()
+    levels, seen = [], start
+    front = start
+    while True:  # ends: each search meets a node once
+        step = (front.where("open > 0").withColumnRenamed("node", "src").join(links, "src")
+                .groupBy("origin", F.col("dst").alias("node"))
+                .agg(F.sum("ways").alias("ways"), F.first("open").alias("open"),
+                     F.collect_list(F.struct("src", "ways")).alias("before")))
+        # Edges run both ways, so a node met before lies on one of the last two levels.
+        fresh = (step.join(seen.select("origin", "node"), ["origin", "node"], "left_anti")
+                 .join(wanted, ["origin", "node"], "left")
+                 .withColumn("open", F.col("open") - F.count("amount").over(Window.partitionBy("origin")))).checkpoint()
+        if fresh.isEmpty():
+            break
+        levels.append(fresh)
+        seen, front = front.select("origin", "node").unionByName(fresh.select("origin", "node")), fresh
+    carried = wanted.where("false").select("origin", "node", F.col("amount").alias("carried"))
+    moves = [wanted.where("false").select("origin", F.col("node").alias("src"), F.col("node").alias("dst"), "amount")]
+    for level in reversed(levels):
+        through = (level.join(carried, ["origin", "node"], "left")
+                   .withColumn("load", F.coalesce("amount", F.lit(0.0)) + F.coalesce("carried", F.lit(0.0))).where("load > 0"))
+        moved = through.select("origin", F.col("node").alias("dst"), "load", F.col("ways").alias("all_ways"), F.inline("before")).select(
+            "origin", "src", "dst", (F.col("load") * F.col("ways") / F.col("all_ways")).alias("amount")).checkpoint()
+        moves.append(moved)
+        carried = moved.groupBy("origin", F.col("src").alias("node")).agg(F.sum("amount").alias("carried"))
+    return reduce(DataFrame.unionByName, moves).groupBy("src", "dst").agg(F.sum("amount").alias("amount"))

@@ -1,27 +1,31 @@
-"""Network topology: connected parts and fewest line boardings between clusters."""
+"""Network topology: connected parts, fewest line boardings between clusters, and passengers on the shortest ways."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railyard.operators.graph import connected_components, hops_from
+from railyard.operators.graph import connected_components, hops_from, shortest_way_loads
+from railyard.plans.surveys import ALL
 
 CENTRAL_STATION = "SEM:GENGARECENTRALE"
 
 
-def network_components(line_clusters: DataFrame) -> DataFrame:
-    """Clusters linked by consecutive positions on any line, grouped into components."""
+def _links(line_clusters: DataFrame) -> DataFrame:
+    """``src, dst``: clusters at consecutive positions of a line."""
     w = Window.partitionBy("line_id").orderBy("way_order")
     ordered = line_clusters.select(
         "code", F.lead("code").over(w).alias("next_code"),
         (F.lead("way_order").over(w) == F.col("way_order") + 1).alias("adjacent"))
-    edges = (ordered.filter(F.col("adjacent") & F.col("code").isNotNull()
-                            & F.col("next_code").isNotNull())
-             .select(F.col("code").alias("src"), F.col("next_code").alias("dst")))
+    return (ordered.filter(F.col("adjacent") & F.col("code").isNotNull() & F.col("next_code").isNotNull())
+            .select(F.col("code").alias("src"), F.col("next_code").alias("dst")))
+
+
+def network_components(line_clusters: DataFrame) -> DataFrame:
+    """Clusters linked by consecutive positions on any line, grouped into components."""
     nodes = (line_clusters.filter(F.col("code").isNotNull())
              .select(F.col("code").alias("node")).distinct())
-    labels = connected_components(nodes, edges)
+    labels = connected_components(nodes, _links(line_clusters))
     sizes = labels.groupBy("label").agg(F.count("*").alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("cluster_code"), F.col("label").alias("component"), "component_size")
@@ -35,6 +39,27 @@ def min_transfers(line_clusters: DataFrame, origin: str = CENTRAL_STATION) -> Da
         F.col("member").alias("cluster_code"), F.col("hops").cast("int").alias("lines_needed"))
 
 
+def network_flow_assignment(od: DataFrame, feed_lines: DataFrame, line_clusters: DataFrame) -> DataFrame:
+    """Surveyed passengers on each link of the network if all took the fewest links, on any lines.
+
+    Only flows over all directions, time bands and purposes count, so nobody counts twice.
+    A place is the cluster of that name on the surveyed line, the smallest code of several;
+    flows with a place that the line doesn't know are left out.
+    """
+    name = lambda c: F.lower(F.trim(F.col(c)))
+    lines = feed_lines.select(F.col("id").alias("line_id"), F.col("shortname").alias("line")).distinct()
+    places = (line_clusters.where("code is not null").join(lines, "line_id")
+              .groupBy("line", name("name").alias("place")).agg(F.min("code").alias("code")))
+    ends = lambda place, code: places.select("line", F.col("place").alias(place), F.col("code").alias(code))
+    flows = (od.where((F.col("line_direction") == ALL) & (F.col("timelaps") == ALL) & (F.col("goal") == ALL)
+                      & (F.col("passengers_count") > 0))
+             .groupBy("line", name("up_cluster_name").alias("up"), name("down_cluster_name").alias("down"))
+             .agg(F.sum("passengers_count").alias("amount"))
+             .join(ends("up", "origin"), ["line", "up"]).join(ends("down", "node"), ["line", "down"]))
+    return shortest_way_loads(_links(line_clusters), flows.select("origin", "node", "amount")).select(
+        F.col("src").alias("from_cluster"), F.col("dst").alias("to_cluster"), F.col("amount").alias("passengers"))
+
+
 # Reference SQL (DuckDB dialect) used by the tests: plain recursive closure.
 
 NETWORK_COMPONENTS_SQL = """
