@@ -196,3 +196,20 @@ def test_segments_against_all_published_values(spark, dataset):
                     want[(*segment, name, *pair)] = (pytest.approx(value), len(parts), pytest.approx(total))
     got = S.survey_segment_check(od).collect()
     assert len(got) == len(want) and {tuple(r)[:7]: tuple(r)[7:] for r in got} == want
+
+
+def test_cells_landed_twice_count_once(spark):
+    # Made-up sheets; one cell comes once filled and once blank, another with two values.
+    md = _md(6, [["", "A", "B", "Total"], ["A", None, "5", "5"], ["B", "2", None, "2"], ["Total", "2", "5", "7"]])
+    mode = _md(4, [["", "Bus", "Total général"], ["A", "3", "3"]])
+    sheets = {"MD": md, "MMOD-PPM": mode}
+    once = _cells(spark, sheets, list(sheets))
+    again = once.where("sheet != 'SOMMAIRE'").unionByName(
+        spark.createDataFrame([("enquetes/X.xlsx", "MD", 7, 2, ""), ("enquetes/X.xlsx", "MD", 8, 1, "1")], SURVEY_CELLS))
+    cells = once.unionByName(again)
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    assert {(r.up_cluster_name, r.down_cluster_name, r.passengers_count) for r in S.survey_od(cells).collect()} == {
+        ("A", "B", 5.0), ("B", "A", 2.0)}
+    for job in (S.survey_od, S.survey_mode_transfers, S.survey_margin_check, S.survey_section_load, S.survey_matrix_fit,
+                lambda c: S.dim_time(S.survey_mode_transfers(c))):
+        assert rows(job(cells)) == rows(job(once))
