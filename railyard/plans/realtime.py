@@ -143,12 +143,15 @@ def approx_delay_quantiles(predictions: DataFrame, accuracy: int = 10000) -> Dat
                     F.col("_q")[1].cast("int").alias("p90")))
 
 
-def approx_trips_per_cluster(predictions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct trips per cluster and poll day (HyperLogLog++ sketch)."""
+def approx_trips_per_cluster(predictions: DataFrame, log2_registers: int = 14) -> DataFrame:
+    """Approximate distinct trips per cluster and poll day (HyperLogLog sketch, standard error 0.8 %).
+
+    A sketch is as small as its group: one with few trips holds those, not all registers.
+    """
     return (predictions.filter(F.col("trip_id").isNotNull())
             .withColumn("poll_date", F.to_date("call_timestamp"))
             .groupBy("cluster_id", "poll_date")
-            .agg(F.approx_count_distinct("trip_id", rsd).alias("approx_trips")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("trip_id", F.lit(log2_registers))).alias("approx_trips")))
 
 
 def relanded_responses(responses: DataFrame) -> DataFrame:
