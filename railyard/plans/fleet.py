@@ -42,13 +42,19 @@ def peak_vehicles(stop_times: DataFrame, trips: DataFrame, calendar_dates: DataF
 def stop_service_gaps(stop_times: DataFrame, trips: DataFrame, calendar_dates: DataFrame) -> DataFrame:
     """The longest run of days without a departure at each timetable stop.
 
-    Stops meet the running days of their services, not those of their trips. A stop's set
-    of days is bounded by the period, which runs from the first to the last running day.
+    Stops meet the running days of their services, not those of their trips. Days travel as
+    the bits of a number, 64 to a block, so a service costs a stop a few rows and not one for
+    each day. The period runs from the first to the last running day.
     """
     running = running_dates(calendar_dates).select("service_id", "service_date").distinct()
-    services = (stop_times.where("departure_time is not null").select("stop_id", "trip_id").distinct()
+    services = (stop_times.where("departure_time is not null").select("stop_id", "trip_id")
                 .join(trips.select("trip_id", "service_id"), "trip_id").select("stop_id", "service_id").distinct())
-    served = services.join(running, "service_id").groupBy("stop_id").agg(F.collect_set("service_date").alias("days"))
+    blocks = running.groupBy("service_id", F.floor(F.unix_date("service_date") / 64).cast("int").alias("block")).agg(
+        F.bit_or(F.expr("shiftleft(1L, pmod(unix_date(service_date), 64))")).alias("bits"))
+    days = F.transform(F.filter(F.sequence(F.lit(0), F.lit(63)), lambda i: F.getbit("bits", i) == 1),
+                       lambda i: F.date_from_unix_date(F.col("block") * 64 + i))
+    served = (services.join(blocks, "service_id").groupBy("stop_id", "block").agg(F.bit_or("bits").alias("bits"))
+              .groupBy("stop_id").agg(F.flatten(F.collect_list(days)).alias("days")))
     period = running.agg(F.min("service_date").alias("first"), F.max("service_date").alias("last"))  # one row
     stops = stop_times.select("stop_id").distinct().join(served, "stop_id", "left").join(F.broadcast(period)).select(
         "stop_id", F.coalesce("days", F.array().cast("array<date>")).alias("days"), "first", "last")
