@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railyard.plans.services import running_dates
+from railyard.plans.services import block_days, day_blocks, running_dates
 from railyard.plans.trips import trip_durations_seconds
 
 DAY = 86_400
@@ -49,11 +49,8 @@ def stop_service_gaps(stop_times: DataFrame, trips: DataFrame, calendar_dates: D
     running = running_dates(calendar_dates).select("service_id", "service_date").distinct()
     services = (stop_times.where("departure_time is not null").select("stop_id", "trip_id")
                 .join(trips.select("trip_id", "service_id"), "trip_id").select("stop_id", "service_id").distinct())
-    blocks = running.groupBy("service_id", F.floor(F.unix_date("service_date") / 64).cast("int").alias("block")).agg(
-        F.bit_or(F.expr("shiftleft(1L, pmod(unix_date(service_date), 64))")).alias("bits"))
-    days = F.transform(F.filter(F.sequence(F.lit(0), F.lit(63)), lambda i: F.getbit("bits", i) == 1),
-                       lambda i: F.date_from_unix_date(F.col("block") * 64 + i))
-    served = (services.join(blocks, "service_id").groupBy("stop_id", "block").agg(F.bit_or("bits").alias("bits"))
+    days = block_days(F.col("block"), F.col("bits"))
+    served = (services.join(day_blocks(running, "service_id"), "service_id").groupBy("stop_id", "block").agg(F.bit_or("bits").alias("bits"))
               .groupBy("stop_id").agg(F.flatten(F.collect_list(days)).alias("days")))
     period = running.agg(F.min("service_date").alias("first"), F.max("service_date").alias("last"))  # one row
     stops = stop_times.select("stop_id").distinct().join(served, "stop_id", "left").join(F.broadcast(period)).select(

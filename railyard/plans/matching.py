@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from railyard.functions.clocks import clock_seconds
 from railyard.plans.realtime import realtime_unmatched_trips
-from railyard.plans.services import running_dates
+from railyard.plans.services import block_days, day_bit, day_block, day_blocks, running_dates
 
 DAY = 86_400
 
@@ -54,37 +54,50 @@ def live_trip_candidates(predictions: DataFrame, trips: DataFrame, stop_times: D
                          calendar_dates: DataFrame) -> DataFrame:
     """The scheduled trip that departs nearest in time for each live call of an unknown trip.
 
-    Departures and calls of one stop and day are sorted together, and each call looks back
-    and ahead for the next departure. Only stops and days with such calls take part.
+    Departures and calls of one stop are sorted together by day, and each call looks back
+    and ahead for the next departure. Only stops and days with such calls take part. The
+    days of a departure travel as bits and become rows where they are sorted. Trips are
+    looked up at the end, for the chosen departures only.
     """
     call = ["trip_id", "service_day", "stop_id", "scheduled_departure"]
     unknown = realtime_unmatched_trips(predictions, trips).select("trip_id")
     date = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("service_day") / DAY).cast("int"))
+    # Stored, since the live feed is costly to read and few calls remain of it.
     calls = predictions.select(*call).dropna().distinct().join(unknown, "trip_id", "left_semi").select(
         *call, F.when(F.col("stop_id").contains(":"), F.regexp_replace("stop_id", "^[^:]*:0*", "")).alias("stop"),
-        date.alias("service_date"), F.col("scheduled_departure").alias("seconds"))
-    places = calls.select("stop", "service_date").distinct()
+        date.alias("service_date"), F.col("scheduled_departure").alias("seconds")).checkpoint()
 
+    days = running_dates(calendar_dates).join(calls.select("service_date").distinct(), "service_date", "left_semi").select(
+        "service_id", "service_date")
+    stops = calls.select("stop").distinct()  # at most the stops of the network
     visits = (stop_times.where("departure_time is not null")
               .select(F.col("stop_id").alias("stop"), "trip_id", clock_seconds(F.col("departure_time")).alias("seconds"))
-              .join(places.select("stop").distinct(), "stop", "left_semi")
-              .join(trips.select("trip_id", "service_id"), "trip_id")
-              .groupBy("stop", "service_id", "seconds").agg(F.min("trip_id").alias("scheduled")))
-    days = running_dates(calendar_dates).join(places.select("service_date").distinct(), "service_date", "left_semi")
-    departures = (visits.join(days.select("service_id", "service_date"), "service_id")
-                  .join(places, ["stop", "service_date"], "left_semi")
-                  .groupBy("stop", "service_date", "seconds").agg(F.min("scheduled").alias("scheduled"))
-                  .select("stop", "service_date", "seconds", F.struct("seconds", "scheduled").alias("departure")))
-
-    at_stop = Window.partitionBy("stop", "service_date")
+              .join(F.broadcast(stops), "stop", "left_semi"))
+    services = trips.select("trip_id", "service_id")
+    departures = (visits.join(services.join(day_blocks(days, "service_id"), "service_id"), "trip_id")
+                  .groupBy("stop", "block", "seconds").agg(F.bit_or("bits").alias("bits")))
+
+    asked = calls.where("stop is not null").select(
+        "stop", "seconds", day_block(F.col("service_date")).alias("block"), day_bit(F.col("service_date")).alias("bits"),
+        F.struct(*call).alias("call"))
+    stop_days = Window.partitionBy("stop", "block")
+    by_day = (asked.unionByName(departures, allowMissingColumns=True).repartition("stop", "block")
+              .withColumn("asked", F.bit_or(F.when(F.col("call").isNotNull(), F.col("bits"))).over(stop_days))
+              .select("stop", "block", "seconds", "call", F.when(F.col("call").isNull(), F.col("seconds")).alias("departure"),
+                      F.explode(block_days(F.col("block"), F.col("bits").bitwiseAND(F.col("asked")))).alias("service_date")))
+    # A day lies in one block, so the rows stay where they are.
+    at_stop = Window.partitionBy("stop", "block", "service_date")
     nearest = lambda order: F.last("departure", ignorenulls=True).over(
         at_stop.orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    gap = lambda side: F.abs(F.col(f"{side}.seconds") - F.col("seconds"))
-    found = (calls.where("stop is not null").unionByName(departures, allowMissingColumns=True)
-             .select("*", nearest(F.col("seconds").asc()).alias("before"), nearest(F.col("seconds").desc()).alias("after"))
-             .where("trip_id is not null")
-             .withColumn("best", F.when(F.col("after").isNull() | (gap("before") <= gap("after")), F.col("before"))
-                         .otherwise(F.col("after"))))
-    return found.unionByName(calls.where("stop is null"), allowMissingColumns=True).select(
-        *call, F.col("best.scheduled").alias("scheduled_trip_id"),
-        (F.col("best.seconds") - F.col("seconds")).cast("int").alias("gap_seconds"))
+    gap = lambda side: F.abs(F.col(side) - F.col("seconds"))
+    found = (by_day.withColumn("before", nearest(F.col("seconds").asc())).withColumn("after", nearest(F.col("seconds").desc()))
+             .where("call is not null")
+             .select("call.*", "stop", "service_date", F.when(
+                 F.col("after").isNull() | (gap("before") <= gap("after")), F.col("before")).otherwise(F.col("after")).alias("best"))
+             .where("best is not null"))
+    chosen = (found.join(visits.select("stop", F.col("seconds").alias("best"), F.col("trip_id").alias("scheduled")), ["stop", "best"])
+              .join(services.withColumnRenamed("trip_id", "scheduled"), "scheduled")
+              .join(days, ["service_id", "service_date"])
+              .groupBy(*call, "best").agg(F.min("scheduled").alias("scheduled_trip_id")))
+    return calls.select(*call).join(chosen, call, "left").select(
+        *call, "scheduled_trip_id", (F.col("best") - F.col("scheduled_departure")).cast("int").alias("gap_seconds"))

@@ -9,7 +9,7 @@ keeps a shuffle join (with skew splitting) otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railyard.functions.clocks import clock_seconds
@@ -31,6 +31,28 @@ def running_dates(calendar_dates: DataFrame) -> DataFrame:
             .select("service_id", "date", service_date(F.col("date")).alias("service_date")))
 
 
+def day_block(day: Column) -> Column:
+    """The number of the block of 64 days in which a day lies."""
+    return F.floor(F.unix_date(day) / 64).cast("int")
+
+
+def day_bit(day: Column) -> Column:
+    """A day as one bit of its block."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.unix_date(day), F.lit(64)))
+
+
+def day_blocks(days: DataFrame, *keys: str) -> DataFrame:
+    """(keys, block, bits): the dates ``service_date`` of each key as bits, 64 days to a number."""
+    date = F.col("service_date")
+    return days.groupBy(*keys, day_block(date).alias("block")).agg(F.bit_or(day_bit(date)).alias("bits"))
+
+
+def block_days(block: Column, bits: Column) -> Column:
+    """The dates whose bits are set in a block."""
+    return F.transform(F.filter(F.sequence(F.lit(0), F.lit(63)), lambda i: F.getbit(bits, i) == 1),
+                       lambda i: F.date_from_unix_date(block * 64 + i))
+
+
 def listed_dates(calendar_dates: DataFrame) -> DataFrame:
     """(service_id, date, service_date) for every listed row, whatever its exception type."""
     return (calendar_dates.select("service_id", "date").distinct()

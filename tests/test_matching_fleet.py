@@ -132,3 +132,22 @@ def test_no_service_runs(spark, dataset):
     none = t.calendar_dates.limit(0)
     assert {tuple(r)[1:] for r in fleet.stop_service_gaps(t.stop_times, t.trips, none).collect()} == {(0, 0, None, None)}
     assert fleet.peak_vehicles(t.stop_times, t.trips, none).count() == 0
+
+
+def test_live_trip_candidates_of_made_up_calls(spark):
+    """Made-up calls on both sides of a change of 64-day blocks; the timetable has ties and a removed day."""
+    day = 20_608  # 64 * 322, the first day of a block
+    number = lambda d: int((dt.date(1970, 1, 1) + dt.timedelta(d)).strftime("%Y%m%d"))
+    trips = spark.createDataFrame([("b", "S1"), ("a", "S1"), ("c", "S2"), ("d", "S2")], "trip_id string, service_id string")
+    visits = spark.createDataFrame([("b", "00:01:40", "7"), ("a", "00:01:40", "7"), ("c", "00:03:20", "7"), ("d", None, "7")],
+                                   "trip_id string, departure_time string, stop_id string")
+    dates = spark.createDataFrame([("S1", number(day - 1), 1), ("S2", number(day - 1), 1), ("S2", number(day), 1),
+                                   ("S1", number(day), 1), ("S1", number(day), 2)], "service_id string, date int, exception_type int")
+    calls = [("x", day - 1, "N:007", 150), ("x", day - 1, "N:007", 151), ("x", day, "N:007", 90), ("x", day + 1, "N:007", 90),
+             ("x", day, "N:8", 90), ("x", day, "7", 90), ("a", day, "N:007", 90)]
+    live = spark.createDataFrame([(t, d * 86_400, s, n, dt.datetime(2026, 6, 4)) for t, d, s, n in calls],
+                                 "trip_id string, service_day long, stop_id string, scheduled_departure int, call_timestamp timestamp_ntz")
+    got = {(r.service_day // 86_400 - day, r.stop_id, r.scheduled_departure): (r.scheduled_trip_id, r.gap_seconds)
+           for r in matching.live_trip_candidates(live, trips, visits, dates).collect()}
+    assert got == {(-1, "N:007", 150): ("a", -50), (-1, "N:007", 151): ("c", 49), (0, "N:007", 90): ("c", 110),
+                   (1, "N:007", 90): (None, None), (0, "N:8", 90): (None, None), (0, "7", 90): (None, None)}
