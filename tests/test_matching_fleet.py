@@ -109,6 +109,25 @@ def test_peak_vehicles_equal_a_sweep_over_all_trips(spark, dataset):
     assert len(got) == len(want) and {tuple(r)[:2]: tuple(r)[2:] for r in got} == want
 
 
+def test_peak_vehicles_over_midnight_and_into_the_next_block(spark):
+    """Made-up trips of one evening and the next morning, around a change of 64-day blocks."""
+    day = 20_608  # 64 * 322, the first day of a block
+    date = lambda d: dt.date(1970, 1, 1) + dt.timedelta(d)
+    spans = {"a": ("R", "S1", "23:30:00", "25:00:00"), "b": ("R", "S1", "24:10:00", "24:40:00"),
+             "c": ("R", "S2", "0:20:00", "0:30:00"), "d": ("Q", "S2", "2:50:00", "3:10:00"),
+             "e": ("Q", "S2", "3:10:00", "3:20:00"), "f": ("L", "S1", "49:00:00", "49:10:00"), "g": ("L", "S1", "9:00:00", "9:00:00")}
+    trips = spark.createDataFrame([(t, r, s) for t, (r, s, _, _) in spans.items()], "trip_id string, route_id string, service_id string")
+    visits = spark.createDataFrame([(t, clock, clock, stop, n) for t, (_, _, *clocks) in spans.items()
+                                    for n, (clock, stop) in enumerate(zip(clocks, "12"), 1)],
+                                   "trip_id string, arrival_time string, departure_time string, stop_id string, stop_sequence int")
+    dates = spark.createDataFrame([(s, int(date(d).strftime("%Y%m%d")), 1) for s, d in (("S1", day - 1), ("S2", day))],
+                                  "service_id string, date int, exception_type int")
+    at = lambda d, hour, minute: dt.datetime.combine(date(d), dt.time(hour, minute))
+    assert {tuple(r) for r in fleet.peak_vehicles(visits, trips, dates).collect()} == {
+        ("R", date(day - 1), 1, at(day - 1, 23, 30)), ("R", date(day), 3, at(day, 0, 20)),
+        ("Q", date(day), 1, at(day, 2, 50)), ("L", date(day + 1), 1, at(day + 1, 1, 0))}
+
+
 def test_stop_service_gaps_equal_a_walk_over_all_days(spark, dataset):
     t = Tables(spark, dataset[0])
     days = [r.service_date for r in running_dates(t.calendar_dates).collect()]
