@@ -79,38 +79,66 @@ def shortest_way_loads(edges: DataFrame, flows: DataFrame) -> DataFrame:
     ``src, dst, amount`` per direction used. A flow without a way, or to its own origin,
     loads nothing.
 
-    The searches of all origins advance together, one edge a round, and count the ways to
-    each node. An origin's search ends with its farthest flow. The amounts then run back,
-    level by level; each node splits what passes it by the ways through its predecessors.
+    Every end of a flow is the centre of a search that counts the ways to each node. All
+    searches advance together, and of a flow's two ends the one whose next edges are fewer
+    goes on. So they meet before either crosses a hub that most of the network hangs on. The
+    amounts then run back from the nodes where the ends met; each node splits what passes
+    it by the ways through its predecessors.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    links = (edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    pairs = (edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
              .where("src != dst").distinct().checkpoint())
-    wanted = (flows.where("origin != node").groupBy("origin", "node").agg(F.sum("amount").alias("amount"))).checkpoint()
-    start = wanted.groupBy("origin").agg(F.count("*").alias("open")).select(
-        "origin", F.col("origin").alias("node"), F.lit(1.0).alias("ways"), "open").checkpoint()
-    levels, seen = [], start
-    front = start
+    degrees = pairs.groupBy("dst").agg(F.count("*").alias("degree"))
+    links = pairs.join(degrees, "dst").checkpoint()
+    waiting = (flows.where("origin != node").groupBy("origin", F.col("node").alias("goal"))
+               .agg(F.sum("amount").alias("amount")).where("amount > 0").checkpoint())
+    # The last two levels of each search: age 0 is the outer one.
+    near = (waiting.select(F.explode(F.array("origin", "goal")).alias("dst")).distinct().join(degrees, "dst")
+            .select(F.col("dst").alias("centre"), F.col("dst").alias("node"), F.lit(1.0).alias("ways"), "degree", F.lit(0).alias("age"))
+            .checkpoint())
+    rounds = []
     while True:  # ends: each search meets a node once
-        step = (front.where("open > 0").withColumnRenamed("node", "src").join(links, "src")
-                .groupBy("origin", F.col("dst").alias("node"))
-                .agg(F.sum("ways").alias("ways"), F.first("open").alias("open"),
-                     F.collect_list(F.struct("src", "ways")).alias("before")))
-        # Edges run both ways, so a node met before lies on one of the last two levels.
-        fresh = (step.join(seen.select("origin", "node"), ["origin", "node"], "left_anti")
-                 .join(wanted, ["origin", "node"], "left")
-                 .withColumn("open", F.col("open") - F.count("amount").over(Window.partitionBy("origin")))).checkpoint()
-        if fresh.isEmpty():
+        ahead = near.where("age = 0").groupBy("centre").agg(F.sum("degree").alias("ahead"))
+        cost = lambda end: ahead.select(F.col("centre").alias(end), F.col("ahead").alias(f"{end}_ahead"))
+        # A search that found nothing new has no outer level, and its flows have no way.
+        waiting = waiting.join(cost("origin"), "origin").join(cost("goal"), "goal").checkpoint()
+        if waiting.isEmpty():
             break
-        levels.append(fresh)
-        seen, front = front.select("origin", "node").unionByName(fresh.select("origin", "node")), fresh
-    carried = wanted.where("false").select("origin", "node", F.col("amount").alias("carried"))
-    moves = [wanted.where("false").select("origin", F.col("node").alias("src"), F.col("node").alias("dst"), "amount")]
-    for level in reversed(levels):
-        through = (level.join(carried, ["origin", "node"], "left")
-                   .withColumn("load", F.coalesce("amount", F.lit(0.0)) + F.coalesce("carried", F.lit(0.0))).where("load > 0"))
-        moved = through.select("origin", F.col("node").alias("dst"), "load", F.col("ways").alias("all_ways"), F.inline("before")).select(
-            "origin", "src", "dst", (F.col("load") * F.col("ways") / F.col("all_ways")).alias("amount")).checkpoint()
-        moves.append(moved)
-        carried = moved.groupBy("origin", F.col("src").alias("node")).agg(F.sum("amount").alias("carried"))
+        end = lambda a, b: F.struct(F.col(a).alias("centre"), (F.col(f"{a}_ahead") <= F.col(f"{b}_ahead")).alias("grows"))
+        ends = (waiting.select(F.inline(F.array(end("origin", "goal"), end("goal", "origin"))))
+                .groupBy("centre").agg(F.max("grows").alias("grows")))
+        known = near.select("centre", "node", "ways", "degree", "age").join(ends, "centre")
+        # Edges run both ways, so a node met before lies on one of the last two levels.
+        fresh = (known.where("grows and age = 0").select("centre", F.col("node").alias("src"), "ways").join(links, "src")
+                 .groupBy("centre", F.col("dst").alias("node"))
+                 .agg(F.sum("ways").alias("ways"), F.first("degree").alias("degree"), F.lit(0).alias("age"),
+                      F.collect_list(F.struct("src", "ways")).alias("before"))
+                 .join(near.select("centre", "node"), ["centre", "node"], "left_anti"))
+        near = (known.withColumn("age", F.col("age") + F.col("grows").cast("int")).where("age < 2").drop("grows")
+                .unionByName(fresh, allowMissingColumns=True).checkpoint())
+        # Every shortest way crosses the origin's outer level once, at the nodes nearest to the goal.
+        flow = Window.partitionBy("origin", "goal")
+        both = F.col("ways") * F.col("goal_ways")
+        met = (waiting.select("origin", "goal", "amount")
+               .join(near.where("age = 0").select(F.col("centre").alias("origin"), "node", "ways"), "origin")
+               .join(near.select(F.col("centre").alias("goal"), "node", F.col("ways").alias("goal_ways"), "age"), ["goal", "node"])
+               .withColumn("nearest", F.max("age").over(flow)).where("age = nearest")
+               .select("origin", "goal", "node", (F.col("amount") * (both / F.sum(both).over(flow))).alias("amount")).checkpoint())
+        rounds.append((near.where("before is not null").select("centre", "node", F.col("ways").alias("all_ways"), "before"), met))
+        waiting = waiting.select("origin", "goal", "amount").join(met, ["origin", "goal"], "left_anti")
+    carried = waiting.where("false").select(F.col("origin").alias("centre"), F.lit(True).alias("outward"), F.col("goal").alias("node"), "amount")
+    moves = [waiting.where("false").select(F.col("origin").alias("src"), F.col("goal").alias("dst"), "amount")]
+    for level, met in reversed(rounds):
+        half = lambda end, outward: met.select(F.col(end).alias("centre"), F.lit(outward).alias("outward"), "node", "amount")
+        through = (carried.unionByName(half("origin", True)).unionByName(half("goal", False)).where("node != centre")
+                   .groupBy("centre", "outward", "node").agg(F.sum("amount").alias("load")))
+        # What lies on a level found in an earlier round stays where it is.
+        moved = (through.join(level, ["centre", "node"], "left")
+                 .select("centre", "outward", "node", "load", "all_ways", F.inline_outer("before"))
+                 .select("centre", "outward", "node", "src",
+                         F.coalesce(F.col("load") * F.col("ways") / F.col("all_ways"), "load").alias("amount")).checkpoint())
+        carried = moved.select("centre", "outward", F.coalesce("src", "node").alias("node"), "amount")
+        moves.append(moved.where("src is not null").select(
+            F.when(F.col("outward"), F.col("src")).otherwise(F.col("node")).alias("src"),
+            F.when(F.col("outward"), F.col("node")).otherwise(F.col("src")).alias("dst"), "amount"))
     return reduce(DataFrame.unionByName, moves).groupBy("src", "dst").agg(F.sum("amount").alias("amount"))

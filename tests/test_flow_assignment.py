@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
 from railyard import jobs
 from railyard.operators.graph import shortest_way_loads
+from railyard.session import ensure_checkpoint_dir
 from railyard.sources.tables import Tables
 
 
@@ -47,6 +50,35 @@ def test_ways_are_shared_equally(spark):
     assert {(r.src, r.dst): r.amount for r in got.collect()} == pytest.approx(_loads(edges, flows))
 
 
+def _bytes_in(folder):
+    return sum(f.stat().st_size for f in Path(folder).rglob("*") if f.is_file())
+
+
+def test_searches_stop_at_a_hub(spark):
+    # A made-up network of 1,500 short lines that share only their hub. Beyond it every search would meet all nodes.
+    n, kept = 1500, ensure_checkpoint_dir(spark).removeprefix("file:")
+    edges = [edge for i in range(n) for edge in ((f"outer{i}", f"inner{i}"), (f"inner{i}", "hub"))]
+    flows = [(f"outer{i}", f"outer{(i + 1) % n}", 1.0) for i in range(n)]
+    before = _bytes_in(kept)
+    got = shortest_way_loads(spark.createDataFrame(edges, "src string, dst string"),
+                             spark.createDataFrame(flows, "origin string, node string, amount double")).collect()
+    assert {(r.src, r.dst): r.amount for r in got} == {way: 1.0 for a, b in edges for way in ((a, b), (b, a))}
+    assert _bytes_in(kept) - before < 5000 * n
+
+
+def test_ends_that_meet_anywhere(spark):
+    # A made-up network: chains with chance links between them, a hub and a part of its own.
+    chance = random.Random(5)
+    edges = [(f"n{i}", f"n{i + 1}") for i in range(59) if i % 20 != 19]
+    edges += [(f"n{chance.randrange(60)}", f"n{chance.randrange(60)}") for _ in range(12)]
+    edges += [("hub", f"n{i}") for i in range(0, 60, 9)] + [("hub", f"leaf{i}") for i in range(30)] + [("x", "y"), ("y", "z")]
+    nodes = sorted({node for edge in edges for node in edge})
+    flows = [(chance.choice(nodes), chance.choice(nodes), float(chance.randrange(1, 9))) for _ in range(300)]
+    got = shortest_way_loads(spark.createDataFrame(edges, "src string, dst string"),
+                             spark.createDataFrame(flows, "origin string, node string, amount double"))
+    assert {(r.src, r.dst): r.amount for r in got.collect()} == pytest.approx(_loads(edges, flows))
+
+
 def test_nothing_to_carry(spark):
     edges = spark.createDataFrame([("a", "b")], "src string, dst string")
     flows = spark.createDataFrame([], "origin string, node string, amount double")
